@@ -91,7 +91,9 @@ def batch_manifest_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def manifest_issues(updates: DataFrame, batches: DataFrame) -> DataFrame:
     actual = updates.groupBy("batch_id").agg(F.count(F.lit(1)).alias("actual_rows"))
     manifest = batches.select("batch_id", "declared_rows", F.lit(True).alias("listed"))
-    both = manifest.join(actual, "batch_id", "full_outer")
+    both = manifest.join(actual, "batch_id", "full_outer").withColumn(
+        "actual_rows", F.coalesce("actual_rows", F.lit(0).cast("long"))
+    )
     issue = (
         F.when(F.col("listed").isNull(), "missing_manifest")
         .when(F.col("declared_rows").isNull(), "no_declared")
@@ -101,7 +103,7 @@ def manifest_issues(updates: DataFrame, batches: DataFrame) -> DataFrame:
     return both.select(
         "batch_id",
         "declared_rows",
-        F.coalesce("actual_rows", F.lit(0)).alias("actual_rows"),
+        "actual_rows",
         issue.alias("issue"),
     )
 
