@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from versionline.functions.dates import day_first_date
 from versionline.operators.ordering import neighbour_values
 from versionline.operators.skew import salted_inner_join
+from versionline.sources.sinks import materialize
 from versionline.spec import CLIENT_ADDRESS, HistorySpec
 
 _DATE = "__vl_date"
@@ -98,23 +99,36 @@ def match_updates(
 def candidate_versions(history: DataFrame, updates: DataFrame, spec: HistorySpec = CLIENT_ADDRESS) -> DataFrame:
     """Distinct union of all update rows and the update columns of touched
     keys' stored rows (end and flag stripped)."""
-    return _candidates(history, dedupe_updates(updates, spec), spec).select(*spec.update_columns)
-
-
-def _candidates(history: DataFrame, distinct_updates: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Distinct candidate rows with their origin: 0 when the row is among the
-    stored rows (even if also reported), 1 when only reported; and
-    `from_update` 1 when the batch reports it."""
-    stored = touched_history(history, distinct_updates, spec).select(*spec.update_columns).withColumn(_ORIGIN, F.lit(0))
-    reported = distinct_updates.withColumn(_ORIGIN, F.lit(1))
-    return (
-        stored.unionByName(reported)
-        .groupBy(*spec.update_columns)
-        .agg(F.min(_ORIGIN).alias(_ORIGIN), F.max(_ORIGIN).alias(_FROM_UPDATE))
+    touched = touched_history(history, updates, spec)
+    return _candidate_groups(touched, updates, spec).select(*spec.update_columns)
+
+
+def _candidate_groups(touched: DataFrame, updates: DataFrame, spec: HistorySpec) -> DataFrame:
+    """One row per distinct candidate (update columns) with:
+
+    * origin: 0 when the row is among the stored rows (even if also
+      reported), 1 when only reported;
+    * from_update: 1 when the batch reports it;
+    * n: the number of distinct stored rows (all columns) behind it;
+    * the parsed start date.
+
+    Stored rows and raw reports are shuffled once, by key and tracked values;
+    the de-duplication and the backdate window that follows both group by
+    supersets of those columns, so neither shuffles again.
+    """
+    stored = touched.select(*spec.history_columns).withColumn(_ORIGIN, F.lit(0))
+    reported = updates.select(*spec.update_columns).withColumn(_ORIGIN, F.lit(1))
+    rows = stored.unionByName(reported, allowMissingColumns=True).repartition(*spec.keys, *spec.tracked)
+    ends = F.when(F.col(_ORIGIN) == 0, F.struct(spec.end, spec.current))
+    groups = rows.groupBy(*spec.update_columns).agg(
+        F.min(_ORIGIN).alias(_ORIGIN),
+        F.max(_ORIGIN).alias(_FROM_UPDATE),
+        F.size(F.collect_set(ends)).cast("long").alias(_N),
     )
+    return groups.withColumn(_DATE, _date(spec))
 
 
-def _with_pair_counts(candidates: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
+def _with_pair_counts(groups: DataFrame, spec: HistorySpec) -> DataFrame:
     """Add to reported candidates the number of distinct stored rows they form
     a backdate pair with: same key, same non-NULL tracked values, and a valid
     report date on or before the valid stored date.
@@ -123,34 +137,23 @@ def _with_pair_counts(candidates: DataFrame, history: DataFrame, spec: HistorySp
     on or after each report's date, so no pair is ever materialised.
     """
     group = [*spec.keys, *spec.tracked]
-    stored_points = (
-        history.select(*spec.history_columns)
-        .dropDuplicates()
-        .where(_key_present(spec) & _tracked_present(spec))
-        .withColumn(_DATE, _date(spec))
-        .where(F.col(_DATE).isNotNull())
-        .groupBy(*group, _DATE)
-        .agg(F.count(F.lit(1)).alias(_N))
-    )
-    cand = candidates.withColumn(_DATE, _date(spec)).withColumn(_N, F.lit(0).cast("long"))
-    both = cand.unionByName(stored_points, allowMissingColumns=True)
+    usable = _key_present(spec) & _tracked_present(spec) & F.col(_DATE).isNotNull()
     later_or_same = Window.partitionBy(*group).orderBy(F.col(_DATE).desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    pairs = F.when(
-        F.col(_ORIGIN).isNotNull()
-        & (F.col(_FROM_UPDATE) == 1)
-        & _key_present(spec)
-        & _tracked_present(spec)
-        & F.col(_DATE).isNotNull(),
-        F.sum(_N).over(later_or_same),
-    ).otherwise(F.lit(0))
-    return both.withColumn(_PAIRS, pairs).where(F.col(_ORIGIN).isNotNull()).drop(_N)
+    stored_n = "__vl_stored_n"
+    counted = groups.withColumn(stored_n, F.when(usable, F.col(_N)).otherwise(F.lit(0)))
+    pairs = F.when(usable & (F.col(_FROM_UPDATE) == 1), F.sum(stored_n).over(later_or_same)).otherwise(F.lit(0))
+    return counted.withColumn(_PAIRS, pairs).drop(stored_n)
+
+
+def _counted_candidates(history: DataFrame, updates: DataFrame, spec: HistorySpec) -> DataFrame:
+    return _with_pair_counts(_candidate_groups(touched_history(history, updates, spec), updates, spec), spec)
 
 
 def backdate_pair_counts(history: DataFrame, updates: DataFrame, spec: HistorySpec = CLIENT_ADDRESS) -> DataFrame:
     """Distinct updates with `pairs`, their number of backdate pairs (> 0)."""
-    cand = _with_pair_counts(_candidates(history, dedupe_updates(updates, spec), spec), history, spec)
+    cand = _counted_candidates(history, updates, spec)
     return cand.where(F.col(_PAIRS) > 0).select(*spec.update_columns, F.col(_PAIRS).alias("pairs"))
 
 
@@ -170,15 +173,14 @@ def detect_backdates(history: DataFrame, updates: DataFrame, spec: HistorySpec =
 def apply_backdates(history: DataFrame, updates: DataFrame, spec: HistorySpec = CLIENT_ADDRESS) -> DataFrame:
     """Candidate versions where every backdated key's candidates are replaced by
     its backdating updates, one row per pair."""
-    rows = _compat_rows(history, updates, spec)
+    rows = _compat_rows(materialize(_counted_candidates(history, updates, spec)), spec)
     return rows.select(*spec.update_columns)
 
 
-def _compat_rows(history: DataFrame, updates: DataFrame, spec: HistorySpec) -> DataFrame:
+def _compat_rows(cand: DataFrame, spec: HistorySpec) -> DataFrame:
     """The rows the compat merge orders: per touched key either its distinct
     candidates (no backdate pair) or its backdating updates, once per pair.
     Keeps the helper date and origin columns."""
-    cand = _with_pair_counts(_candidates(history, dedupe_updates(updates, spec), spec), history, spec)
     paired = cand.where(F.col(_PAIRS) > 0)
     backdated_keys = paired.select(*spec.keys).distinct()
     kept = cand.join(backdated_keys, list(spec.keys), "left_anti")
@@ -244,10 +246,16 @@ def scd2_merge_compat(history: DataFrame, updates: DataFrame, spec: HistorySpec
     start text; end and flag are rebuilt with the classic rule.  NULL-key
     updates form one timeline.
     """
-    rows = _compat_rows(history, updates, spec)
+    keys = touched_keys(updates, spec)
+    touched = history.join(keys, list(spec.keys), "left_semi")
+    untouched = history.join(keys, list(spec.keys), "left_anti").select(*spec.history_columns)
+    # The counted candidates feed three branches (paired rows, backdated
+    # keys, kept rows); materialising them once avoids recomputing the
+    # candidate shuffle and window in each.
+    cand = materialize(_with_pair_counts(_candidate_groups(touched, updates, spec), spec))
     ties = [_ORIGIN, *spec.tie_columns, spec.start]
-    merged = derive_end_and_flag(rows, spec, ties).select(*spec.history_columns)
-    return merged.unionByName(untouched_history(history, updates, spec))
+    merged = derive_end_and_flag(_compat_rows(cand, spec), spec, ties).select(*spec.history_columns)
+    return merged.unionByName(untouched)
 
 
 def accepted_updates(updates: DataFrame, spec: HistorySpec = CLIENT_ADDRESS) -> DataFrame:

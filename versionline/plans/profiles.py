@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from versionline.functions.text import place_of
 from versionline.operators.ordering import neighbour_values
 from versionline.operators.versions import client_days, dated_rows, stays
-from versionline.sources import read_history
+from versionline.sources import materialize, read_history
 
 
 def moves_per_client(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,6 +198,8 @@ def collapse_repeated_addresses(spark: SparkSession, base_dir: str) -> DataFrame
     starts = F.col("has_prev").isNull() | ~F.col("prev_address").eqNullSafe(F.col("address"))
     ends = F.col("has_next").isNull() | ~F.col("next_address").eqNullSafe(F.col("address"))
     edges = marked.withColumn("is_start", starts).withColumn("is_end", ends).where(F.col("is_start") | F.col("is_end"))
+    # The second pass reads the run edges twice; materialise them once.
+    edges = materialize(edges)
     # Among run edges, a run's last row is the start row itself or the edge right after it.
     edges = neighbour_values(
         edges.drop("next_address", "has_next", "prev_address", "has_prev"),

@@ -11,7 +11,7 @@ from versionline.sources.tables import (
     read_deliveries,
     table_path,
 )
-from versionline.sources.sinks import work_root, new_folder, write_snapshot
+from versionline.sources.sinks import materialize, work_root, new_folder, write_snapshot
 
 __all__ = [
     "HISTORY_SCHEMA",
@@ -26,4 +26,5 @@ __all__ = [
     "work_root",
     "new_folder",
     "write_snapshot",
+    "materialize",
 ]

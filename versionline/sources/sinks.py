@@ -47,3 +47,17 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint `df` to the session's checkpoint folder and return it.
+
+    Used where one intermediate result feeds several branches of a plan:
+    without it every branch would recompute (and re-shuffle) the whole
+    upstream plan.  The checkpoint lives in the shared folder, so it also
+    cuts the lineage a lost executor would otherwise replay, and it keeps the
+    partitioning of the data it saves.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint(eager=True)
