@@ -12,23 +12,27 @@ _FAR_FUTURE = "9999-12-31"
 
 
 def overlap_groups(history: DataFrame) -> DataFrame:
-    """(Id, group) edges: per address, stays whose periods chain by overlap
-    form one group (periods run from a valid start up to, not including, the
-    end; no end when it is missing or invalid).
+    """(Id, address, grp) edges: per address, stays whose periods chain by
+    overlap form one group (periods run from a valid start up to, not
+    including, the end; no end when it is missing or invalid).
 
     Sorting an address's stays by start, a stay opens a new group when it
     starts at or after the latest end seen so far; the groups are the
     connected components of the overlap graph at that address, found without
-    pairing stays.
+    pairing stays.  Only the first stay of a start day can open a group (a
+    non-empty stay ends after its start), so the sweep runs over one summary
+    row per (address, start day): an address with very many stays costs a
+    sort bounded by the calendar, not by its row count.
     """
     rows = with_dates(history).where(F.col("start_d").isNotNull() & F.col("address").isNotNull())
     rows = rows.withColumn("end_x", F.coalesce("end_d", F.to_date(F.lit(_FAR_FUTURE))))
     rows = rows.where(F.col("end_x") > F.col("start_d")).select("Id", "address", "start_d", "end_x")
-    by_start = Window.partitionBy("address").orderBy("start_d", "end_x", "Id")
-    reach = F.max("end_x").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("opens", (reach.isNull() | (F.col("start_d") >= reach)).cast("int"))
-    rows = rows.withColumn("grp", F.sum("opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
-    edges = rows.select("Id", "address", "grp").distinct()
+    days = rows.groupBy("address", "start_d").agg(F.max("end_x").alias("day_reach"))
+    by_day = Window.partitionBy("address").orderBy("start_d")
+    reach = F.max("day_reach").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.withColumn("opens", (reach.isNull() | (F.col("start_d") >= reach)).cast("int"))
+    days = days.withColumn("grp", F.sum("opens").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+    edges = rows.join(days.select("address", "start_d", "grp"), ["address", "start_d"]).select("Id", "address", "grp").distinct()
     shared = edges.groupBy("address", "grp").agg(F.count(F.lit(1)).alias("ids")).where(F.col("ids") >= 2)
     return edges.join(shared.select("address", "grp"), ["address", "grp"]).select("Id", "address", "grp")
 
