@@ -32,7 +32,18 @@ _NEXT_TRACKED = "__vl_next_tracked"
 
 
 def _date(spec: HistorySpec, column: str | None = None) -> Column:
-    return day_first_date(F.col(column or spec.start), spec.date_format)
+    col = F.col(column or spec.start)
+    if spec.date_format is None:
+        # Native DATE or TIMESTAMP starts: order by the value itself.
+        return col
+    return day_first_date(col, spec.date_format)
+
+
+def require_columns(df: DataFrame, columns: list[str], what: str) -> None:
+    """Fail early, with the missing names, when an input lacks a column."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"{what} lacks column(s) {missing}; it has {df.columns}")
 
 
 def _key_present(spec: HistorySpec) -> Column:
@@ -246,6 +257,8 @@ def scd2_merge_compat(history: DataFrame, updates: DataFrame, spec: HistorySpec
     start text; end and flag are rebuilt with the classic rule.  NULL-key
     updates form one timeline.
     """
+    require_columns(history, spec.history_columns, "history")
+    require_columns(updates, spec.update_columns, "updates")
     keys = touched_keys(updates, spec)
     touched = history.join(keys, list(spec.keys), "left_semi")
     untouched = history.join(keys, list(spec.keys), "left_anti").select(*spec.history_columns)
@@ -288,6 +301,8 @@ def scd2_merge_timeline(history: DataFrame, updates: DataFrame, spec: HistorySpe
     Per-key windows here run over at most one row per calendar day, because
     the (key, date) reduction happens first as a partial aggregation.
     """
+    require_columns(history, spec.history_columns, "history")
+    require_columns(updates, spec.update_columns, "updates")
     accepted = accepted_updates(updates, spec).select(*spec.update_columns)
     keys = touched_keys(accepted, spec)
     touched = history.join(keys, list(spec.keys), "left_semi").withColumn(_DATE, _date(spec))

@@ -15,7 +15,8 @@ class HistorySpec:
     start    -- text column holding the version's start date
     end      -- text column holding the version's end (next start); NULL when open
     current  -- boolean column flagging the current version
-    date_format -- pattern of the start/end text
+    date_format -- pattern of the start/end text, or None when start and end
+                   are native DATE or TIMESTAMP columns
     """
 
     keys: tuple[str, ...] = ("Id",)
@@ -24,7 +25,7 @@ class HistorySpec:
     start: str = "movedIn"
     end: str = "movedOut"
     current: str = "status"
-    date_format: str = "dd-MM-yyyy"
+    date_format: str | None = "dd-MM-yyyy"
 
     @property
     def update_columns(self) -> list[str]:
