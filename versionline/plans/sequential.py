@@ -45,6 +45,16 @@ def apply_batches(
     stops early (as a stopped job would).
     """
     order = batch_order(updates, batches)
+    # Stage the feed once, partitioned by batch, so that each step reads only
+    # its own batch's files instead of scanning the whole feed.
+    feed_dir = os.path.join(state_dir, "feed")
+    staged = read_if_present(spark, os.path.join(state_dir, "feed_staged", "*"), "done boolean")
+    if staged is None:
+        updates.write.mode("overwrite").partitionBy("batch_id").parquet(feed_dir)
+        spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(
+            os.path.join(state_dir, "feed_staged", "0")
+        )
+    feed = spark.read.schema(updates.schema).parquet(feed_dir).select(*updates.columns)
     record = read_if_present(spark, os.path.join(state_dir, "applied", "*"), _RECORD)
     current, start = history, 0
     if record is not None:
@@ -57,7 +67,7 @@ def apply_batches(
         if max_batches is not None and done >= max_batches:
             break
         batch_id = order[seq]
-        rows = updates.where(F.col("batch_id") == F.lit(batch_id))
+        rows = feed.where(F.col("batch_id") == F.lit(batch_id))
         merged = M.scd2_merge_timeline(current, rows)
         path = os.path.join(state_dir, "history", f"{seq:06d}")
         writer_df = merged.select(*history.columns)
