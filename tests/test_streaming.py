@@ -17,6 +17,7 @@ from versionline.streaming.feed import (
     hourly_stream,
     late_drop_stream,
     merge_stream,
+    quarantined,
     read_feed_stream,
 )
 
@@ -57,8 +58,7 @@ def test_history_merge_independent_of_split_and_restart(spark, odd):
     _stage(src, live, ["in-002", "in-003"])
     got = merge_stream(spark, history, read_feed_stream(spark, live, files_per_trigger=1), out, ckpt)
     assert bag(got.collect()) == want
-    rejected = spark.read.parquet(os.path.join(out, "quarantine", "*")).count()
-    assert rejected == M.rejected_updates(updates).count()
+    assert bag(quarantined(spark, out).collect()) == bag(M.rejected_updates(updates).collect())
 
 
 def test_current_table_independent_of_split(spark, odd):
@@ -111,3 +111,21 @@ def test_late_rows_are_dropped_after_window_closes(spark):
     counts = {r["window_start"]: r["rows"] for r in got.collect()}
     assert counts[t0] == 2
     assert counts[t0 + dt.timedelta(hours=10)] == 2
+
+
+def test_uncommitted_and_replayed_attempts(spark):
+    from versionline.streaming.feed import _Epoch, _read_committed
+
+    out = tempfile.mkdtemp(prefix="epochs-", dir="/tmp")
+    rows = spark.createDataFrame([(1,), (2,)], "x bigint")
+    first = _Epoch(spark, out, 0)
+    first.part("p", rows)
+    first.commit()
+    # An attempt at epoch 1 that stopped before committing is never read.
+    _Epoch(spark, out, 1).part("p", rows)
+    # Epoch 0 replayed after a restart and committed again: read once.
+    again = _Epoch(spark, out, 0)
+    again.part("p", rows)
+    again.commit()
+    got = _read_committed(spark, out, "p", "x bigint")
+    assert sorted(r["x"] for r in got.collect()) == [1, 2]

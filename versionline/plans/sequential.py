@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ def apply_batches(
     """Apply each batch's rows with the timeline merge to the history produced
     so far, writing every intermediate history to its own folder.
 
+    The feed is staged once under `state_dir/feed`, partitioned by batch.
     `state_dir/applied` records (seq, batch_id, path) after each batch's
     history is written.  A second call with the same `state_dir` resumes after
     the last recorded batch and never applies a batch twice; `max_batches`
@@ -47,12 +49,15 @@ def apply_batches(
     order = batch_order(updates, batches)
     # Stage the feed once, partitioned by batch, so that each step reads only
     # its own batch's files instead of scanning the whole feed.
-    feed_dir = os.path.join(state_dir, "feed")
-    staged = read_if_present(spark, os.path.join(state_dir, "feed_staged", "*"), "done boolean")
-    if staged is None:
-        updates.write.mode("overwrite").partitionBy("batch_id").parquet(feed_dir)
-        spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(
-            os.path.join(state_dir, "feed_staged", "0")
+    staged = read_if_present(spark, os.path.join(state_dir, "feed_staged", "*"), "path string")
+    found = staged.limit(1).collect() if staged is not None else []
+    if found:
+        feed_dir = found[0]["path"]
+    else:
+        feed_dir = os.path.join(state_dir, "feed", uuid.uuid4().hex)
+        updates.write.partitionBy("batch_id").parquet(feed_dir)
+        spark.createDataFrame([(feed_dir,)], "path string").write.parquet(
+            os.path.join(state_dir, "feed_staged", uuid.uuid4().hex)
         )
     feed = spark.read.schema(updates.schema).parquet(feed_dir).select(*updates.columns)
     record = read_if_present(spark, os.path.join(state_dir, "applied", "*"), _RECORD)
@@ -69,15 +74,14 @@ def apply_batches(
         batch_id = order[seq]
         rows = feed.where(F.col("batch_id") == F.lit(batch_id))
         merged = M.scd2_merge_timeline(current, rows)
-        path = os.path.join(state_dir, "history", f"{seq:06d}")
-        writer_df = merged.select(*history.columns)
-        # Overwrite only this batch's own folder: a run stopped after writing
-        # it but before recording it redoes exactly this batch.
-        writer_df.write.mode("overwrite").parquet(path)
+        # Each attempt writes a new folder; a run stopped after writing it but
+        # before recording it redoes this batch into another folder, and only
+        # recorded folders are ever read.
+        tag = f"{seq:06d}-{uuid.uuid4().hex}"
+        path = os.path.join(state_dir, "history", tag)
+        merged.select(*history.columns).write.parquet(path)
         current = spark.read.schema(history.schema).parquet(path)
-        spark.createDataFrame([(seq, batch_id, path)], _RECORD).write.mode("overwrite").parquet(
-            os.path.join(state_dir, "applied", f"{seq:06d}")
-        )
+        spark.createDataFrame([(seq, batch_id, path)], _RECORD).write.parquet(os.path.join(state_dir, "applied", tag))
         done += 1
     return current
 

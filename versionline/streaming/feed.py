@@ -2,14 +2,22 @@
 
 Each job reads the feed with `readStream` (Parquet files arriving in a
 folder), checkpoints its progress and state under a checkpoint folder, and
-publishes through `foreachBatch` into per-epoch folders that it overwrites when
-an epoch is replayed after a restart, so no row is lost or doubled.  The
-published results do not depend on how the feed is split into micro-batches.
+publishes through `foreachBatch`.
+
+Publication is exactly-once without deleting anything: every attempt at an
+epoch writes its parts to new folders tagged with the epoch and an attempt id,
+then appends an index entry that commits them.  Readers take, per epoch, one
+committed attempt; parts of an attempt that stopped before its commit are
+never read.  An epoch replayed after a restart therefore neither loses nor
+doubles rows.  The published results do not depend on how the feed is split
+into micro-batches.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +28,8 @@ from versionline.plans.snapshots import CURRENT_COLUMNS, current_rows, upsert_cu
 from versionline.sources import UPDATES_SCHEMA, new_folder, read_batches, read_history
 from versionline.sources.tables import table_path
 
-_INDEX = "epoch bigint, path string"
+_INDEX = "epoch bigint, attempt string, published string, committed_at timestamp"
+_TAGS = ["_epoch", "_attempt"]
 
 
 def read_feed_stream(spark: SparkSession, source: str, file_glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
@@ -48,55 +57,103 @@ def _run(stream_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _latest(spark: SparkSession, index_dir: str, below: int | None = None) -> str | None:
-    """Path of the newest published epoch (optionally older than `below`)."""
-    index = read_if_present(spark, os.path.join(index_dir, "*"), _INDEX)
+class _Epoch:
+    """One attempt at publishing one epoch."""
+
+    def __init__(self, spark: SparkSession, out_dir: str, epoch: int):
+        self.spark, self.out_dir, self.epoch = spark, out_dir, epoch
+        self.attempt = uuid.uuid4().hex
+        self.tag = f"{epoch:012d}-{self.attempt}"
+
+    def part(self, name: str, df: DataFrame) -> str:
+        path = os.path.join(self.out_dir, name, self.tag)
+        df.withColumn("_epoch", F.lit(self.epoch).cast("bigint")).withColumn("_attempt", F.lit(self.attempt)).write.parquet(path)
+        return path
+
+    def commit(self, published: str | None = None) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(self.epoch, self.attempt, published, now)], _INDEX).write.parquet(
+            os.path.join(self.out_dir, "index", self.tag)
+        )
+
+
+def _committed(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """One committed attempt per epoch (the last committed)."""
+    index = read_if_present(spark, os.path.join(out_dir, "index", "*"), _INDEX)
     if index is None:
         return None
+    best = index.groupBy("epoch").agg(F.max(F.struct("committed_at", "attempt", "published")).alias("c"))
+    return best.select(
+        F.col("epoch").alias("_epoch"), F.col("c.attempt").alias("_attempt"), F.col("c.published").alias("published")
+    )
+
+
+def _read_committed(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame | None:
+    """Rows of part `name` from committed attempts only."""
+    committed = _committed(spark, out_dir)
+    parts = read_if_present(spark, os.path.join(out_dir, name, "*"), f"{schema}, _epoch bigint, _attempt string")
+    if committed is None or parts is None:
+        return None
+    return parts.join(committed.select(*_TAGS), _TAGS, "left_semi").drop(*_TAGS)
+
+
+def _latest(spark: SparkSession, out_dir: str, below: int | None = None) -> str | None:
+    """Published folder of the newest committed epoch (older than `below`)."""
+    committed = _committed(spark, out_dir)
+    if committed is None:
+        return None
     if below is not None:
-        index = index.where(F.col("epoch") < below)
-    last = index.orderBy(F.col("epoch").desc()).limit(1).collect()
-    return last[0]["path"] if last else None
+        committed = committed.where(F.col("_epoch") < below)
+    last = committed.orderBy(F.col("_epoch").desc()).limit(1).collect()
+    return last[0]["published"] if last else None
 
 
-def _publish(spark: SparkSession, df: DataFrame, out_dir: str, epoch: int) -> None:
-    path = os.path.join(out_dir, "published", f"{epoch:012d}")
-    df.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(epoch, path)], _INDEX).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "index", f"{epoch:012d}")
-    )
+def _read_published(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(path).select(*columns)
 
 
 # ------------------------------------------------------------ history merge
 
+_UPDATES_DDL = (
+    "Id bigint, firstName string, lastName string, address string, movedIn string, "
+    "batch_id bigint, captured_at timestamp"
+)
+_HISTORY_COLUMNS = ["Id", "firstName", "lastName", "address", "movedIn", "movedOut", "status"]
+
 
 def merge_stream(spark: SparkSession, history: DataFrame, feed: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Keep a published history current while `feed` streams in.
 
-    Per micro-batch: rejected rows go to quarantine; accepted rows are
-    appended to the raw update log; the clients the batch touches are rebuilt
-    by the timeline merge from the stored history and their whole log, and the
-    rest of the previous publication is carried over.  Rebuilding from the log
-    makes the result independent of micro-batch boundaries.
+    Per micro-batch: rejected rows go to quarantine; accepted rows join the
+    raw update log; the clients the batch touches are rebuilt by the timeline
+    merge from the stored history and their whole log, and the rest of the
+    previous publication is carried over.  Rebuilding from the log makes the
+    result independent of micro-batch boundaries.
     """
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        tag = f"{epoch:012d}"
-        M.rejected_updates(batch).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", tag))
-        M.accepted_updates(batch).write.mode("overwrite").parquet(os.path.join(out_dir, "log", tag))
-        log = spark.read.schema(UPDATES_SCHEMA).parquet(os.path.join(out_dir, "log", "*"))
-        touched = M.touched_keys(M.accepted_updates(batch))
-        prev_path = _latest(spark, os.path.join(out_dir, "index"), below=epoch)
-        prev = history if prev_path is None else spark.read.schema(history.schema).parquet(prev_path)
-        rebuilt = M.scd2_merge_timeline(
-            history.join(touched, "Id", "left_semi"), log.join(touched, "Id", "left_semi")
-        )
-        kept = prev.join(touched, "Id", "left_anti")
-        _publish(spark, kept.unionByName(rebuilt.select(*history.columns)), out_dir, epoch)
+        e = _Epoch(spark, out_dir, epoch)
+        accepted = M.accepted_updates(batch).select(*UPDATES_SCHEMA.fieldNames())
+        e.part("quarantine", M.rejected_updates(batch))
+        e.part("log", accepted)
+        earlier = _read_committed(spark, out_dir, "log", _UPDATES_DDL)
+        log = accepted if earlier is None else earlier.unionByName(accepted)
+        touched = M.touched_keys(accepted)
+        prev_path = _latest(spark, out_dir, below=epoch)
+        prev = history if prev_path is None else _read_published(spark, prev_path, _HISTORY_COLUMNS)
+        rebuilt = M.scd2_merge_timeline(history.join(touched, "Id", "left_semi"), log.join(touched, "Id", "left_semi"))
+        published = os.path.join(out_dir, "published", e.tag)
+        prev.join(touched, "Id", "left_anti").unionByName(rebuilt.select(*_HISTORY_COLUMNS)).write.parquet(published)
+        e.commit(published)
 
     _run(feed.writeStream.foreachBatch(apply), checkpoint)
-    last = _latest(spark, os.path.join(out_dir, "index"))
-    return history if last is None else spark.read.schema(history.schema).parquet(last)
+    last = _latest(spark, out_dir)
+    return history.select(*_HISTORY_COLUMNS) if last is None else _read_published(spark, last, _HISTORY_COLUMNS)
+
+
+def quarantined(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Rejected feed rows of a merge stream's committed micro-batches."""
+    return _read_committed(spark, out_dir, "quarantine", f"{_UPDATES_DDL}, reason string")
 
 
 def streaming_history_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,15 +168,19 @@ def streaming_history_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 def current_stream(spark: SparkSession, history: DataFrame, feed: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Upsert each micro-batch into the one-row-per-client current table."""
     base = current_rows(history).withColumn("origin", F.lit(0))
+    cols = [*CURRENT_COLUMNS, "origin"]
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        prev_path = _latest(spark, os.path.join(out_dir, "index"), below=epoch)
-        prev = base if prev_path is None else spark.read.parquet(prev_path)
-        _publish(spark, upsert_current(prev, batch), out_dir, epoch)
+        e = _Epoch(spark, out_dir, epoch)
+        prev_path = _latest(spark, out_dir, below=epoch)
+        prev = base if prev_path is None else _read_published(spark, prev_path, cols)
+        published = os.path.join(out_dir, "published", e.tag)
+        upsert_current(prev, batch).write.parquet(published)
+        e.commit(published)
 
     _run(feed.writeStream.foreachBatch(apply), checkpoint)
-    last = _latest(spark, os.path.join(out_dir, "index"))
-    table = base if last is None else spark.read.parquet(last)
+    last = _latest(spark, out_dir)
+    table = base if last is None else _read_published(spark, last, cols)
     return table.select(*CURRENT_COLUMNS)
 
 
@@ -131,6 +192,20 @@ def streaming_current_addresses(spark: SparkSession, base_dir: str) -> DataFrame
 
 # ------------------------------------------------------------ dedupe
 
+_FIRST_DDL = (
+    "Id bigint, firstName string, lastName string, address string, movedIn string, "
+    "first_batch_id bigint, first_captured_at timestamp"
+)
+
+
+def _changes(agg: DataFrame, spark: SparkSession, out_dir: str, checkpoint: str, mode: str) -> None:
+    def apply(batch: DataFrame, epoch: int) -> None:
+        e = _Epoch(spark, out_dir, epoch)
+        e.part("changes", batch)
+        e.commit()
+
+    _run(agg.writeStream.outputMode(mode).foreachBatch(apply), checkpoint)
+
 
 def dedupe_stream(spark: SparkSession, feed: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Distinct reports of the streaming feed with their first batch and
@@ -143,18 +218,10 @@ def dedupe_stream(spark: SparkSession, feed: DataFrame, out_dir: str, checkpoint
     agg = feed.groupBy(*CONTENT).agg(
         F.min("batch_id").alias("first_batch_id"), F.min("captured_at").alias("first_captured_at")
     )
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, "changes", f"{epoch:012d}"))
-
-    _run(agg.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
-    changes = read_if_present(
-        spark, os.path.join(out_dir, "changes", "*"),
-        "Id bigint, firstName string, lastName string, address string, movedIn string, "
-        "first_batch_id bigint, first_captured_at timestamp",
-    )
+    _changes(agg, spark, out_dir, checkpoint, "update")
+    changes = _read_committed(spark, out_dir, "changes", _FIRST_DDL)
     if changes is None:
-        return spark.createDataFrame([], "Id bigint, firstName string, lastName string, address string, movedIn string, first_batch_id bigint, first_captured_at timestamp")
+        return spark.createDataFrame([], _FIRST_DDL)
     return changes.groupBy(*CONTENT).agg(
         F.min("first_batch_id").alias("first_batch_id"), F.min("first_captured_at").alias("first_captured_at")
     )
@@ -168,6 +235,8 @@ def streaming_dedupe_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ hourly counts
 
+_HOURLY_DDL = "window_start timestamp, source string, rows bigint"
+
 
 def hourly_stream(spark: SparkSession, feed: DataFrame, batches: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Feed rows per UTC hour of capture and sending channel, every row
@@ -176,14 +245,10 @@ def hourly_stream(spark: SparkSession, feed: DataFrame, batches: DataFrame, out_
     counts = keyed.groupBy(F.window("captured_at", "1 hour").start.alias("window_start"), "source").agg(
         F.count(F.lit(1)).alias("rows")
     )
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, "changes", f"{epoch:012d}"))
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
-    changes = read_if_present(spark, os.path.join(out_dir, "changes", "*"), "window_start timestamp, source string, rows bigint")
+    _changes(counts, spark, out_dir, checkpoint, "update")
+    changes = _read_committed(spark, out_dir, "changes", _HOURLY_DDL)
     if changes is None:
-        return spark.createDataFrame([], "window_start timestamp, source string, rows bigint")
+        return spark.createDataFrame([], _HOURLY_DDL)
     # Totals only grow, so the newest total of a window is its largest.
     return changes.groupBy("window_start", "source").agg(F.max("rows").alias("rows"))
 
@@ -194,6 +259,9 @@ def streaming_updates_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return hourly_stream(spark, table_stream(spark, base_dir), read_batches(spark, base_dir), out, os.path.join(out, "_checkpoint"))
 
 
+_CLOSED_DDL = "window_start timestamp, window_end timestamp, rows bigint"
+
+
 def late_drop_stream(spark: SparkSession, feed: DataFrame, out_dir: str, checkpoint: str, lateness: str = "6 hours") -> DataFrame:
     """Hourly feed counts that close each window once the watermark (latest
     capture time seen minus `lateness`) passes its end; rows arriving after
@@ -204,14 +272,10 @@ def late_drop_stream(spark: SparkSession, feed: DataFrame, out_dir: str, checkpo
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "rows")
     )
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, "closed", f"{epoch:012d}"))
-
-    _run(counts.writeStream.outputMode("append").foreachBatch(apply), checkpoint)
-    closed = read_if_present(spark, os.path.join(out_dir, "closed", "*"), "window_start timestamp, window_end timestamp, rows bigint")
+    _changes(counts, spark, out_dir, checkpoint, "append")
+    closed = _read_committed(spark, out_dir, "changes", _CLOSED_DDL)
     if closed is None:
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, rows bigint")
+        return spark.createDataFrame([], _CLOSED_DDL)
     return closed
 
 
