@@ -67,7 +67,22 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, base_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(base_dir, name))
+    df = spark.read.schema(schema).parquet(table_path(base_dir, name))
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A small table stored as one unsplittable file would otherwise parse and
+    pre-aggregate in a single task.  Large tables already have many more
+    splits than cores and are returned unchanged, so no shuffle is added
+    where the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_history(spark: SparkSession, base_dir: str) -> DataFrame:
