@@ -271,6 +271,19 @@ def scd2_merge_compat(history: DataFrame, updates: DataFrame, spec: HistorySpec
     return merged.unionByName(untouched)
 
 
+def compat_without_backdates(touched: DataFrame, updates: DataFrame, spec: HistorySpec = CLIENT_ADDRESS) -> DataFrame:
+    """The classic merge for keys known to have no backdate pair (new keys, or
+    keys checked beforehand): the distinct union of their stored rows and
+    reports, ordered and re-dated by the classic rule.
+
+    `touched` must hold only stored rows of keys the reports mention.  Skipping
+    the pair count saves its window and the materialisation it needs.
+    """
+    rows = _candidate_groups(touched, updates, spec).select(*spec.update_columns, _DATE, _ORIGIN)
+    ties = [_ORIGIN, *spec.tie_columns, spec.start]
+    return derive_end_and_flag(rows, spec, ties).select(*spec.history_columns)
+
+
 def accepted_updates(updates: DataFrame, spec: HistorySpec = CLIENT_ADDRESS) -> DataFrame:
     """Update rows the timeline merge can place: non-NULL key, valid start."""
     return updates.where(_key_present(spec) & _date(spec).isNotNull())
