@@ -132,3 +132,18 @@ def test_ingest_restart_skips_ingested_batches(spark, odd):
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
     staged = duckdb.sql(f"SELECT count(*) FROM read_parquet('{log}/staged/*/*.parquet')").fetchall()[0][0]
     assert staged == u.join(b.where("replay_of IS NOT NULL").select("batch_id"), "batch_id", "left_anti").count()
+
+
+def test_timeline_integrity_flags_broken_timelines(spark):
+    from versionline.plans.merges import timeline_integrity
+    from helpers import history_df
+
+    h = history_df(spark, [
+        (1, "A", "01-01-2010", "01-01-2012", False), (1, "B", "01-01-2012", None, True),  # sound
+        (2, "A", "01-01-2010", "01-01-2011", False), (2, "B", "01-01-2012", None, True),  # gap
+        (3, "A", "01-01-2010", "01-01-2012", False), (3, "A", "01-01-2012", None, True),  # equal neighbours
+        (4, "A", "01-01-2010", None, True), (4, "B", "01-01-2012", None, True),  # two current, bad link
+    ])
+    keys = spark.createDataFrame([(1,), (2,), (3,), (4,)], "Id bigint")
+    got = {r["Id"]: (r["current_rows"], r["broken_links"], r["equal_neighbours"]) for r in timeline_integrity(h, keys).collect()}
+    assert got == {2: (1, 1, 0), 3: (1, 0, 1), 4: (2, 1, 0)}

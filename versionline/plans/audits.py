@@ -186,3 +186,31 @@ def parse_move_dates(spark: SparkSession, base_dir: str) -> DataFrame:
         .dropDuplicates()
     )
     return texts.withColumn("parsed", day_first_date("text"))
+
+
+def feed_batch_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed batch: its manifest source, arrival and re-send link, and the
+    rows it carries: all, distinct clients, rows the timeline merge rejects,
+    exact repeats within the batch, and rows recorded over 24 hours before
+    the batch arrived."""
+    updates, batches = read_updates(spark, base_dir), read_batches(spark, base_dir)
+    rows = updates.join(batches.select("batch_id", "received_at"), "batch_id", "left")
+    bad = F.col("Id").isNull() | day_first_date("movedIn").isNull()
+    late = (F.unix_micros("received_at") - F.unix_micros("captured_at")) > 24 * 3600 * 1_000_000
+    # Exact repeats are counted per distinct row first, so the per-batch
+    # aggregation needs no distinct over whole rows.
+    per_row = rows.groupBy("batch_id", *UPDATE_CONTENT).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(bad.cast("long")).alias("bad"),
+        F.sum(F.coalesce(late, F.lit(False)).cast("long")).alias("late"),
+    )
+    per_batch = per_row.groupBy("batch_id").agg(
+        F.sum("n").alias("rows"),
+        F.countDistinct("Id").alias("clients"),
+        F.sum("bad").alias("rejected_rows"),
+        (F.sum("n") - F.count(F.lit(1))).alias("repeated_rows"),
+        F.sum("late").alias("late_rows"),
+    )
+    return per_batch.join(batches.select("batch_id", "source", "received_at", "replay_of"), "batch_id", "left").select(
+        "batch_id", "source", "received_at", "replay_of", "rows", "clients", "rejected_rows", "repeated_rows", "late_rows"
+    )
