@@ -2,8 +2,9 @@
 
 Every write goes to a folder made for that run, never over a path that the
 same plan reads (overwriting an input while reading it would destroy it).
-The shared folder is the one the cluster names in `spark.checkpoint.dir`
-(or `versionline.work.dir` when a job wants a separate one), so written
+The shared folder is `versionline.work.dir` when a job names one, else the
+one the cluster names in `spark.checkpoint.dir`, else a `versionline_work`
+folder in the session's warehouse (`spark.sql.warehouse.dir`), so written
 tables survive the loss of any executor.
 """
 
@@ -23,10 +24,13 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir (or "
-            f"{WORK_DIR_CONF}) to a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "no shared work folder: set spark.checkpoint.dir (or "
+                f"{WORK_DIR_CONF}) to a folder every executor can reach"
+            )
+        root = warehouse.rstrip("/") + "/versionline_work"
     return root
 
 

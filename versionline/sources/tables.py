@@ -79,8 +79,12 @@ def spread(df: DataFrame) -> DataFrame:
     splits than cores and are returned unchanged, so no shuffle is added
     where the scan is already parallel.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    if parts < cores:
         return df.repartition(cores)
     return df
 
