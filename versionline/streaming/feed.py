@@ -42,12 +42,12 @@ def read_feed_stream(spark: SparkSession, source: str, file_glob: str | None = N
     return reader.parquet(source)
 
 
-def table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The `address_updates` table of a folder of tables, read as a stream."""
-    path = table_path(base_dir, "address_updates")
+    path = table_path(tables_dir, "address_updates")
     if os.path.isdir(path):
         return read_feed_stream(spark, path)
-    return read_feed_stream(spark, base_dir, file_glob=os.path.basename(path))
+    return read_feed_stream(spark, tables_dir, file_glob=os.path.basename(path))
 
 
 def _run(stream_writer, checkpoint: str) -> None:
