@@ -49,3 +49,15 @@ def test_missing_column_is_reported(spark):
     upd = spark.createDataFrame([(1, "A")], "Id bigint, address string")
     with pytest.raises(ValueError, match="lacks column"):
         M.scd2_merge_timeline(hist, upd)
+
+
+def test_mode_dispatch(spark):
+    from versionline import scd2_merge
+    from helpers import history_df, short, updates_df
+
+    h = history_df(spark, [(1, "A", "01-01-2010", "01-01-2014", False), (1, "B", "01-01-2014", None, True)])
+    u = updates_df(spark, [(1, "B", "01-01-2013")])
+    assert len(short(scd2_merge(h, u))) == 2
+    assert len(short(scd2_merge(h, u, mode="compat"))) == 1
+    with pytest.raises(ValueError):
+        scd2_merge(h, u, mode="other")

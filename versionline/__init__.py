@@ -8,6 +8,14 @@ transformation built from Spark's built-in operators, so the work is planned
 by Catalyst and runs distributed.
 """
 
-from versionline.spec import HistorySpec, CLIENT_ADDRESS
+from versionline.operators.merge import rejected_updates, scd2_merge, scd2_merge_compat, scd2_merge_timeline
+from versionline.spec import CLIENT_ADDRESS, HistorySpec
 
-__all__ = ["HistorySpec", "CLIENT_ADDRESS"]
+__all__ = [
+    "HistorySpec",
+    "CLIENT_ADDRESS",
+    "scd2_merge",
+    "scd2_merge_timeline",
+    "scd2_merge_compat",
+    "rejected_updates",
+]

@@ -344,3 +344,18 @@ def scd2_merge_timeline(history: DataFrame, updates: DataFrame, spec: HistorySpe
     out = survivors.withColumn(spec.end, F.lead(spec.start).over(timeline))
     out = out.withColumn(spec.current, F.col(spec.end).isNull()).select(*spec.history_columns)
     return out.unionByName(kept_as_is).unionByName(untouched)
+
+
+def scd2_merge(
+    history: DataFrame, updates: DataFrame, spec: HistorySpec = CLIENT_ADDRESS, mode: str = "timeline"
+) -> DataFrame:
+    """Merge a batch of updates into a history.
+
+    mode="timeline" (default) keeps every version and is safe to retry;
+    mode="compat" reproduces the classic merge, losses on backdates included.
+    """
+    if mode == "timeline":
+        return scd2_merge_timeline(history, updates, spec)
+    if mode == "compat":
+        return scd2_merge_compat(history, updates, spec)
+    raise ValueError("mode must be 'timeline' or 'compat'")
