@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from versionline.operators.versions import with_dates
-from versionline.sources import read_history
+from versionline.sources import materialize, read_history
 
 _FAR_FUTURE = "9999-12-31"
 
@@ -45,11 +45,11 @@ def connected_labels(spark: SparkSession, edges: DataFrame, max_rounds: int = 10
     labels are checkpointed to the shared checkpoint folder, which cuts the
     lineage so a lost executor recomputes one round, not all of them.
     """
-    edges = edges.select("Id", "address", "grp").distinct().checkpoint()
-    labels = edges.select("Id").distinct().withColumn("label", F.col("Id")).checkpoint()
+    edges = materialize(edges.select("Id", "address", "grp").distinct())
+    labels = materialize(edges.select("Id").distinct().withColumn("label", F.col("Id")))
     for _ in range(max_rounds):
         group_label = edges.join(labels, "Id").groupBy("address", "grp").agg(F.min("label").alias("gl"))
-        new = edges.join(group_label, ["address", "grp"]).groupBy("Id").agg(F.min("gl").alias("label")).checkpoint()
+        new = materialize(edges.join(group_label, ["address", "grp"]).groupBy("Id").agg(F.min("gl").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "old"), "Id").where(F.col("label") != F.col("old"))
         labels = new
         if changed.limit(1).count() == 0:
