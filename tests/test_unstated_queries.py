@@ -147,3 +147,15 @@ def test_timeline_integrity_flags_broken_timelines(spark):
     keys = spark.createDataFrame([(1,), (2,), (3,), (4,)], "Id bigint")
     got = {r["Id"]: (r["current_rows"], r["broken_links"], r["equal_neighbours"]) for r in timeline_integrity(h, keys).collect()}
     assert got == {2: (1, 1, 0), 3: (1, 0, 1), 4: (2, 1, 0)}
+
+
+def test_components_of_a_long_chain_and_stars(spark):
+    from versionline.operators.components import connected_components
+
+    # A 300-node chain, two stars and an isolated edge, shuffled.
+    chain = [(i, i + 1) for i in range(1, 300)]
+    stars = [(1000, 1000 + k) for k in range(1, 40)] + [(2000 + k, 2000) for k in range(1, 5)]
+    edges = chain[::-1] + stars + [(5000, 5001)]
+    got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(edges, "u bigint, v bigint")).collect()}
+    want = {**{i: 1 for i in range(1, 301)}, **{1000 + k: 1000 for k in range(0, 40)}, **{2000 + k: 2000 for k in range(0, 5)}, 5000: 5000, 5001: 5000}
+    assert got == want

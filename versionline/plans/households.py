@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from versionline.operators.versions import with_dates
-from versionline.sources import materialize, read_history
+from versionline.operators.components import connected_components
+from versionline.sources import read_history
 
 _FAR_FUTURE = "9999-12-31"
 
@@ -37,24 +38,19 @@ def overlap_groups(history: DataFrame) -> DataFrame:
     return edges.join(shared.select("address", "grp"), ["address", "grp"]).select("Id", "address", "grp")
 
 
-def connected_labels(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest Id of each connected component of a bipartite (Id, group) graph.
+def connected_labels(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """Smallest Id of each connected component of a bipartite (Id, group)
+    graph, for every Id in it.
 
-    Min-label propagation: each round, a group takes the smallest label of its
-    members and each member the smallest label of its groups.  Every round's
-    labels are checkpointed to the shared checkpoint folder, which cuts the
-    lineage so a lost executor recomputes one round, not all of them.
+    Clients and groups become nodes of one graph, ordered so that every client
+    sorts before every group; the smallest node of a component is then its
+    smallest client Id.
     """
-    edges = materialize(edges.select("Id", "address", "grp").distinct())
-    labels = materialize(edges.select("Id").distinct().withColumn("label", F.col("Id")))
-    for _ in range(max_rounds):
-        group_label = edges.join(labels, "Id").groupBy("address", "grp").agg(F.min("label").alias("gl"))
-        new = materialize(edges.join(group_label, ["address", "grp"]).groupBy("Id").agg(F.min("gl").alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "Id").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.limit(1).count() == 0:
-            break
-    return labels
+    client = F.struct(F.lit(0).alias("kind"), F.col("Id").alias("id"), F.lit(None).cast("string").alias("address"), F.lit(None).cast("int").alias("grp"))
+    group = F.struct(F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("id"), F.col("address"), F.col("grp").cast("int").alias("grp"))
+    graph = edges.select(client.alias("u"), group.alias("v"))
+    roots = connected_components(graph)
+    return roots.where(F.col("node.kind") == 0).select(F.col("node.id").alias("Id"), F.col("root.id").alias("label"))
 
 
 def household_components(spark: SparkSession, base_dir: str) -> DataFrame:
