@@ -45,3 +45,40 @@ def test_salted_join_equals_plain_join(spark):
     got = salted_inner_join(big, small, ["k"], min_rows=10, buckets=4)
     want = big.join(small, "k")
     assert bag(got.select("k", "a", "b").collect()) == bag(want.select("k", "a", "b").collect())
+
+
+def test_versions_in_force_with_long_overlaps_match_brute_force(spark):
+    import datetime as dt
+
+    from versionline.operators.asof import winners_on_days
+    from versionline.sources import HISTORY_SCHEMA
+    from reference_timeline import parse
+
+    rnd = random.Random(5)
+
+    def day(k):
+        return (dt.date(2010, 1, 1) + dt.timedelta(days=k)).strftime("%d-%m-%Y")
+
+    # Made-up versions of two clients with long, overlapping and open stays.
+    rows = []
+    for n in range(120):
+        s = rnd.randint(0, 400)
+        e = rnd.choice([None, "Null", day(s + rnd.randint(-3, 300))])
+        rows.append((rnd.choice([1, 2]), rnd.choice(["X", None]), "L", rnd.choice(["A", "B", "C", None]), day(s), e, True))
+    hist = spark.createDataFrame(rows, HISTORY_SCHEMA)
+    points = [(k, dt.date(2010, 1, 1) + dt.timedelta(days=d)) for k in (1, 2, 3) for d in range(-5, 720, 7)]
+    got = {
+        (r["Id"], r["day"]): (r["address"], r["movedIn"])
+        for r in winners_on_days(hist, spark.createDataFrame(points, "Id bigint, day date")).collect()
+    }
+
+    def nl(v):
+        return (v is not None, v or "")
+
+    for key, d in points:
+        live = [
+            r for r in rows
+            if r[0] == key and parse(r[4]) <= d and (parse(r[5]) is None or parse(r[5]) > d)
+        ]
+        best = max(live, key=lambda r: (parse(r[4]), nl(r[3]), nl(r[1]), nl(r[2])), default=None)
+        assert got[(key, d)] == ((best[3], best[4]) if best else (None, None)), (key, d)
