@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from reference_timeline import parse
+from plain_timeline import parse
 
 
 def _nf(v, low):

@@ -52,7 +52,7 @@ def test_versions_in_force_with_long_overlaps_match_brute_force(spark):
 
     from versionline.operators.asof import winners_on_days
     from versionline.sources import HISTORY_SCHEMA
-    from reference_timeline import parse
+    from plain_timeline import parse
 
     rnd = random.Random(5)
 

@@ -10,7 +10,7 @@ from versionline.operators import merge as M
 from versionline.sources import HISTORY_SCHEMA, UPDATES_SCHEMA
 
 from helpers import bag
-from reference_timeline import timeline_merge
+from plain_timeline import timeline_merge
 
 dates = st.sampled_from(["01-01-2010", "02-01-2010", "15-06-2011", "29-02-2012", "30-02-2012", "1-1-2013", None])
 addresses = st.sampled_from(["A", "B", "b", " B", None])
@@ -49,7 +49,7 @@ def test_replaying_changes_nothing(spark, hist, upd):
 @SETTINGS
 @given(history_rows, update_rows)
 def test_compat_equals_its_rule(spark, hist, upd):
-    from reference_compat import compat_merge
+    from plain_compat import compat_merge
 
     got = M.scd2_merge_compat(spark.createDataFrame(hist, HISTORY_SCHEMA), _updates(spark, upd))
     assert bag(got.collect()) == bag(compat_merge(hist, upd))

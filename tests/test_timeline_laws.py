@@ -13,7 +13,7 @@ from versionline.plans.sequential import apply_batches
 from versionline.sources import BATCHES_SCHEMA, HISTORY_SCHEMA, UPDATES_SCHEMA
 
 from helpers import bag
-from reference_timeline import timeline_merge
+from plain_timeline import timeline_merge
 
 DATES = ["01-01-2010", "15-06-2011", "01-01-2012", "31-02-2012", " 01-01-2013", "01-01-2014", None, "2015-01-01"]
 ADDRS = ["A", "B", "a", None, "C"]

@@ -15,7 +15,7 @@ from versionline.plans.feed import ingest_feed
 from versionline.sources import read_batches, read_updates
 
 from oracle import duck
-from reference_timeline import parse
+from plain_timeline import parse
 
 
 @pytest.fixture(scope="module")
