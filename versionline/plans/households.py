@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from versionline.operators.versions import with_dates
 from versionline.operators.components import connected_components
-from versionline.sources import read_history
+from versionline.sources import materialize, read_history
 
 _FAR_FUTURE = "9999-12-31"
 
@@ -27,7 +27,9 @@ def overlap_groups(history: DataFrame) -> DataFrame:
     """
     rows = with_dates(history).where(F.col("start_d").isNotNull() & F.col("address").isNotNull())
     rows = rows.withColumn("end_x", F.coalesce("end_d", F.to_date(F.lit(_FAR_FUTURE))))
-    rows = rows.where(F.col("end_x") > F.col("start_d")).select("Id", "address", "start_d", "end_x")
+    # Both the day summary and the edges read these stays; materialise the
+    # narrow projection once instead of scanning and parsing the history twice.
+    rows = materialize(rows.where(F.col("end_x") > F.col("start_d")).select("Id", "address", "start_d", "end_x"))
     days = rows.groupBy("address", "start_d").agg(F.max("end_x").alias("day_reach"))
     by_day = Window.partitionBy("address").orderBy("start_d")
     reach = F.max("day_reach").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
