@@ -18,6 +18,7 @@ from versionline.plans.catalog import find_job, jobs
 
 
 def main(argv: list[str]) -> int:
+    """List the jobs, or run one and write its result; returns the exit code."""
     if argv[:1] == ["--list"]:
         for name, fn in jobs().items():
             summary = (fn.__doc__ or "").strip().split("\n")[0]

@@ -89,6 +89,8 @@ def batch_manifest_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def manifest_issues(updates: DataFrame, batches: DataFrame) -> DataFrame:
+    """Batches of the feed and the manifest with declared and actual row counts
+    and the issue found, as in `batch_manifest_check`."""
     actual = updates.groupBy("batch_id").agg(F.count(F.lit(1)).alias("actual_rows"))
     manifest = batches.select("batch_id", "declared_rows", F.lit(True).alias("listed"))
     both = manifest.join(actual, "batch_id", "full_outer").withColumn(

@@ -39,6 +39,9 @@ def classify_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def classify(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Label each update row by its effect on the stored timeline (see
+    `classify_updates`); per-client lookups use only calendar-bounded
+    summaries of the history, joined back on (client, day) or (client, address)."""
     stored = history.withColumn("d", day_first_date("movedIn")).where(F.col("d").isNotNull())
     rows = updates.withColumn("d", day_first_date("movedIn"))
 

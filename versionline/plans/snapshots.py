@@ -25,6 +25,8 @@ def current_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def current_rows(history: DataFrame) -> DataFrame:
+    """Per client, the latest validly dated row flagged current (ties: greatest
+    address, then names), as a partial aggregation."""
     cur = history.where(F.col("status")).withColumn("d", day_first_date("movedIn")).where(F.col("d").isNotNull())
     best = cur.groupBy("Id").agg(F.max(F.struct("d", "address", "firstName", "lastName", "movedIn")).alias("w"))
     return best.select("Id", *[F.col(f"w.{c}").alias(c) for c in CURRENT_COLUMNS[1:]])
