@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from versionline.llm.common import BLANK, read_table
-from versionline.sources.sinks import materialize
+from versionline.sources.sinks import new_folder, write_snapshot
 
 SPAN_WORDS = 50
 ANCHOR_WORDS = 16
@@ -148,7 +148,8 @@ def repeated_passages(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFram
     are neither searched nor used as sources.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = materialize(_sketches(texts, span_words))
+    spark = docs.sparkSession
+    sketches = write_snapshot(_sketches(texts, span_words), new_folder(spark, "passage_sketches"))
     known = (
         sketches.where("doc_id IS NOT NULL")
         .groupBy("doc_id")
@@ -164,7 +165,7 @@ def repeated_passages(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFram
     pieces = by_text.select("first.doc_id", F.explode("first.anchors").alias("anchor"))
     shared = pieces.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1")
     marked = pieces.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    edges = materialize(_edges(texts.join(marked, "doc_id"), span_words))
+    edges = write_snapshot(_edges(texts.join(marked, "doc_id"), span_words), new_folder(spark, "passage_edges"))
     return copies.unionByName(_paths(edges, span_words))
 
 
