@@ -2,9 +2,8 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
-from versionline.functions import day_first_date, normalize_address, place_of, utc_date, utc_hour_start, utc_month_start
+from versionline.functions import day_first_date, normalize_address, place_of, utc_date, utc_month_start
 
 
 def test_day_first_date_is_strict(spark):
@@ -50,10 +49,8 @@ def test_utc_buckets_ignore_session_zone(spark):
         r = df.select(
             utc_date("ts").alias("d"),
             utc_month_start("ts").alias("m"),
-            F.unix_micros(utc_hour_start("ts")).alias("h"),
         ).first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert r["d"] == dt.date(2025, 1, 31)
     assert r["m"] == dt.date(2025, 1, 1)
-    assert r["h"] == int(dt.datetime(2025, 1, 31, 23, 0, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000

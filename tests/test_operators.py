@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from versionline.operators.ordering import neighbour_values
-from versionline.operators.skew import salted_inner_join
+from versionline.operators.skew import product_join
 
 from helpers import bag
 
@@ -38,11 +38,11 @@ def test_previous_only(spark):
     assert bag(got.collect()) == bag(want.collect())
 
 
-def test_salted_join_equals_plain_join(spark):
+def test_product_join_equals_plain_join(spark):
     rnd = random.Random(1)
     big = spark.createDataFrame([(rnd.choice([1, 1, 1, 2, None]), i) for i in range(300)], "k bigint, a int")
     small = spark.createDataFrame([(rnd.choice([1, 2, 3, None]), i) for i in range(40)], "k bigint, b int")
-    got = salted_inner_join(big, small, ["k"], min_rows=10, buckets=4)
+    got = product_join(big, small, ["k"], pairs_per_part=50)
     want = big.join(small, "k")
     assert bag(got.select("k", "a", "b").collect()) == bag(want.select("k", "a", "b").collect())
 

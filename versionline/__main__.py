@@ -1,11 +1,12 @@
 """Run one job from the command line and write its result as Parquet.
 
-    python -m versionline JOB TABLES_DIR OUT_DIR
+    python -m versionline JOB TABLES_DIR OUT_DIR [STATE_DIR]
     python -m versionline --list
 
 TABLES_DIR holds the tables as `<name>.parquet`; OUT_DIR must not exist yet.
 Jobs that keep intermediate state write it under the session's work folder
-(`versionline.work.dir`, else `spark.checkpoint.dir`).
+(`versionline.work.dir`, else `spark.checkpoint.dir`), or in STATE_DIR: given the
+STATE_DIR of an earlier run, such a job goes on from where that run ended.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ def main(argv: list[str]) -> int:
             summary = (fn.__doc__ or "").strip().split("\n")[0]
             print(f"{name:40s} {summary}")
         return 0
-    if len(argv) != 3:
+    if len(argv) not in (3, 4):
         print(__doc__)
         return 2
-    name, tables, out = argv
+    name, tables, out, *state = argv
     spark = SparkSession.builder.appName(f"versionline {name}").getOrCreate()
-    find_job(name)(spark, tables).write.parquet(out)
+    find_job(name)(spark, tables, *state).write.parquet(out)
     return 0
 
 

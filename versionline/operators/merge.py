@@ -6,9 +6,9 @@ an earlier or equal date.  `scd2_merge_timeline` is the corrected merge: every
 valid report joins the client's timeline like any other, equal neighbours
 collapse, and replaying a batch changes nothing.
 
-Both are lazy DataFrame plans.  Neither joins versions to updates row by row:
-backdate pairs are counted with a range window, so a client with many stored
-versions and many updates costs no fan-out.
+Neither joins versions to updates row by row: backdate pairs are counted with a
+range window, so a client with many stored versions and many updates costs no
+fan-out.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from versionline.functions.dates import day_first_date
 from versionline.operators.ordering import neighbour_values
-from versionline.operators.skew import salted_inner_join
+from versionline.operators.skew import product_join
 from versionline.sources.sinks import materialize
 from versionline.spec import CLIENT_ADDRESS, HistorySpec
 
@@ -90,21 +90,19 @@ def match_updates(
     history: DataFrame,
     updates: DataFrame,
     spec: HistorySpec = CLIENT_ADDRESS,
-    hot_key_rows: int = 5000,
-    salt_buckets: int = 16,
 ) -> DataFrame:
     """Every pair of a distinct stored row and a distinct update of the same key.
 
     The output of a key is the product of its stored and update counts, so a
-    placeholder key with many versions is large by definition; the join salts
-    such keys over several tasks instead of one.
+    placeholder key with many versions is large by definition; the join deals
+    each key's pairs over as many tasks as they need.
     """
     value_cols = [c for c in spec.update_columns if c not in spec.keys]
     stored = history.select(*spec.history_columns).dropDuplicates().select(
         *spec.keys, *[F.col(c).alias(f"h_{c}") for c in spec.history_columns if c not in spec.keys]
     )
     upd = dedupe_updates(updates, spec).select(*spec.keys, *[F.col(c).alias(f"u_{c}") for c in value_cols])
-    return salted_inner_join(stored, upd, spec.keys, hot_key_rows, salt_buckets)
+    return product_join(stored, upd, spec.keys)
 
 
 def candidate_versions(history: DataFrame, updates: DataFrame, spec: HistorySpec = CLIENT_ADDRESS) -> DataFrame:

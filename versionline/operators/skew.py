@@ -1,4 +1,4 @@
-"""Salting for equi-joins on keys that may hold a large share of all rows."""
+"""Equi-joins whose output is a product per key."""
 
 from __future__ import annotations
 
@@ -7,50 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HOT = "__vl_hot"
+#: A key's pairs are dealt out in parts of about this many.
+PAIRS_PER_PART = 1_000_000
+_PARTS = "__vl_parts"
 _SALT = "__vl_salt"
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, max_keys: int = 1000) -> DataFrame:
-    """Keys holding at least `min_rows` rows, at most `max_keys` of them.
+def product_join(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_part: int = PAIRS_PER_PART) -> DataFrame:
+    """Inner equi-join on `keys` that deals each key's pairs over several tasks.
 
-    The result has a proven size bound (`max_keys` rows), so it may be
-    broadcast.  Keys beyond the bound simply take the unsalted path, which
-    is still correct.
-    """
-    counts = df.dropna(subset=list(keys)).groupBy(*keys).count()
-    return (
-        counts.where(F.col("count") >= min_rows)
-        .orderBy(F.col("count").desc(), *keys)
-        .limit(max_keys)
-        .select(*keys, F.lit(True).alias(_HOT))
-    )
-
-
-def salted_inner_join(
-    big: DataFrame,
-    small: DataFrame,
-    keys: Sequence[str],
-    min_rows: int = 5000,
-    buckets: int = 16,
-) -> DataFrame:
-    """Inner equi-join on `keys` that splits hot keys over `buckets` tasks.
-
-    Rows of a hot key on the `big` side get a salt from a hash of the whole
-    row; the `small` side's rows of that key are copied once per salt.  Other
-    keys keep salt 0 and join as usual.  NULL keys never match, as in any
-    equi-join.
+    The number of parts of a key follows from its rows on both sides, so no key
+    is too large, and keys of every size take the same path.  The left rows of a
+    key are split over its parts by a hash of the row; the right rows are copied
+    to each part.  NULL keys never match, as in any equi-join.
     """
     keys = list(keys)
-    hot = F.broadcast(hot_keys(big, keys, min_rows))
-    big_t = big.join(hot, keys, "left")
-    small_t = small.join(hot, keys, "left")
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_s = big_t.withColumn(
-        _SALT, F.when(F.col(_HOT), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))
-    ).drop(_HOT)
-    small_s = small_t.withColumn(
-        _SALT,
-        F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop(_HOT)
-    return big_s.join(small_s, [*keys, _SALT], "inner").drop(_SALT)
+    n_left, n_right = F.col("__vl_left"), F.col("__vl_right")
+    sizes = (
+        left.groupBy(*keys).agg(F.count(F.lit(1)).alias("__vl_left")).join(right.groupBy(*keys).agg(F.count(F.lit(1)).alias("__vl_right")), keys)
+    )
+    parts = F.least(n_left, F.ceil(n_left.cast("double") * n_right / pairs_per_part)).cast("int")
+    sizes = sizes.select(*keys, parts.alias(_PARTS))
+    row_hash = F.xxhash64(*[left[c] for c in left.columns])
+    split = left.withColumn("__vl_hash", row_hash).join(sizes, keys).withColumn(_SALT, F.pmod("__vl_hash", F.col(_PARTS)).cast("int"))
+    copied = right.join(sizes, keys).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_PARTS) - 1)))
+    return split.drop(_PARTS, "__vl_hash").join(copied.drop(_PARTS), [*keys, _SALT]).drop(_SALT)

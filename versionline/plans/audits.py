@@ -216,3 +216,31 @@ def feed_batch_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_batch.join(batches.select("batch_id", "source", "received_at", "replay_of"), "batch_id", "left").select(
         "batch_id", "source", "received_at", "replay_of", "rows", "clients", "rejected_rows", "repeated_rows", "late_rows"
     )
+
+
+#: Findings of `address_history_audit_summary`.
+FINDINGS = ("bad_date", "stale_flag", "duplicate", "no_current", "several_current", "open", "bad_end", "gap", "overlap")
+
+
+def address_history_audit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per kind of audit finding on the stored history: how many there
+    are, for how many clients, and one of these clients; zeros for none."""
+    flags = current_flag_violations(spark, base_dir)
+    found = [
+        invalid_history_dates(spark, base_dir).select("Id", F.lit("bad_date").alias("finding")),
+        stale_status_flags(spark, base_dir).select("Id", F.lit("stale_flag").alias("finding")),
+        duplicate_history_rows(spark, base_dir).select("Id", F.lit("duplicate").alias("finding")),
+        flags.select("Id", F.when(F.col("current_rows") == 0, "no_current").otherwise("several_current").alias("finding")),
+        history_gaps_overlaps(spark, base_dir).select("Id", F.col("kind").alias("finding")),
+    ]
+    rows = found[0]
+    for more in found[1:]:
+        rows = rows.unionByName(more)
+    # Per client first, so that distinct clients are counted without a set.
+    clients = rows.groupBy("finding", "Id").agg(F.count(F.lit(1)).alias("n"))
+    counts = clients.groupBy("finding").agg(F.sum("n").alias("findings"), F.count("Id").alias("clients"), F.min("Id").alias("sample_id"))
+    kinds = spark.createDataFrame([(name,) for name in FINDINGS], "finding string")
+    zero = F.lit(0).cast("long")
+    return kinds.join(counts, "finding", "left").select(
+        "finding", F.coalesce("findings", zero).alias("findings"), F.coalesce("clients", zero).alias("clients"), "sample_id"
+    )

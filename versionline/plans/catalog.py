@@ -13,6 +13,7 @@ _MODULES = [
     "versionline.plans.audits",
     "versionline.plans.snapshots",
     "versionline.plans.deliveries",
+    "versionline.plans.facts",
     "versionline.plans.feed",
     "versionline.plans.estimates",
     "versionline.plans.households",

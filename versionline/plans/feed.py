@@ -90,11 +90,12 @@ def classify(history: DataFrame, updates: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ ingestion
 
 
-def ingest_update_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_update_feed(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """The raw feed loaded into a clean, deduplicated update log, skipping
-    re-sent batches; the log goes to a fresh table folder."""
+    re-sent batches.  The log goes to a new folder, or is continued in the
+    `state_dir` of an earlier run."""
     return ingest_feed(
-        spark, read_updates(spark, base_dir), read_batches(spark, base_dir), new_folder(spark, "update_log")
+        spark, read_updates(spark, base_dir), read_batches(spark, base_dir), state_dir or new_folder(spark, "update_log")
     )
 
 
@@ -104,7 +105,9 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame |
 
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -113,8 +116,9 @@ def ingest_feed(spark: SparkSession, updates: DataFrame, batches: DataFrame, log
     and return the whole log, one row per distinct report with its first batch
     and capture time.
 
-    Rows the timeline merge rejects go to `log_dir/quarantine`; batch problems
-    found against the manifest go to `log_dir/manifest_check`.  Re-sent batches
+    Rows the timeline merge rejects go to `log_dir/quarantine`; what is
+    wrong with any batch of the feed or the manifest, empty and re-sent ones
+    included, goes to `log_dir/manifest_check`, a full list for each run.  Re-sent batches
     (manifest rows with `replay_of`) are skipped, as are batches recorded in
     `log_dir/ingested`.  That record is written after the rows, so a run
     stopped in between ingests the same batches again into a fresh part, and
@@ -128,8 +132,7 @@ def ingest_feed(spark: SparkSession, updates: DataFrame, batches: DataFrame, log
         todo = todo.join(done, "batch_id", "left_anti")
     todo = write_snapshot(todo.select(*UPDATE_COLUMNS), os.path.join(log_dir, "staged", run))
 
-    listed = batches.join(todo.select("batch_id").distinct(), "batch_id", "left_semi")
-    manifest_issues(todo, listed).where(F.col("issue") != "ok").write.parquet(
+    manifest_issues(updates, batches).where(F.col("issue") != "ok").write.parquet(
         os.path.join(log_dir, "manifest_check", run)
     )
     M.rejected_updates(todo).write.parquet(os.path.join(log_dir, "quarantine", run))

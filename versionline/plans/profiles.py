@@ -183,7 +183,9 @@ def collapse_repeated_addresses(spark: SparkSession, base_dir: str) -> DataFrame
 
     history = with_dates(read_history(spark, base_dir))
     bad = history.where(F.col("start_d").isNull())
-    good = history.where(F.col("start_d").isNotNull()).withColumn("one", F.lit(1))
+    # Exact copies would tie, and a run's first and last row could be taken from
+    # either; one of them is enough, as a run becomes one row anyway.
+    good = history.where(F.col("start_d").isNotNull()).dropDuplicates().withColumn("one", F.lit(1))
     ties = ["address", "firstName", "lastName", "movedOut", "status"]
     marked = neighbour_values(
         good,

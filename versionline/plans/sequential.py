@@ -12,23 +12,41 @@ from versionline.operators import merge as M
 from versionline.plans.feed import read_if_present
 from versionline.sources import new_folder, read_batches, read_history, read_updates
 
-_RECORD = "seq bigint, batch_id bigint, path string"
+_RECORD = "batch_id bigint, path string, built_on string"
+_STAGED = "batch_id bigint, path string"
 
 
 def batch_order(updates: DataFrame, batches: DataFrame) -> list[int]:
-    """Batch ids in application order: manifest batches by arrival time then
-    id, then batches missing from the manifest by id; re-sends left out.
+    """Ids of the batches that have rows, in application order: manifest
+    batches by arrival time then id, then batches missing from the manifest by
+    id; re-sends left out.
 
     The list holds one id per batch (feed metadata, not feed rows), so it is
     small enough for the driver to walk.
     """
     listed = batches.select("batch_id", "received_at", "replay_of")
     seen = updates.select("batch_id").where(F.col("batch_id").isNotNull()).distinct()
-    allb = seen.join(listed, "batch_id", "full_outer").where(F.col("replay_of").isNull())
-    ordered = allb.orderBy(F.col("received_at").asc_nulls_last(), F.col("batch_id").asc())
+    originals = seen.join(listed, "batch_id", "left").where(F.col("replay_of").isNull())
+    ordered = originals.orderBy(F.col("received_at").asc_nulls_last(), F.col("batch_id").asc())
     return [r["batch_id"] for r in ordered.select("batch_id").collect()]
 
 
+def _stage_new_batches(spark: SparkSession, updates: DataFrame, state_dir: str) -> dict[int, str]:
+    """Write the batches not staged yet, partitioned by batch, so that each
+    step reads its own batch's files only; returns every batch's folder."""
+    record = os.path.join(state_dir, "feed_staged")
+    staged = read_if_present(spark, os.path.join(record, "*"), _STAGED)
+    new = updates if staged is None else updates.join(staged.select("batch_id"), "batch_id", "left_anti")
+    ids = new.select("batch_id").where(F.col("batch_id").isNotNull()).distinct()
+    if not ids.isEmpty():
+        tag = uuid.uuid4().hex
+        folder = os.path.join(state_dir, "feed", tag)
+        new.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(folder)
+        ids.select("batch_id", F.lit(folder).alias("path")).write.parquet(os.path.join(record, tag))
+    staged = read_if_present(spark, os.path.join(record, "*"), _STAGED)
+    return {} if staged is None else {r["batch_id"]: r["path"] for r in staged.collect()}
+
+
 def apply_batches(
     spark: SparkSession,
     history: DataFrame,
@@ -40,59 +58,46 @@ def apply_batches(
     """Apply each batch's rows with the timeline merge to the history produced
     so far, writing every intermediate history to its own folder.
 
-    The feed is staged once under `state_dir/feed`, partitioned by batch.
-    `state_dir/applied` records (seq, batch_id, path) after each batch's
-    history is written.  A second call with the same `state_dir` resumes after
-    the last recorded batch and never applies a batch twice; `max_batches`
-    stops early (as a stopped job would).
+    `state_dir/applied` records each batch with the history it produced and the
+    one it was built on.  A later call with the same `state_dir` follows these
+    records along the current order of batches and goes on from where they end.
+    New batches are applied after the others; if one turns out to have arrived
+    before some that are applied already, the work resumes from the history
+    before it.  So the result always is that of applying every batch once, in
+    order.  `max_batches` stops early, as a stopped job would.
     """
     order = batch_order(updates, batches)
-    # Stage the feed once, partitioned by batch, so that each step reads only
-    # its own batch's files instead of scanning the whole feed.
-    staged = read_if_present(spark, os.path.join(state_dir, "feed_staged", "*"), "path string")
-    found = staged.limit(1).collect() if staged is not None else []
-    if found:
-        feed_dir = found[0]["path"]
-    else:
-        feed_dir = os.path.join(state_dir, "feed", uuid.uuid4().hex)
-        updates.write.partitionBy("batch_id").parquet(feed_dir)
-        spark.createDataFrame([(feed_dir,)], "path string").write.parquet(
-            os.path.join(state_dir, "feed_staged", uuid.uuid4().hex)
-        )
-    feed = spark.read.schema(updates.schema).parquet(feed_dir).select(*updates.columns)
+    folders = _stage_new_batches(spark, updates, state_dir)
     record = read_if_present(spark, os.path.join(state_dir, "applied", "*"), _RECORD)
-    current, start = history, 0
-    if record is not None:
-        last = record.orderBy(F.col("seq").desc()).limit(1).collect()
-        if last:
-            start = last[0]["seq"] + 1
-            current = spark.read.schema(history.schema).parquet(last[0]["path"])
-    done = 0
-    for seq in range(start, len(order)):
+    steps = {} if record is None else {(r["built_on"], r["batch_id"]): r["path"] for r in record.collect()}
+    path, done = "", 0
+    for batch_id in order:
+        if (path, batch_id) in steps:
+            path = steps[path, batch_id]
+            continue
         if max_batches is not None and done >= max_batches:
             break
-        batch_id = order[seq]
-        rows = feed.where(F.col("batch_id") == F.lit(batch_id))
-        merged = M.scd2_merge_timeline(current, rows)
-        # Each attempt writes a new folder; a run stopped after writing it but
-        # before recording it redoes this batch into another folder, and only
-        # recorded folders are ever read.
-        tag = f"{seq:06d}-{uuid.uuid4().hex}"
-        path = os.path.join(state_dir, "history", tag)
+        current = history if not path else spark.read.schema(history.schema).parquet(path)
+        feed = spark.read.schema(updates.schema).parquet(folders[batch_id]).select(*updates.columns)
+        merged = M.scd2_merge_timeline(current, feed.where(F.col("batch_id") == F.lit(batch_id)))
+        # Each attempt writes a new folder; a run stopped before recording it
+        # redoes the batch into another one, and only recorded folders are read.
+        tag = f"{batch_id}-{uuid.uuid4().hex}"
+        before, path = path, os.path.join(state_dir, "history", tag)
         merged.select(*history.columns).write.parquet(path)
-        current = spark.read.schema(history.schema).parquet(path)
-        spark.createDataFrame([(seq, batch_id, path)], _RECORD).write.parquet(os.path.join(state_dir, "applied", tag))
+        spark.createDataFrame([(batch_id, path, before)], _RECORD).write.parquet(os.path.join(state_dir, "applied", tag))
         done += 1
-    return current
+    return history if not path else spark.read.schema(history.schema).parquet(path)
 
 
-def apply_batches_in_order(spark: SparkSession, base_dir: str) -> DataFrame:
+def apply_batches_in_order(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """The stored history after applying the feed one batch at a time, in
-    arrival order, skipping re-sent batches."""
+    arrival order, skipping re-sent batches.  With the `state_dir` of an earlier
+    run it goes on from there."""
     return apply_batches(
         spark,
         read_history(spark, base_dir),
         read_updates(spark, base_dir),
         read_batches(spark, base_dir),
-        new_folder(spark, "batch_apply"),
+        state_dir or new_folder(spark, "batch_apply"),
     )

@@ -74,6 +74,8 @@ def typed_history(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("movedOut").alias("raw_movedOut"),
     )
     out = typed.withColumn("valid_from_year", F.year("valid_from"))
+    # One task per year, or several for a large one, so that files are few.
+    out = out.hint("rebalance", "valid_from_year")
     written = write_snapshot(out, new_folder(spark, "typed_history"), partition_by=["valid_from_year"])
     return written.drop("valid_from_year")
 

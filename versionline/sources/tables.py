@@ -60,6 +60,16 @@ DELIVERIES_SCHEMA = T.StructType(
     ]
 )
 
+EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("client_id", T.LongType()),
+        T.StructField("occurred_at", T.TimestampType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("amount", T.DoubleType()),
+    ]
+)
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of table `name` under a folder of Parquet tables."""
@@ -67,26 +77,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, base_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    df = spark.read.schema(schema).parquet(table_path(base_dir, name))
-    return spread(df)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A small table stored as one unsplittable file would otherwise parse and
-    pre-aggregate in a single task.  Large tables already have many more
-    splits than cores and are returned unchanged, so no shuffle is added
-    where the scan is already parallel.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the scan as it is
-        return df
-    if parts < cores:
-        return df.repartition(cores)
-    return df
+    return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
 def read_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,3 +98,8 @@ def read_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parcels sent to clients: one row per parcel."""
     return _read(spark, base_dir, "deliveries", DELIVERIES_SCHEMA)
+
+
+def read_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events of clients: one row per delivered event."""
+    return _read(spark, base_dir, "client_events", EVENTS_SCHEMA)

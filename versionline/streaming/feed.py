@@ -10,7 +10,8 @@ then appends an index entry that commits them.  Readers take, per epoch, one
 committed attempt; parts of an attempt that stopped before its commit are
 never read.  An epoch replayed after a restart therefore neither loses nor
 doubles rows.  The published results do not depend on how the feed is split
-into micro-batches.
+into micro-batches.  A job given the `state_dir` of an earlier run goes on from
+there and reads only files that have arrived since.
 """
 
 from __future__ import annotations
@@ -43,9 +44,16 @@ def read_feed_stream(spark: SparkSession, source: str, file_glob: str | None = N
 
 
 def table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The `address_updates` table of a folder of tables, read as a stream."""
+    """The `address_updates` table of a folder of tables, read as a stream.
+
+    The table is a folder of files or a single file, on any file system that
+    Spark reads.  A table that is missing or has no files raises an error."""
     path = table_path(tables_dir, "address_updates")
-    if os.path.isdir(path):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place) or files.getContentSummary(place).getFileCount() == 0:
+        raise FileNotFoundError(f"no feed files at {path}")
+    if files.getFileStatus(place).isDirectory():
         return read_feed_stream(spark, path)
     return read_feed_stream(spark, tables_dir, file_glob=os.path.basename(path))
 
@@ -156,9 +164,9 @@ def quarantined(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return _read_committed(spark, out_dir, "quarantine", f"{_UPDATES_DDL}, reason string")
 
 
-def streaming_history_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_history_merge(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """The stored history kept current from the streaming feed."""
-    out = new_folder(spark, "stream_history")
+    out = state_dir or new_folder(spark, "stream_history")
     return merge_stream(spark, read_history(spark, base_dir), table_stream(spark, base_dir), out, os.path.join(out, "_checkpoint"))
 
 
@@ -184,9 +192,9 @@ def current_stream(spark: SparkSession, history: DataFrame, feed: DataFrame, out
     return table.select(*CURRENT_COLUMNS)
 
 
-def streaming_current_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_current_addresses(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """The current-address table kept up to date from the streaming feed."""
-    out = new_folder(spark, "stream_current")
+    out = state_dir or new_folder(spark, "stream_current")
     return current_stream(spark, read_history(spark, base_dir), table_stream(spark, base_dir), out, os.path.join(out, "_checkpoint"))
 
 
@@ -227,9 +235,9 @@ def dedupe_stream(spark: SparkSession, feed: DataFrame, out_dir: str, checkpoint
     )
 
 
-def streaming_dedupe_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_dedupe_updates(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Distinct reports of the streaming feed, earliest capture kept."""
-    out = new_folder(spark, "stream_dedupe")
+    out = state_dir or new_folder(spark, "stream_dedupe")
     return dedupe_stream(spark, table_stream(spark, base_dir), out, os.path.join(out, "_checkpoint"))
 
 
@@ -253,9 +261,9 @@ def hourly_stream(spark: SparkSession, feed: DataFrame, batches: DataFrame, out_
     return changes.groupBy("window_start", "source").agg(F.max("rows").alias("rows"))
 
 
-def streaming_updates_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_updates_per_hour(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Hourly feed counts per channel from the streaming feed."""
-    out = new_folder(spark, "stream_hourly")
+    out = state_dir or new_folder(spark, "stream_hourly")
     return hourly_stream(spark, table_stream(spark, base_dir), read_batches(spark, base_dir), out, os.path.join(out, "_checkpoint"))
 
 
@@ -279,7 +287,7 @@ def late_drop_stream(spark: SparkSession, feed: DataFrame, out_dir: str, checkpo
     return closed
 
 
-def streaming_late_row_drop(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_late_row_drop(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Closed hourly windows of the streaming feed under a six-hour lateness bound."""
-    out = new_folder(spark, "stream_late_drop")
+    out = state_dir or new_folder(spark, "stream_late_drop")
     return late_drop_stream(spark, table_stream(spark, base_dir), out, os.path.join(out, "_checkpoint"))
