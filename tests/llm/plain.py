@@ -76,3 +76,8 @@ def edits_within(text, item):
         for j, other in enumerate(text, 1):
             row.append(min(last[j - 1] + (letter != other), last[j] + 1, row[-1] + 1))
     return min(row)
+
+
+def digest(text):
+    """SHA-256 of a text's words joined by single spaces."""
+    return hashlib.sha256(b" ".join((text or "").encode().split())).hexdigest()

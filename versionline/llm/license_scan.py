@@ -1,10 +1,11 @@
 """Find licence notices in documents by the Dice coefficient of word bigrams.
 
 A passage (a line, a paragraph or the whole text) and a licence template are
-both normalised to lower-case words.  If they have a and b pairs of consecutive
-words, and c different pairs in common, their similarity is 2 c / (a + b).  It
-cannot reach `s` unless a lies between s / (2 - s) and (2 - s) / s times b, so
-counting words rules out most passages and templates before pairs are compared.
+both normalised to lower-case words.  With a and b different pairs of consecutive
+words, c of them in common, their similarity is 2 c / (a + b).  It cannot reach
+`s` unless a lies between s / (2 - s) and (2 - s) / s times b.  The same is asked
+of their lengths in words, which rules out most passages and templates before
+any pairs are compared.
 """
 
 from __future__ import annotations
@@ -110,7 +111,7 @@ def licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, similari
 
     def compared(name: str, size: int, pairs: list[str]) -> Column:
         shared = F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs))))
-        found = F.struct((2.0 * shared / (F.col("n") + size)).alias("similarity"), F.lit(name).alias("license"))
+        found = F.struct((2.0 * shared / (F.size("pairs") + len(pairs))).alias("similarity"), F.lit(name).alias("license"))
         return F.when(F.col("n").between(low * size, size / low), found)
 
     # The greatest similarity; of equal ones, the first in the order of names.

@@ -89,7 +89,10 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_exclaimed": (F.length("_text") - F.length(F.replace("_text", F.lit("!!"), F.lit("")))) / 2,
     }
-    return counted.select("doc_id", *[size.cast("long").alias(name) for name, size in sizes.items()], "n_repeat_words")
+    measured = F.struct("doc_id", *[size.cast("long").alias(name) for name, size in sizes.items()], "n_repeat_words")
+    # Filters on the result stay above `inline`.  Pushed below, they would take
+    # every measurement again for each mention of it.
+    return counted.select(F.inline(F.array(measured)))
 
 
 def ledger(docs: DataFrame) -> DataFrame:
@@ -127,9 +130,7 @@ def keep_good_documents(docs: DataFrame, policy: str = "v1") -> DataFrame:
     """The rows of `docs` that pass the policy, with all their columns."""
     # The whole row takes the place of the id, so no join is needed.
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc_id"), "text")
-    # `inline` drops the NULL rows.  A filter would be pushed below the
-    # measurements and compute them again for every rule.
-    return ledger(rows).select(F.inline(F.when(passes(policy), F.array("doc_id"))))
+    return ledger(rows).where(passes(policy)).select("doc_id.*")
 
 
 def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
