@@ -112,7 +112,8 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     marks = target_ids.select(F.col("doc_id").cast("long")).distinct().withColumn("is_target", F.lit(True))
-    counts = count_ngrams(texts.join(marks, "doc_id", "left"))
+    # The named documents can be any share of the corpus, so neither side is sent whole to the tasks.
+    counts = count_ngrams(texts.join(marks.hint("merge"), "doc_id", "left"))
     shared = docs.sparkSession.sparkContext.broadcast(_models(counts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
