@@ -13,8 +13,8 @@ documents is repeated text.
    position) of an edge is its source coordinate.
 3. *Paths.*  Joined back to their sources, consecutive edges that continue
    both in the document and at the source compact into one nonbranching path.
-4. *Verification.*  Each edge also carries a second, independent hash, which has
-   to agree with the one at its source coordinate.
+4. *Verification.*  Each edge also carries 32 bits of a second, independent hash,
+   which have to agree with those at its source coordinate.
 
 Exact copies of whole texts are found by digest and take no part in 2 and 3, so
 a group of copies of any size costs one row per copy.
@@ -112,11 +112,12 @@ def _edges(marked: DataFrame, span_words: int) -> DataFrame:
             for doc_id, text, anchors in zip(batch.column(0), batch.column(1).cast(pa.binary()), batch.column(2), strict=True):
                 hashes = _word_hashes(text.as_py().split())
                 at = np.flatnonzero(np.isin(_anchors(hashes, span_words), anchors.values.to_numpy()))
-                edge, proof = (run_hashes(hashes, span_words, base)[at].view(np.int64) for base in _BASES)
-                columns = [pa.array(edge), pa.array(proof), pa.array(np.full(len(at), doc_id.as_py(), np.int64)), pa.array(at.astype(np.int32))]
+                edge, proof = (run_hashes(hashes, span_words, base)[at] for base in _BASES)
+                proof = (proof >> np.uint64(32)).astype(np.uint32)
+                columns = [pa.array(edge.view(np.int64)), pa.array(proof.view(np.int32)), pa.array(np.full(len(at), doc_id.as_py(), np.int64)), pa.array(at.astype(np.int32))]
                 yield pa.RecordBatch.from_arrays(columns, ["edge", "proof", "doc_id", "at"])
 
-    return marked.mapInArrow(run, "edge long, proof long, doc_id long, at int")
+    return marked.mapInArrow(run, "edge long, proof int, doc_id long, at int")
 
 
 def _paths(edges: DataFrame, span_words: int) -> DataFrame:
