@@ -87,9 +87,15 @@ def parse_record(record: bytes) -> dict:
     elif kind == "response" and payload_digest(payload) != digest:
         problem = "payload digest"
     return {
-        "page_id": page and int(page[1]), "url": fields.get("warc-target-uri"), "record_type": kind, "refers_to": refers and int(refers[1]),
-        "payload_bytes": int(declared) if declared.isdigit() else None, "payload_digest": digest, "problem": problem, "payload": payload,
-    }
+        "page_id": page and int(page[1]),
+        "url": fields.get("warc-target-uri"),
+        "record_type": kind,
+        "refers_to": refers and int(refers[1]),
+        "payload_bytes": int(declared) if declared.isdigit() else None,
+        "payload_digest": digest,
+        "problem": problem,
+        "payload": payload,
+    }
 
 
 def write_archive(out: BinaryIO, records: Iterator[bytes]) -> int:
