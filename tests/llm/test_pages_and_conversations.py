@@ -40,9 +40,13 @@ def test_archives_round_trip(spark, pages):
     got = {r["page_id"]: r for r in web_archive.read_archives(files, with_payload=True).collect()}
     kinds = {i: (r["record_type"], r["refers_to"], r["payload_bytes"], r["problem"]) for i, r in got.items()}
     assert kinds == {
-        1: ("revisit", 7, 4, None), 2: ("revisit", 7, 4, None), 7: ("response", None, 4, None), 3: ("revisit", 4, 0, None),
-        4: ("response", None, 0, None), 5: ("response", None, 6_000_000, None),
-    }
+        1: ("revisit", 7, 4, None),
+        2: ("revisit", 7, 4, None),
+        7: ("response", None, 4, None),
+        3: ("revisit", 4, 0, None),
+        4: ("response", None, 0, None),
+        5: ("response", None, 6_000_000, None),
+    }
     assert bytes(got[5]["payload"]).decode() == "ä" * 3_000_000 and bytes(got[7]["payload"]) == b"same"
     assert got[1]["payload_digest"] == web_archive.payload_digest(b"same") and got[1]["url"] == "http://a/%20b%0A"
     larger = web_archive.read_archives(web_archive.write_archives(pages, folder, revisit_bytes=5))
