@@ -25,6 +25,7 @@ from versionline.spec import CLIENT_ADDRESS, HistorySpec
 _DATE = "__vl_date"
 _ORIGIN = "__vl_origin"  # 0 stored, 1 update
 _FROM_UPDATE = "__vl_from_update"
+_TOUCHED = "__vl_touched"
 _PAIRS = "__vl_pairs"
 _N = "__vl_n"
 _NEXT_START = "__vl_next_start"
@@ -121,18 +122,16 @@ def _candidate_groups(touched: DataFrame, updates: DataFrame, spec: HistorySpec)
     * n: the number of distinct stored rows (all columns) behind it;
     * the parsed start date.
 
-    Stored rows and raw reports are shuffled once, by key and tracked values;
-    the de-duplication and the backdate window that follows both group by
-    supersets of those columns, so neither shuffles again.
+    Copies of whole rows are dropped before the first shuffle, so the rows of
+    one client and address never meet in a task before they are reduced.
     """
     stored = touched.select(*spec.history_columns).withColumn(_ORIGIN, F.lit(0))
     reported = updates.select(*spec.update_columns).withColumn(_ORIGIN, F.lit(1))
-    rows = stored.unionByName(reported, allowMissingColumns=True).repartition(*spec.keys, *spec.tracked)
-    ends = F.when(F.col(_ORIGIN) == 0, F.struct(spec.end, spec.current))
+    rows = stored.unionByName(reported, allowMissingColumns=True).distinct()
     groups = rows.groupBy(*spec.update_columns).agg(
         F.min(_ORIGIN).alias(_ORIGIN),
         F.max(_ORIGIN).alias(_FROM_UPDATE),
-        F.size(F.collect_set(ends)).cast("long").alias(_N),
+        F.sum(1 - F.col(_ORIGIN)).alias(_N),
     )
     return groups.withColumn(_DATE, _date(spec))
 
@@ -143,11 +142,13 @@ def _with_pair_counts(groups: DataFrame, spec: HistorySpec) -> DataFrame:
     report date on or before the valid stored date.
 
     A descending range frame over (key, tracked) sums stored counts at dates
-    on or after each report's date, so no pair is ever materialised.
+    on or after each report's date, so no pair is ever materialised.  Rows that
+    cannot pair are spread over groups of their own.
     """
     group = [*spec.keys, *spec.tracked]
     usable = _key_present(spec) & _tracked_present(spec) & F.col(_DATE).isNotNull()
-    later_or_same = Window.partitionBy(*group).orderBy(F.col(_DATE).desc()).rangeBetween(
+    alone = F.when(~usable, F.xxhash64(*spec.update_columns))
+    later_or_same = Window.partitionBy(*group, alone).orderBy(F.col(_DATE).desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     stored_n = "__vl_stored_n"
@@ -160,6 +161,15 @@ def _counted_candidates(history: DataFrame, updates: DataFrame, spec: HistorySpe
     return _with_pair_counts(_candidate_groups(touched_history(history, updates, spec), updates, spec), spec)
 
 
+def _once_per_pair(rows: DataFrame, pairs: str) -> DataFrame:
+    """Repeat every row as often as its column `pairs` says, and drop the column.
+    Two steps keep the arrays short, however many pairs a row has."""
+    step = 4096
+    blocks = rows.withColumn("__vl_block", F.explode(F.expr(f"sequence(0L, ({pairs} - 1) div {step})")))
+    each = F.expr(f"sequence(1L, least({step}L, {pairs} - __vl_block * {step}))")
+    return blocks.withColumn("__vl_nth", F.explode(each)).drop("__vl_block", "__vl_nth", pairs)
+
+
 def backdate_pair_counts(history: DataFrame, updates: DataFrame, spec: HistorySpec = CLIENT_ADDRESS) -> DataFrame:
     """Distinct updates with `pairs`, their number of backdate pairs (> 0)."""
     cand = _counted_candidates(history, updates, spec)
@@ -173,10 +183,7 @@ def detect_backdates(history: DataFrame, updates: DataFrame, spec: HistorySpec =
     key with equal non-NULL tracked values, where the update's valid date is on
     or before the stored row's valid date.  Any stored version qualifies.
     """
-    counted = backdate_pair_counts(history, updates, spec)
-    return counted.select(*spec.update_columns, F.explode(F.array_repeat(F.lit(1), F.col("pairs").cast("int")))).drop(
-        "col"
-    )
+    return _once_per_pair(backdate_pair_counts(history, updates, spec), "pairs")
 
 
 def apply_backdates(history: DataFrame, updates: DataFrame, spec: HistorySpec = CLIENT_ADDRESS) -> DataFrame:
@@ -193,7 +200,7 @@ def _compat_rows(cand: DataFrame, spec: HistorySpec) -> DataFrame:
     paired = cand.where(F.col(_PAIRS) > 0)
     backdated_keys = paired.select(*spec.keys).distinct()
     kept = cand.join(backdated_keys, list(spec.keys), "left_anti")
-    repeated = paired.withColumn(_PAIRS, F.explode(F.array_repeat(F.lit(1), F.col(_PAIRS).cast("int"))))
+    repeated = _once_per_pair(paired, _PAIRS)
     cols = [*spec.update_columns, _DATE, _ORIGIN]
     return kept.select(*cols).unionByName(repeated.select(*cols))
 
@@ -316,13 +323,13 @@ def scd2_merge_timeline(history: DataFrame, updates: DataFrame, spec: HistorySpe
     require_columns(updates, spec.update_columns, "updates")
     accepted = accepted_updates(updates, spec).select(*spec.update_columns)
     keys = touched_keys(accepted, spec)
-    touched = history.join(keys, list(spec.keys), "left_semi").withColumn(_DATE, _date(spec))
-    untouched = history.join(keys, list(spec.keys), "left_anti").select(*spec.history_columns)
-    kept_as_is = touched.where(F.col(_DATE).isNull()).select(*spec.history_columns)
+    marked = history.join(keys.withColumn(_TOUCHED, F.lit(True)), list(spec.keys), "left").withColumn(_DATE, _date(spec))
+    placed = F.col(_TOUCHED).isNotNull() & F.col(_DATE).isNotNull()
+    unchanged = marked.where(~placed).select(*spec.history_columns)
 
     value_cols = [*spec.tie_columns, spec.start]
     cands = (
-        touched.where(F.col(_DATE).isNotNull())
+        marked.where(placed)
         .select(*spec.update_columns, _DATE)
         .withColumn(_ORIGIN, F.lit(0))
         .unionByName(accepted.withColumn(_DATE, _date(spec)).withColumn(_ORIGIN, F.lit(1)))
@@ -341,7 +348,7 @@ def scd2_merge_timeline(history: DataFrame, updates: DataFrame, spec: HistorySpe
     )
     out = survivors.withColumn(spec.end, F.lead(spec.start).over(timeline))
     out = out.withColumn(spec.current, F.col(spec.end).isNull()).select(*spec.history_columns)
-    return out.unionByName(kept_as_is).unionByName(untouched)
+    return out.unionByName(unchanged)
 
 
 def scd2_merge(

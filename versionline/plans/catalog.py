@@ -17,6 +17,8 @@ _MODULES = [
     "versionline.plans.feed",
     "versionline.plans.estimates",
     "versionline.plans.households",
+    "versionline.plans.lineage",
+    "versionline.plans.star",
     "versionline.plans.sequential",
     "versionline.streaming.feed",
 ]

@@ -38,12 +38,9 @@ def address_as_of(spark: SparkSession, base_dir: str, day: dt.date = dt.date(202
     return w.select("Id", "address", "movedIn", "movedOut")
 
 
-def yearly_place_population(
-    spark: SparkSession, base_dir: str, first_year: int = 2000, last_year: int = 2025
-) -> DataFrame:
-    """Residents per town on 31 December of each year in a range: each client
-    counts once, at the address in force that day."""
-    history = read_history(spark, base_dir)
+def addresses_at_year_ends(history: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """(Id, year, address) of every client on 31 December of each year in a
+    range: the version in force that day, as `in_force_on` picks it."""
     # A version is in force on 31 December of year y when it started in or
     # before y and ends after that day, i.e. in year y + 1 or later.
     rows = with_dates(history).where(F.col("start_d").isNotNull())
@@ -54,8 +51,16 @@ def yearly_place_population(
     years = F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
     per_year = rows.withColumn("year", F.explode(years))
     best = per_year.groupBy("Id", "year").agg(F.max(F.struct("start_d", "address", "firstName", "lastName")).alias("w"))
-    placed = best.select("year", place_of(F.col("w.address")).alias("place"))
-    return placed.groupBy("year", "place").agg(F.count(F.lit(1)).alias("residents"))
+    return best.select("Id", "year", F.col("w.address").alias("address"))
+
+
+def yearly_place_population(
+    spark: SparkSession, base_dir: str, first_year: int = 2000, last_year: int = 2025
+) -> DataFrame:
+    """Residents per town on 31 December of each year in a range: each client
+    counts once, at the address in force that day."""
+    residents = addresses_at_year_ends(read_history(spark, base_dir), first_year, last_year)
+    return residents.groupBy("year", place_of("address").alias("place")).agg(F.count(F.lit(1)).alias("residents"))
 
 
 def typed_history(spark: SparkSession, base_dir: str) -> DataFrame:
