@@ -28,6 +28,20 @@ def test_near_copies_on_one_host_keep_their_text(spark):
     assert {r["page_id"]: r["text"] for r in html_wrappers.extract_articles(pages).collect()} == {n: f"T\nx\na\n{n}" for n in range(6)}
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<div id="header">Site</div><div class="content has-sidebar"><h1>T</h1><p>a</p></div><div class="left sidebar">S</div>',
+        '<div class="social-layout"><main><div class="header"><h1>T</h1></div><p>a</p></main></div><div class="cookie-notice">C</div>',
+        '<body class="comments-open"><div class="no-sidebar"><article><h1>T</h1><p>a<div role="search">Q</div></article></div><ol class="comment-list"><li>N</li></ol>',
+    ],
+)
+def test_names_of_parts_and_of_layouts(html):
+    # Made-up pages; their names mark asides in some places and the layout in others.
+    tree = html_wrappers.parse(html)
+    assert html_wrappers.main_text(tree, html_wrappers.wrapper(tree, 1)) == "T\na"
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     rows = [(1, "http://a/ b\n", "same"), (2, None, "same"), (7, "http://c", "same"), (3, "", None), (4, "u", ""), (5, "ü", "ä" * 3_000_000), (None, "n", "n")]

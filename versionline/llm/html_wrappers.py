@@ -47,6 +47,10 @@ ASIDE_WORDS = frozenset(
     "navigation newsletter notice pager pagination popup promo promoted related replies respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+#: Classes and ids of the header of a whole site.
+HEADERS = frozenset("header page-header site-header top-bar topbar".split())
+#: Names that tell how a page is laid out, such as "has-sidebar", mark no part.
+_LAYOUT = re.compile(r"(?<![a-z-])(has|no|with|without)-[a-z-]+")
 #: Elements that end an open paragraph, and the like.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
@@ -55,15 +59,15 @@ _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 class Node:
     """An element with its texts and child elements in page order."""
 
-    __slots__ = ("aside", "items", "label", "tag")
+    __slots__ = ("aside", "heads", "items", "label", "tag")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
         self.tag = tag
         self.label = f"{tag}.{re.sub(r'[0-9]+', '', (attributes.get('class') or '').lower()).strip()}"
-        self.aside = tag in ASIDE or "hidden" in attributes or (tag not in ("body", "html") and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names)))
-        if tag == "header":
-            self.aside = True
+        self.aside = tag in ASIDE or "hidden" in attributes or (tag not in ("body", "html") and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", _LAYOUT.sub("", names))))
+        self.heads = tag == "header" or not HEADERS.isdisjoint(names.split())
+        self.aside = self.aside or self.heads
         self.items: list[str | Node] = []
 
 
@@ -90,8 +94,12 @@ class _Builder(HTMLParser):
             self._close(_CLOSES[tag], _LISTS)
         node = Node(tag, dict(attrs))
         # Within an article, a header holds its title.
-        if tag == "header" and any(open_.tag in ("article", "main") for open_ in self.stack):
+        if node.heads and any(open_.tag in ("article", "main") for open_ in self.stack):
             node.aside = False
+        # What holds the main element is no aside, whatever it is called.
+        if tag == "main":
+            for open_ in self.stack:
+                open_.aside = open_.aside and open_.tag in ASIDE
         self.stack[-1].items.append(node)
         if tag not in VOID and len(self.stack) < MAX_DEPTH:
             self.stack.append(node)
