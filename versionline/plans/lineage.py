@@ -1,4 +1,5 @@
-"""Where merged versions come from, and feed rows that can be repaired."""
+"""Where merged versions come from, when they were believed, and feed rows that
+can be repaired."""
 
 from __future__ import annotations
 
@@ -6,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versionline.operators import merge as M
+from versionline.operators.beliefs import believed_history
 from versionline.operators.matching import join_nulls_equal
 from versionline.sources import new_folder, read_batches, read_history, read_updates, write_snapshot
 from versionline.spec import CLIENT_ADDRESS as SPEC
@@ -35,6 +37,15 @@ def trace_versions(merged: DataFrame, history: DataFrame, updates: DataFrame, ba
     )
 
 
+def bitemporal_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version the merged history ever held, with the period in which it
+    was believed.  A feed row is known from the arrival of its batch on, or from
+    its own capture where the manifest lacks the batch."""
+    arrivals = read_batches(spark, base_dir).select("batch_id", "received_at")
+    reports = read_updates(spark, base_dir).join(arrivals, "batch_id", "left")
+    return believed_history(read_history(spark, base_dir), reports.withColumn("known_at", F.coalesce("received_at", "captured_at")))
+
+
 def readable_date(text: Column) -> Column:
     """The day written day-month-year or year-month-day, with hyphens, a year of
     four digits and any spaces around it; NULL if it is no real day."""
