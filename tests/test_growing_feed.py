@@ -13,6 +13,7 @@ from versionline.plans.feed import ingest_update_feed
 from versionline.plans.profiles import collapse_repeated_addresses
 from versionline.plans.sequential import apply_batches
 from versionline.sources import BATCHES_SCHEMA, HISTORY_SCHEMA, UPDATES_SCHEMA
+from versionline.sources.buckets import Buckets
 from versionline.streaming import feed as streams
 
 from helpers import bag
@@ -86,3 +87,33 @@ def test_versions_at_an_instant(spark):
 def test_audit_summary_has_every_finding(spark, data_dir):
     rows = address_history_audit_summary(spark, os.path.join(data_dir, "odd")).collect()
     assert len(rows) == 9 and all(r["clients"] <= r["findings"] and (r["sample_id"] is None) == (r["findings"] == 0) for r in rows)
+
+
+def _written(folder):
+    """The buckets under `folder`, per step in the order of writing."""
+    steps = sorted(os.listdir(folder), key=lambda step: os.stat(f"{folder}/{step}").st_mtime_ns)
+    return [sum(name.startswith("bucket_of_") for name in os.listdir(f"{folder}/{step}")) for step in steps]
+
+
+def test_steps_write_only_the_buckets_they_change(spark):
+    # Made-up clients; the later batches touch one of them, and none.
+    history = spark.createDataFrame([(i, "a", "b", "A", "01-01-2010", None, True) for i in range(500)], HISTORY_SCHEMA)
+    updates, batches = _feed(spark, [(1, "B", "01-01-2012", 1), (2, "C", "01-01-2013", 2), (3, "D", "bad", 3)])
+    want = bag(scd2_merge_timeline(history, updates).collect())
+    state = tempfile.mkdtemp(prefix="buckets-", dir="/tmp")
+    assert bag(apply_batches(spark, history, updates, batches, state).collect()) == want
+    first, *later = _written(f"{state}/history")
+    assert first == Buckets().count and later == [1, 0]
+
+    source, current = tempfile.mkdtemp(prefix="feed-", dir="/tmp"), tempfile.mkdtemp(prefix="current-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    for batch in (1, 2, 3):
+        updates.where(f"batch_id = {batch}").coalesce(1).write.mode("append").parquet(source)
+        feed = streams.read_feed_stream(spark, source)
+        merged = streams.merge_stream(spark, history, feed, out, f"{out}/_checkpoint")
+        now = streams.current_stream(spark, history, feed, current, f"{current}/_checkpoint")
+    assert bag(merged.collect()) == want
+    assert {r["Id"]: r["address"] for r in now.collect()} == {i: "C" if i == 1 else "A" for i in range(500)}
+    for folder in (out, current):
+        first, *later = _written(f"{folder}/published")
+        assert first == Buckets().count and later == [1, 0]

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from versionline.operators import merge as M
 from versionline.plans.feed import read_if_present
 from versionline.sources import new_folder, read_batches, read_history, read_updates
+from versionline.sources.buckets import Buckets, read_buckets
 
-_RECORD = "batch_id bigint, path string, built_on string"
+_RECORD = "batch_id bigint, path string, built_on string, buckets array<int>"
 _STAGED = "batch_id bigint, path string"
 
 
@@ -54,12 +55,14 @@ def apply_batches(
     batches: DataFrame,
     state_dir: str,
     max_batches: int | None = None,
+    buckets: Buckets = Buckets(),
 ) -> DataFrame:
     """Apply each batch's rows with the timeline merge to the history produced
-    so far, writing every intermediate history to its own folder.
+    so far.  The history is kept in buckets of clients; each batch writes those
+    that it changes to its own folder.
 
-    `state_dir/applied` records each batch with the history it produced and the
-    one it was built on.  A later call with the same `state_dir` follows these
+    `state_dir/applied` records each batch with the buckets it wrote and the step
+    it was built on.  A later call with the same `state_dir` follows these
     records along the current order of batches and goes on from where they end.
     New batches are applied after the others; if one turns out to have arrived
     before some that are applied already, the work resumes from the history
@@ -67,27 +70,30 @@ def apply_batches(
     order.  `max_batches` stops early, as a stopped job would.
     """
     order = batch_order(updates, batches)
-    folders = _stage_new_batches(spark, updates, state_dir)
+    staged = _stage_new_batches(spark, updates, state_dir)
     record = read_if_present(spark, os.path.join(state_dir, "applied", "*"), _RECORD)
-    steps = {} if record is None else {(r["built_on"], r["batch_id"]): r["path"] for r in record.collect()}
-    path, done = "", 0
+    steps = {} if record is None else {(r["built_on"], r["batch_id"]): (r["path"], r["buckets"]) for r in record.collect()}
+    path, folders, done = "", {}, 0
     for batch_id in order:
         if (path, batch_id) in steps:
-            path = steps[path, batch_id]
+            path, written = steps[path, batch_id]
+            folders |= buckets.folders(path, written)
             continue
         if max_batches is not None and done >= max_batches:
             break
-        current = history if not path else spark.read.schema(history.schema).parquet(path)
-        feed = spark.read.schema(updates.schema).parquet(folders[batch_id]).select(*updates.columns)
-        merged = M.scd2_merge_timeline(current, feed.where(F.col("batch_id") == F.lit(batch_id)))
+        feed = spark.read.schema(updates.schema).parquet(staged[batch_id]).select(*updates.columns)
+        feed = feed.where(F.col("batch_id") == F.lit(batch_id))
+        # The first step puts the whole history into buckets.
+        current = read_buckets(spark, folders, history.schema, buckets.of(M.accepted_updates(feed))) if folders else history
         # Each attempt writes a new folder; a run stopped before recording it
         # redoes the batch into another one, and only recorded folders are read.
         tag = f"{batch_id}-{uuid.uuid4().hex}"
         before, path = path, os.path.join(state_dir, "history", tag)
-        merged.select(*history.columns).write.parquet(path)
-        spark.createDataFrame([(batch_id, path, before)], _RECORD).write.parquet(os.path.join(state_dir, "applied", tag))
+        written = buckets.write(M.scd2_merge_timeline(current, feed).select(*history.columns), path)
+        spark.createDataFrame([(batch_id, path, before, written)], _RECORD).write.parquet(os.path.join(state_dir, "applied", tag))
+        folders |= buckets.folders(path, written)
         done += 1
-    return history if not path else spark.read.schema(history.schema).parquet(path)
+    return read_buckets(spark, folders, history.schema) if folders else history
 
 
 def apply_batches_in_order(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming jobs over the change feed.
 
 Each job reads the feed with `readStream` (Parquet files arriving in a
-folder), checkpoints its progress and state under a checkpoint folder, and
+folder), checkpoints its progress (and state, if any) under a checkpoint folder, and
 publishes through `foreachBatch`.
 
 Publication is exactly-once without deleting anything: every attempt at an
@@ -9,7 +9,8 @@ epoch writes its parts to new folders tagged with the epoch and an attempt id,
 then appends an index entry that commits them.  Readers take, per epoch, one
 committed attempt; parts of an attempt that stopped before its commit are
 never read.  An epoch replayed after a restart therefore neither loses nor
-doubles rows.  The published results do not depend on how the feed is split
+doubles rows.  Tables are published in buckets of clients, and an epoch writes
+only the buckets that it changes.  The published results do not depend on how the feed is split
 into micro-batches.  A job given the `state_dir` of an earlier run goes on from
 there and reads only files that have arrived since.
 """
@@ -27,9 +28,10 @@ from versionline.operators import merge as M
 from versionline.plans.feed import CONTENT, read_if_present
 from versionline.plans.snapshots import CURRENT_COLUMNS, current_rows, upsert_current
 from versionline.sources import UPDATES_SCHEMA, new_folder, read_batches, read_history
+from versionline.sources.buckets import Buckets, read_buckets
 from versionline.sources.tables import table_path
 
-_INDEX = "epoch bigint, attempt string, published string, committed_at timestamp"
+_INDEX = "epoch bigint, attempt string, buckets array<int>, committed_at timestamp"
 _TAGS = ["_epoch", "_attempt"]
 
 
@@ -65,22 +67,30 @@ def _run(stream_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def _tag(epoch: int, attempt: str) -> str:
+    return f"{epoch:012d}-{attempt}"
+
+
 class _Epoch:
     """One attempt at publishing one epoch."""
 
     def __init__(self, spark: SparkSession, out_dir: str, epoch: int):
         self.spark, self.out_dir, self.epoch = spark, out_dir, epoch
         self.attempt = uuid.uuid4().hex
-        self.tag = f"{epoch:012d}-{self.attempt}"
+        self.tag = _tag(epoch, self.attempt)
 
-    def part(self, name: str, df: DataFrame) -> str:
-        path = os.path.join(self.out_dir, name, self.tag)
-        df.withColumn("_epoch", F.lit(self.epoch).cast("bigint")).withColumn("_attempt", F.lit(self.attempt)).write.parquet(path)
-        return path
+    def part(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
+        tagged = df.withColumn("_epoch", F.lit(self.epoch).cast("bigint")).withColumn("_attempt", F.lit(self.attempt))
+        tagged.write.partitionBy(*partition_by).parquet(os.path.join(self.out_dir, name, f"step={self.tag}"))
 
-    def commit(self, published: str | None = None) -> None:
+    def publish(self, table: DataFrame, buckets: Buckets) -> None:
+        """Write the changed buckets of the published table, and commit."""
+        self.commit(buckets.write(table, os.path.join(self.out_dir, "published", self.tag)))
+
+    def commit(self, written: list[int] | None = None) -> None:
+        """Make the epoch's parts count, and the buckets it has written."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(self.epoch, self.attempt, published, now)], _INDEX).write.parquet(
+        self.spark.createDataFrame([(self.epoch, self.attempt, written or [], now)], _INDEX).write.parquet(
             os.path.join(self.out_dir, "index", self.tag)
         )
 
@@ -90,34 +100,34 @@ def _committed(spark: SparkSession, out_dir: str) -> DataFrame | None:
     index = read_if_present(spark, os.path.join(out_dir, "index", "*"), _INDEX)
     if index is None:
         return None
-    best = index.groupBy("epoch").agg(F.max(F.struct("committed_at", "attempt", "published")).alias("c"))
+    best = index.groupBy("epoch").agg(F.max(F.struct("committed_at", "attempt", "buckets")).alias("c"))
     return best.select(
-        F.col("epoch").alias("_epoch"), F.col("c.attempt").alias("_attempt"), F.col("c.published").alias("published")
+        F.col("epoch").alias("_epoch"), F.col("c.attempt").alias("_attempt"), F.col("c.buckets").alias("buckets")
     )
 
 
 def _read_committed(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame | None:
     """Rows of part `name` from committed attempts only."""
     committed = _committed(spark, out_dir)
-    parts = read_if_present(spark, os.path.join(out_dir, name, "*"), f"{schema}, _epoch bigint, _attempt string")
+    parts = read_if_present(spark, os.path.join(out_dir, name), f"{schema}, _epoch bigint, _attempt string, step string")
     if committed is None or parts is None:
         return None
-    return parts.join(committed.select(*_TAGS), _TAGS, "left_semi").drop(*_TAGS)
+    return parts.join(committed.select(*_TAGS), _TAGS, "left_semi").drop(*_TAGS, "step")
 
 
-def _latest(spark: SparkSession, out_dir: str, below: int | None = None) -> str | None:
-    """Published folder of the newest committed epoch (older than `below`)."""
+def _published(spark: SparkSession, out_dir: str, buckets: Buckets, below: int | None = None) -> dict[int, str]:
+    """Where each bucket of the published table lies, as of the newest committed
+    epoch (older than `below`)."""
     committed = _committed(spark, out_dir)
     if committed is None:
-        return None
+        return {}
     if below is not None:
         committed = committed.where(F.col("_epoch") < below)
-    last = committed.orderBy(F.col("_epoch").desc()).limit(1).collect()
-    return last[0]["published"] if last else None
-
-
-def _read_published(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    each = committed.select(F.explode("buckets").alias("bucket"), F.struct(*_TAGS).alias("written"))
+    folders = {}
+    for row in each.groupBy("bucket").agg(F.max("written").alias("written")).collect():
+        folders |= buckets.folders(os.path.join(out_dir, "published", _tag(*row["written"])), [row["bucket"]])
+    return folders
 
 
 # ------------------------------------------------------------ history merge
@@ -129,34 +139,54 @@ _UPDATES_DDL = (
 _HISTORY_COLUMNS = ["Id", "firstName", "lastName", "address", "movedIn", "movedOut", "status"]
 
 
-def merge_stream(spark: SparkSession, history: DataFrame, feed: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+def _stored_buckets(spark: SparkSession, history: DataFrame, out_dir: str, buckets: Buckets) -> dict[int, str]:
+    """The stored history in buckets, written when first asked for."""
+    index = os.path.join(out_dir, "stored", "index")
+    known = read_if_present(spark, os.path.join(index, "*"), "path string, buckets array<int>")
+    if known is None:
+        tag = uuid.uuid4().hex
+        path = os.path.join(out_dir, "stored", "rows", tag)
+        spark.createDataFrame([(path, buckets.write(history, path))], "path string, buckets array<int>").write.parquet(os.path.join(index, tag))
+        known = spark.read.parquet(os.path.join(index, tag))
+    first = known.orderBy("path").first()
+    return buckets.folders(first["path"], first["buckets"])
+
+
+def merge_stream(
+    spark: SparkSession, history: DataFrame, feed: DataFrame, out_dir: str, checkpoint: str, buckets: Buckets = Buckets()
+) -> DataFrame:
     """Keep a published history current while `feed` streams in.
 
     Per micro-batch: rejected rows go to quarantine; accepted rows join the
     raw update log; the clients the batch touches are rebuilt by the timeline
-    merge from the stored history and their whole log, and the rest of the
-    previous publication is carried over.  Rebuilding from the log makes the
-    result independent of micro-batch boundaries.
+    merge from the stored history and their whole log, and published with the
+    other clients of their buckets.  The first micro-batch publishes all
+    buckets; later ones read and write only those they touch.  Rebuilding from
+    the log makes the result independent of micro-batch boundaries.
     """
+    stored_history = history.select(*_HISTORY_COLUMNS)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         e = _Epoch(spark, out_dir, epoch)
         accepted = M.accepted_updates(batch).select(*UPDATES_SCHEMA.fieldNames())
         e.part("quarantine", M.rejected_updates(batch))
-        e.part("log", accepted)
-        earlier = _read_committed(spark, out_dir, "log", _UPDATES_DDL)
-        log = accepted if earlier is None else earlier.unionByName(accepted)
+        e.part("log", buckets.add(accepted), (buckets.column,))
+        log = _read_committed(spark, out_dir, "log", f"{_UPDATES_DDL}, {buckets.column} int")
+        before, stored = stored_history, stored_history
+        folders = _published(spark, out_dir, buckets, below=epoch)
+        if folders:
+            changed = buckets.of(accepted)
+            before = read_buckets(spark, folders, stored_history.schema, changed)
+            stored = read_buckets(spark, _stored_buckets(spark, stored_history, out_dir, buckets), stored_history.schema, changed)
+            log = log.where(F.col(buckets.column).isin(changed))
+        log = accepted if log is None else log.drop(buckets.column).unionByName(accepted)
         touched = M.touched_keys(accepted)
-        prev_path = _latest(spark, out_dir, below=epoch)
-        prev = history if prev_path is None else _read_published(spark, prev_path, _HISTORY_COLUMNS)
-        rebuilt = M.scd2_merge_timeline(history.join(touched, "Id", "left_semi"), log.join(touched, "Id", "left_semi"))
-        published = os.path.join(out_dir, "published", e.tag)
-        prev.join(touched, "Id", "left_anti").unionByName(rebuilt.select(*_HISTORY_COLUMNS)).write.parquet(published)
-        e.commit(published)
+        rebuilt = M.scd2_merge_timeline(stored.join(touched, "Id", "left_semi"), log.join(touched, "Id", "left_semi"))
+        e.publish(before.join(touched, "Id", "left_anti").unionByName(rebuilt.select(*_HISTORY_COLUMNS)), buckets)
 
     _run(feed.writeStream.foreachBatch(apply), checkpoint)
-    last = _latest(spark, out_dir)
-    return history.select(*_HISTORY_COLUMNS) if last is None else _read_published(spark, last, _HISTORY_COLUMNS)
+    folders = _published(spark, out_dir, buckets)
+    return read_buckets(spark, folders, stored_history.schema) if folders else stored_history
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -173,23 +203,20 @@ def streaming_history_merge(spark: SparkSession, base_dir: str, state_dir: str |
 # ------------------------------------------------------------ current table
 
 
-def current_stream(spark: SparkSession, history: DataFrame, feed: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+def current_stream(
+    spark: SparkSession, history: DataFrame, feed: DataFrame, out_dir: str, checkpoint: str, buckets: Buckets = Buckets()
+) -> DataFrame:
     """Upsert each micro-batch into the one-row-per-client current table."""
-    base = current_rows(history).withColumn("origin", F.lit(0))
-    cols = [*CURRENT_COLUMNS, "origin"]
+    base = current_rows(history).withColumn("origin", F.lit(0)).select(*CURRENT_COLUMNS, "origin")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        e = _Epoch(spark, out_dir, epoch)
-        prev_path = _latest(spark, out_dir, below=epoch)
-        prev = base if prev_path is None else _read_published(spark, prev_path, cols)
-        published = os.path.join(out_dir, "published", e.tag)
-        upsert_current(prev, batch).write.parquet(published)
-        e.commit(published)
+        folders = _published(spark, out_dir, buckets, below=epoch)
+        before = read_buckets(spark, folders, base.schema, buckets.of(M.accepted_updates(batch))) if folders else base
+        _Epoch(spark, out_dir, epoch).publish(upsert_current(before, batch), buckets)
 
     _run(feed.writeStream.foreachBatch(apply), checkpoint)
-    last = _latest(spark, out_dir)
-    table = base if last is None else _read_published(spark, last, cols)
-    return table.select(*CURRENT_COLUMNS)
+    folders = _published(spark, out_dir, buckets)
+    return (read_buckets(spark, folders, base.schema) if folders else base).select(*CURRENT_COLUMNS)
 
 
 def streaming_current_addresses(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -219,14 +246,18 @@ def dedupe_stream(spark: SparkSession, feed: DataFrame, out_dir: str, checkpoint
     """Distinct reports of the streaming feed with their first batch and
     capture time.
 
-    A streaming aggregation keeps, in checkpointed state, the smallest batch
-    id and capture time of every report seen so far, so a repeat arriving any
-    time later is absorbed; each epoch writes the rows it changed.
+    Each micro-batch writes the smallest batch id and capture time of its own
+    reports; these are combined when read.  So no state grows with the feed, and
+    a repeat is absorbed however late it arrives.
     """
-    agg = feed.groupBy(*CONTENT).agg(
-        F.min("batch_id").alias("first_batch_id"), F.min("captured_at").alias("first_captured_at")
-    )
-    _changes(agg, spark, out_dir, checkpoint, "update")
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        e = _Epoch(spark, out_dir, epoch)
+        firsts = batch.groupBy(*CONTENT).agg(F.min("batch_id").alias("first_batch_id"), F.min("captured_at").alias("first_captured_at"))
+        e.part("changes", firsts)
+        e.commit()
+
+    _run(feed.writeStream.foreachBatch(apply), checkpoint)
     changes = _read_committed(spark, out_dir, "changes", _FIRST_DDL)
     if changes is None:
         return spark.createDataFrame([], _FIRST_DDL)
