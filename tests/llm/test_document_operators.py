@@ -128,6 +128,20 @@ def test_mix_reaches_its_targets(spark, empty):
     assert mixing.balance(empty).count() == 0
 
 
+def test_mix_reaches_its_targets_beside_very_long_documents(spark):
+    rnd = random.Random(8)
+    sizes = [(i, "a" if i % 10 else "b", rnd.randrange(1, 40)) for i in range(4000)] + [(5000 + i, "a", 60_000) for i in range(5)]
+    docs = spark.createDataFrame(sizes, "doc_id long, source string, n int").select("doc_id", "source", F.expr("repeat('x ', n)").alias("text"))
+    for weights in ((1.0, 1.0), (0.1, 1.0), (1.0, 60.0)):
+        sums = mixing.balance(docs, weights).groupBy("source_size", "target").agg(F.sum(F.col("copies") * F.col("size")).alias("taken")).collect()
+        assert len(sums) == 2 and all(abs(r["taken"] - r["target"]) <= 1 for r in sums)
+    # Short documents alone must give a tenth of what the long ones hold.
+    cells = spark.createDataFrame([(1, 245, 20_000, 0.1 * 7_400_000), (1, 500_000, 5, 0.1 * 7_400_000)], "place int, size long, docs long, target double")
+    for share in (0.1, 0.5, 2.9, 3.0):
+        aimed = mixing._tilted_rates(cells.withColumn("target", F.lit(share * 7_400_000)))
+        assert aimed.agg(F.sum(F.col("rate") * F.col("docs") * F.col("size"))).first()[0] == pytest.approx(share * 7_400_000, rel=1e-6)
+
+
 def test_scores_separate_held_out_documents(spark, empty):
     rnd = random.Random(6)
     good = [(i, " ".join(rnd.choice(["river", "stone", "garden", "window"]) for _ in range(30))) for i in range(200)]

@@ -7,10 +7,12 @@ The solution tilts the odds of a document exponentially in its size,
 
     rate = m / (1 + (m - 1) exp(-tilt * size)),   m = MAX_COPIES,
 
-with one tilt per source, the minimum of a smooth convex dual found by Newton's
-method.  Rates depend on source and size only, so the documents first shrink to
-one row per (source, size); all Newton steps run over those rows, for all
-sources at once.  The rates are then rounded into whole copies.
+with one tilt per source.  With the tilt that gives documents of size s the rate
+target / source size, all other documents err to the same side if s is the
+smallest size, and to the other if it is the largest.  So the tilt sought belongs
+to a size between the two, found by halving.  Rates depend on source and size
+only, so the documents first shrink to one row per (source, size).  The rates are
+then rounded into whole copies.
 """
 
 from __future__ import annotations
@@ -23,10 +25,11 @@ from versionline.sources.sinks import materialize
 
 MAX_COPIES = 3
 WEIGHTS = (1.0, 2.0, 3.0)
-NEWTON_STEPS = 12
-#: Passes that fit whole copies to the target; each leaves less than the
-#: largest size that still fitted.
-FITTING_STEPS = 5
+#: So many halvings leave an interval that doubles hardly tell apart.
+HALVINGS = 50
+#: Passes that fit whole copies to the target before the next look whether any
+#: copy still fits; each leaves less than half the gap.
+FITTING_STEPS = 6
 _RANK_BUCKETS = 256
 
 
@@ -61,40 +64,50 @@ def _rate(tilt: Column, size: Column) -> Column:
 
 def _tilted_rates(cells: DataFrame) -> DataFrame:
     """Add `rate` to (place, size, docs, target) rows."""
-    source = Window.partitionBy("place")
-    tokens = F.col("docs") * F.col("size")
-    mean = F.sum(tokens * F.col("size")).over(source) / F.greatest(F.sum(tokens).over(source), F.lit(1))
-    state = cells.withColumn("x", F.col("size") / F.greatest(mean, F.lit(1.0)))
-    state = state.withColumns({"tilt": F.lit(0.0), "low": F.lit(-100.0), "high": F.lit(100.0)})
-    for _ in range(NEWTON_STEPS):
-        rate = _rate(F.col("tilt"), F.col("x"))
-        slope = F.sum(tokens * F.col("x") * rate * (1 - rate / MAX_COPIES)).over(source)
-        state = state.withColumns({"over": F.sum(tokens * rate).over(source) - F.col("target"), "slope": slope})
-        low = F.when(F.col("over") < 0, F.col("tilt")).otherwise(F.col("low"))
-        high = F.when(F.col("over") < 0, F.col("high")).otherwise(F.col("tilt"))
-        state = state.withColumns({"low": low, "high": high, "step": F.col("tilt") - F.try_divide("over", "slope")})
-        # A step out of the bracket is replaced by the bracket's middle.
-        inside = (F.col("step") >= F.col("low")) & (F.col("step") <= F.col("high"))
-        state = state.withColumn("tilt", F.when(inside, F.col("step")).otherwise((F.col("low") + F.col("high")) / 2))
-    return state.select(*cells.columns, _rate(F.col("tilt"), F.col("x")).alias("rate"))
+    tokens = (F.col("docs") * F.col("size")).cast("double").alias("tokens")
+    # In a fixed order, so that reruns add up to the same.
+    classes = F.array_sort(F.collect_list(F.struct(F.col("size").cast("double").alias("size"), tokens))).alias("classes")
+    sources = cells.where("size > 0").groupBy("place").agg(
+        classes, F.first("target").alias("target"), F.sum(tokens).alias("all"), F.log(F.min("size")).alias("low"), F.log(F.max("size")).alias("high")
+    )
+    share = F.greatest(F.col("target") / F.col("all"), F.lit(1e-18))
+    sources = sources.withColumn("odds", F.log((MAX_COPIES - 1) * share / F.greatest(MAX_COPIES - share, F.lit(1e-18))))
+
+    def halve(at: Column, step: Column) -> Column:
+        taken = F.aggregate("classes", F.lit(0.0), lambda total, c: total + c["tokens"] * _rate(F.col("odds") / F.exp(at), c["size"]))
+        up = (taken > F.col("target")) == (F.col("odds") > 0)
+        return at + F.when(up, 1.0).otherwise(-1.0) * (F.col("high") - F.col("low")) * F.pow(F.lit(0.5), step + 1)
+
+    size = F.exp(F.aggregate(F.sequence(F.lit(1), F.lit(HALVINGS)), (F.col("low") + F.col("high")) / 2, halve))
+    tilts = sources.select("place", (F.col("odds") / size).alias("tilt"))
+    return cells.join(tilts, "place", "left").select(*[cells[c] for c in cells.columns], _rate(F.coalesce("tilt", F.lit(0.0)), cells["size"]).alias("rate"))
 
 
 def _whole_copies(cells: DataFrame) -> DataFrame:
     """Round the rates of (place, size, docs, target, rate) rows to `copies`,
-    the copies that the documents of a row get together."""
+    the copies that the documents of a row get together.
+
+    What rounding leaves of a source's target is closed from the largest size
+    down, until no copy fits into the gap.
+    """
     source = Window.partitionBy("place")
-    so_far = F.sum(F.col("docs") * F.col("rate")).over(source.orderBy(F.desc("size")))
-    rounded = cells.withColumn("sum", F.round(so_far))
-    copies = F.col("sum") - F.coalesce(F.lag("sum").over(source.orderBy(F.desc("size"))), F.lit(0.0))
-    fitted = rounded.withColumn("copies", F.least(copies.cast("long"), MAX_COPIES * F.col("docs")))
-    for _ in range(FITTING_STEPS):
-        fitted = fitted.withColumn("gap", F.col("target") - F.sum(F.col("copies") * F.col("size")).over(source))
-        room = F.when(F.col("gap") > 0, MAX_COPIES * F.col("docs") - F.col("copies")).otherwise(F.col("copies"))
-        fits = (room > 0) & (F.col("size") > 0) & (F.col("size") <= F.abs("gap"))
-        fitted = fitted.withColumns({"room": room, "best": F.max(F.when(fits, F.col("size"))).over(source)})
-        change = F.least("room", F.floor(F.try_divide(F.abs("gap"), F.col("size")))) * F.signum("gap").cast("long")
-        fitted = fitted.withColumn("copies", F.col("copies") + F.when(F.col("size") == F.col("best"), change).otherwise(0))
-    return fitted.select("place", "size", "docs", "copies")
+    falling = source.orderBy(F.desc("size"))
+    rounded = cells.withColumn("sum", F.round(F.sum(F.col("docs") * F.col("rate")).over(falling)))
+    copies = F.col("sum") - F.coalesce(F.lag("sum").over(falling), F.lit(0.0))
+    fitted = rounded.select("place", "size", "docs", "target", F.least(copies.cast("long"), MAX_COPIES * F.col("docs")).alias("copies"))
+    fitted = fitted.withColumn("gap", F.col("target") - F.sum(F.col("copies") * F.col("size")).over(source))
+    room = F.when(F.col("gap") > 0, MAX_COPIES * F.col("docs") - F.col("copies")).otherwise(F.col("copies"))
+    fitting = F.when((F.col("size") > 0) & (F.col("size") <= F.abs("gap")), room).otherwise(0)
+    before = F.sum(F.col("room") * F.col("size")).over(falling.rowsBetween(Window.unboundedPreceding, -1))
+    left = F.greatest(F.abs("gap") - F.coalesce(before, F.lit(0)), F.lit(0.0))
+    change = F.least("room", F.floor(left / F.greatest("size", F.lit(1)))) * F.signum("gap").cast("long")
+    while True:
+        for _ in range(FITTING_STEPS):
+            fitted = fitted.withColumn("room", fitting).withColumn("change", change)
+            fitted = fitted.withColumns({"copies": F.col("copies") + F.col("change"), "gap": F.col("gap") - F.sum(F.col("change") * F.col("size")).over(source)})
+        fitted = materialize(fitted.select("place", "size", "docs", "target", "copies", "gap"))
+        if fitted.where(fitting > 0).isEmpty():
+            return fitted.select("place", "size", "docs", "copies")
 
 
 def balance(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
