@@ -25,9 +25,16 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def near_duplicate_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    later = near_duplicates(docs).where("component_id < doc_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates, its first document."""
+    # An id can be missing, or stand for several texts; with a hash of the text,
+    # it names rows that are equal.  A missing one is taken from that hash, from
+    # 2**62 up, so that documents with an id come first.
+    text = F.xxhash64("text")
+    own = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(text, 2).bitwiseOR(F.lit(1 << 62)))
+    marked = docs.withColumns({"_id": own, "_text": text})
+    groups = near_duplicates(marked.select(F.col("_id").alias("doc_id"), "text", "_text"), others=("_text",))
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").alias("_id"), "_text")).alias("first")).select("first.*")
+    return marked.join(first, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).select(*docs.columns)
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

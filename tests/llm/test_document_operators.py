@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from versionline.llm import decontamination, language_model, license_scan, mixing, quality_rules, repeated_passages, simhash_dedup
 
 from . import plain
@@ -142,6 +143,27 @@ def test_mix_reaches_its_targets_beside_very_long_documents(spark):
         assert aimed.agg(F.sum(F.col("rate") * F.col("docs") * F.col("size"))).first()[0] == pytest.approx(share * 7_400_000, rel=1e-6)
 
 
+def test_mix_takes_rows_without_an_id_or_with_a_repeated_one(spark):
+    rows = [(None if i % 3 == 0 else i // 2, "ab"[i % 2], "x " * (1 + i % 7)) for i in range(600)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    targets = {r["source_size"]: r["target"] for r in mixing.balance(docs, (1.0, 2.0)).collect()}
+    mixed = mixing.mix(docs, (1.0, 2.0))
+    assert mixed.columns == docs.columns
+    taken = {r["source"]: r["n"] for r in mixed.groupBy("source").agg(F.sum(F.length("text") / 2).alias("n")).collect()}
+    assert sorted(taken.values()) == pytest.approx(sorted(targets.values()), abs=1)
+    assert mixed.where("doc_id IS NULL").count() > 0
+
+
+def test_one_row_of_each_near_duplicate_group_is_kept(spark):
+    rnd = random.Random(9)
+    a, b, c, d = (_words(rnd, 200) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (None, b), (None, c), (None, d), (3, d)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.near_duplicate_documents(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (None, c), (3, d)], key=str)
+
+
 def test_scores_separate_held_out_documents(spark, empty):
     rnd = random.Random(6)
     good = [(i, " ".join(rnd.choice(["river", "stone", "garden", "window"]) for _ in range(30))) for i in range(200)]

@@ -110,39 +110,52 @@ def _whole_copies(cells: DataFrame) -> DataFrame:
             return fitted.select("place", "size", "docs", "copies")
 
 
-def balance(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
-    """How often the mix repeats each document.
+def _with_copies(rows: DataFrame, weights: tuple[float, ...]) -> DataFrame:
+    """Add source_size, target and copies to rows (row, source, size, mark).
 
-    Returns one row per row of `docs` (doc_id, source, text): doc_id, size (in
-    words), source_size, target and copies (0 to MAX_COPIES).  Documents of one
-    source and size differ by one copy at most; which get more is decided by a
-    hash of doc_id, so reruns agree.  Texts without words get no copies.
+    Each row is ranked by itself, so rows without an id, or that repeat one,
+    count like others.
     """
-    sizes = materialize(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")))
-    targets = materialize(source_targets(sizes, weights))
-    placed = sizes.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(_RANK_BUCKETS))
-    placed = placed.select("doc_id", "size", "place", "source_size", "target", bucket.alias("bucket"))
+    # Told apart from every name, NULL joins like any source.
+    name = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("name")
+    rows = rows.select("*", name, F.pmod("mark", F.lit(_RANK_BUCKETS)).alias("bucket"))
     # The rank of a document among those of its source and size is the number
     # in the buckets before its own, plus its rank in the bucket.
-    buckets = placed.groupBy("place", "size", "bucket").agg(F.count("*").alias("docs"), F.first("target").alias("target"))
-    buckets = materialize(buckets)
-    cells = buckets.groupBy("place", "size").agg(F.sum("docs").alias("docs"), F.first("target").alias("target"))
-    solved = _whole_copies(_tilted_rates(cells))
-    earlier = Window.partitionBy("place", "size").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = buckets.select("place", "size", "bucket", F.coalesce(F.sum("docs").over(earlier), F.lit(0)).alias("offset")).join(solved, ["place", "size"])
-    in_bucket = Window.partitionBy("place", "size", "bucket").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
-    ranked = placed.withColumn("rank", F.row_number().over(in_bucket)).join(offsets, ["place", "size", "bucket"])
+    buckets = materialize(rows.groupBy("name", "source", "size", "bucket").agg(F.count("*").alias("docs")))
+    targets = materialize(source_targets(buckets.select("source", (F.col("docs") * F.col("size")).alias("size")), weights))
+    named = targets.select(name, "place", "source_size", "target")
+    cells = buckets.groupBy("name", "size").agg(F.sum("docs").alias("docs")).join(named, "name")
+    solved = _whole_copies(_tilted_rates(cells.select("place", "size", "docs", "target"))).join(named, "place")
+    earlier = Window.partitionBy("name", "size").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = buckets.select("name", "size", "bucket", F.coalesce(F.sum("docs").over(earlier), F.lit(0)).alias("offset")).join(solved, ["name", "size"])
+    in_bucket = Window.partitionBy("name", "size", "bucket").orderBy("mark")
+    ranked = rows.withColumn("rank", F.row_number().over(in_bucket)).join(offsets, ["name", "size", "bucket"])
     each = F.floor(F.col("copies") / F.col("docs"))
     extra = F.when(F.col("offset") + F.col("rank") <= F.col("copies") - each * F.col("docs"), 1).otherwise(0)
     copies = F.when(F.col("size") > 0, each + extra).otherwise(0)
-    return ranked.select("doc_id", "size", "source_size", "target", copies.cast("int").alias("copies"))
+    return ranked.select("row", "size", "source_size", "target", copies.cast("int").alias("copies"))
+
+
+def _measured(docs: DataFrame, row: Column) -> DataFrame:
+    size = F.size(words(F.col("text"))).cast("long")
+    return docs.select(row.alias("row"), "source", size.alias("size"), F.xxhash64("doc_id", "text").alias("mark"))
+
+
+def balance(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
+    """How often the mix repeats each document.
+
+    Returns one row per row of `docs` (doc_id, source, text): doc_id, size (in
+    words), source_size, target and copies (0 to MAX_COPIES).  Documents of one
+    source and size differ by one copy at most; which get more is decided by a
+    hash of doc_id and text, so reruns agree.  Texts without words get no copies.
+    """
+    return _with_copies(materialize(_measured(docs, F.col("doc_id"))), weights).withColumnRenamed("row", "doc_id")
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """The mixed corpus: the rows of `docs`, each as often as it is taken."""
-    taken = balance(docs, weights).where("copies > 0").select(F.col("doc_id").alias("_id"), F.explode(F.expr("sequence(1, copies)")).alias("copy"))
-    return docs.join(taken, docs["doc_id"] == taken["_id"]).select(*[docs[c] for c in docs.columns])
+    taken = _with_copies(_measured(docs, F.struct("*")), weights).where("copies > 0")
+    return taken.select("row", F.explode(F.expr("sequence(1, copies)")).alias("copy")).select("row.*")
 
 
 def document_shares(spark: SparkSession, tables_dir: str) -> DataFrame:

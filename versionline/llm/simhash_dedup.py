@@ -56,16 +56,19 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(bits.view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every row of `docs` (doc_id, text)."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, others: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, fingerprint) of every row of `docs` (doc_id, text), with its
+    columns `others`."""
+    rows = docs.select(F.col("doc_id").cast("long"), "text", *others)
+    schema = ", ".join(["doc_id long", "fingerprint long", *(f"{name} {rows.schema[name].dataType.simpleString()}" for name in others)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
             prints = pa.array([fingerprint(t.as_py(), shingle_words) for t in texts], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), prints], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), prints, *batch.columns[2:]], ["doc_id", "fingerprint", *others])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return rows.mapInArrow(run, schema)
 
 
 def _chain_budgets(max_distance: int) -> list[int]:
@@ -106,20 +109,21 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     return a.join(b, same_key[0] & same_key[1] & same_key[2] & near).select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, others: tuple[str, ...] = ()) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked.
 
     Returns one row per row of `docs` (doc_id, text): doc_id, fingerprint
     (long) and component_id, the smallest doc_id reachable over links of at
     most `max_distance` bits.  NULL, empty and blank texts have fingerprint
     zero and are linked like others.  Repeated rows are kept.  A NULL doc_id
-    takes part but never names a group unless the group has no other.
+    takes part but never names a group unless the group has no other.  Columns
+    of `docs` named in `others` are added to the result.
     """
-    prints = materialize(fingerprints(docs, shingle_words))
+    prints = materialize(fingerprints(docs, shingle_words, others))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     groups = connected_components(links(distinct.where("node IS NOT NULL"), max_distance))
     named = distinct.join(groups, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", *others)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
