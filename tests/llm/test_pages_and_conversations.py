@@ -42,6 +42,22 @@ def test_names_of_parts_and_of_layouts(html):
     assert html_wrappers.main_text(tree, html_wrappers.wrapper(tree, 1)) == "T\na"
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<article class="post category-social tag-search comments-open"><h1>T</h1><p>a</p><article class="comment"><p>N</p></article></article>',
+        '<form id="aspnetForm"><nav>M</nav><article><h1>T</h1><p>a</p></article><form class="login">L</form></form>',
+        '<form><main><h1>T</h1><p>a</p></main></form><footer>F</footer>',
+        '<div class="search-results"><article><h1>T</h1><p>a</p></article></div><aside><article>S</article></aside>',
+        '<div><h1>T</h1></div><div class="related"><article><p>a</p></article></div>',
+        '<article><h1>T</h1><p>a</p></article><div class="related"><article><p>R</p></article></div>',
+    ],
+)
+def test_articles_are_kept_whatever_holds_them(html):
+    tree = html_wrappers.parse(html)
+    assert html_wrappers.main_text(tree, html_wrappers.wrapper(tree, 0)) == "T\na"
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     rows = [(1, "http://a/ b\n", "same"), (2, None, "same"), (7, "http://c", "same"), (3, "", None), (4, "u", ""), (5, "ü", "ä" * 3_000_000), (None, "n", "n")]

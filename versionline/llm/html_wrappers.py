@@ -59,15 +59,19 @@ _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 class Node:
     """An element with its texts and child elements in page order."""
 
-    __slots__ = ("aside", "heads", "items", "label", "tag")
+    __slots__ = ("aside", "freed", "heads", "items", "label", "named", "tag")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
         self.tag = tag
         self.label = f"{tag}.{re.sub(r'[0-9]+', '', (attributes.get('class') or '').lower()).strip()}"
-        self.aside = tag in ASIDE or "hidden" in attributes or (tag not in ("body", "html") and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", _LAYOUT.sub("", names))))
+        self.aside = tag in ASIDE or "hidden" in attributes or tag == "header"
         self.heads = tag == "header" or not HEADERS.isdisjoint(names.split())
-        self.aside = self.aside or self.heads
+        marked = tag not in ("body", "html") and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", _LAYOUT.sub("", names)))
+        #: Only its names make it an aside.
+        self.named = not self.aside and (marked or self.heads)
+        self.aside = self.aside or self.named
+        self.freed = False
         self.items: list[str | Node] = []
 
 
@@ -96,6 +100,10 @@ class _Builder(HTMLParser):
         # Within an article, a header holds its title.
         if node.heads and any(open_.tag in ("article", "main") for open_ in self.stack):
             node.aside = False
+        # Names of an article tell its topic.  One within another is a comment or
+        # the like, which its names may mark.
+        if node.named and (tag == "main" or tag == "article" and not any(open_.tag == "article" for open_ in self.stack)):
+            node.aside = False
         # What holds the main element is no aside, whatever it is called.
         if tag == "main":
             for open_ in self.stack:
@@ -123,9 +131,29 @@ def parse(html: str | None) -> Node:
     builder = _Builder()
     builder.feed(html or "")
     builder.close()
+    _free_articles(builder.stack[0])
     return builder.stack[0]
 
 
+def _free_articles(tree: Node) -> None:
+    """If all articles of a page are in asides, open those that only a form
+    around the page or a name makes one.
+
+    An article found by the second way may be a teaser, so it does not keep the
+    rest of the page out of the text.
+    """
+
+    def free(node: Node, by_name: bool) -> bool:
+        holds = [free(item, by_name) for item in node.items if isinstance(item, Node)]
+        if any(holds) and node.aside and (node.named if by_name else node.tag == "form"):
+            node.aside, node.freed = False, by_name
+        return any(holds) or node.tag in ("article", "main")
+
+    for by_name in (False, True):
+        if not _articles(tree):
+            free(tree, by_name)
+
+
 def _own_text(node: Node) -> str:
     """The text of a node's own lines, without that of its blocks."""
     parts = [item if isinstance(item, str) else _own_text(item) for item in node.items if isinstance(item, str) or item.tag in INLINE and not item.aside]
@@ -209,7 +237,7 @@ def _articles(node: Node) -> list[Node]:
     """The outermost main or article elements, if any."""
     found = []
     for item in node.items:
-        if isinstance(item, Node) and not item.aside:
+        if isinstance(item, Node) and not item.aside and not item.freed:
             found += [item] if item.tag in ("article", "main") else _articles(item)
     return found
 
