@@ -50,6 +50,24 @@ def place_stay_length(spark: SparkSession, base_dir: str) -> DataFrame:
     return s.groupBy("place").agg(F.count(F.lit(1)).alias("stays"), F.avg("days").alias("avg_days"))
 
 
+def stay_survival_by_place(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per town and length at which a stay there ended: the share of stays that
+    last longer (Kaplan-Meier).  Stays that still go on count as long as they
+    are known to have lasted."""
+    rows = dated_rows(read_history(spark, base_dir).select("Id", "address", "movedIn", "movedOut").distinct())
+    latest = rows.agg(F.max("start_d")).first()[0]
+    ended = F.col("end_d").isNotNull()
+    length = F.datediff(F.coalesce("end_d", F.lit(latest)), "start_d")
+    # One row per town and length before any window, so a large town is a few
+    # thousand rows.
+    days = rows.groupBy(place_of("address").alias("place"), length.alias("days")).agg(F.count("*").alias("stays"), F.count_if(ended).alias("ended"))
+    longest_first = Window.partitionBy("place").orderBy(F.desc("days"))
+    steps = days.where("days >= 0").withColumn("at_risk", F.sum("stays").over(longest_first)).where("ended > 0")
+    so_far = Window.partitionBy("place").orderBy("days")
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(so_far)
+    return steps.select("place", "days", "at_risk", "ended", survival.alias("survival"))
+
+
 def top_places_by_inflow(spark: SparkSession, base_dir: str, top: int = 20) -> DataFrame:
     """The towns with the most arrivals (distinct client, town, date), ranked."""
     rows = dated_rows(read_history(spark, base_dir)).withColumn("place", place_of("address"))
