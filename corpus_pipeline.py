@@ -14,7 +14,7 @@ from versionline.llm.common import read_table
 from versionline.llm.decontamination import drop_contaminated
 from versionline.llm.mixing import mix
 from versionline.llm.quality_rules import keep_good_documents
-from versionline.llm.repeated_passages import remove_repeated_passages
+from versionline.llm.repeated_passages import shorten_repeated_passages
 from versionline.llm.simhash_dedup import near_duplicates
 from versionline.sources.sinks import new_folder, write_snapshot
 
@@ -26,26 +26,24 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def near_duplicate_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, its first document."""
-    # An id can be missing, or stand for several texts; with a hash of the text,
-    # it names rows that are equal.  A missing one is taken from that hash, from
-    # 2**62 up, so that documents with an id come first.
-    text = F.xxhash64("text")
-    own = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(text, 2).bitwiseOR(F.lit(1 << 62)))
-    marked = docs.withColumns({"_id": own, "_text": text})
-    groups = near_duplicates(marked.select(F.col("_id").alias("doc_id"), "text", "_text"), others=("_text",))
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").alias("_id"), "_text")).alias("first")).select("first.*")
-    return marked.join(first, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).select(*docs.columns)
+    # An id can be missing, or stand for several texts; a hash of the text names
+    # rows that are equal.  Documents without an id come last.
+    marked = docs.select(F.struct("*").alias("row"), F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id").alias("place"), F.xxhash64("text").alias("hash"))
+    groups = near_duplicates(marked.select(F.col("hash").alias("doc_id"), "row.text", "place"), others=("place",))
+    first = groups.groupBy("component_id").agg(F.min(F.struct("place", F.col("doc_id").alias("hash"))).alias("first"))
+    kept = marked.join(first.select("first.hash", F.col("first.place").alias("first_place")), "hash").where(F.col("place").eqNullSafe(F.col("first_place")))
+    return kept.dropDuplicates(["hash"]).select("row.*")
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut long passages that an earlier document has."""
-    cut = remove_repeated_passages(docs).drop("n_removed")
+    cut = shorten_repeated_passages(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    return drop_contaminated(docs, read_table(spark, tables_dir, "benchmark")).select(*docs.columns)
+    return drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

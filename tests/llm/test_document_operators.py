@@ -99,12 +99,80 @@ def test_contaminated_documents(spark, empty):
     found = {1: f"{_words(rnd, 50)} {items[0].upper()} x", 2: edited, 3: items[1][:150], 4: None, 5: f"{items[1]}\n{items[3]}", 6: "tiny"}
     frame = lambda rows, name: spark.createDataFrame(list(rows.items()), f"{name} long, text string")
     got = decontamination.contamination(frame(found, "doc_id"), frame(items, "item_id")).collect()
-    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in got} == {(1, 0, 0), (2, 2, 3), (5, 1, 0), (5, 3, 0)}
+    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in got} == {(1, 0, 0), (2, 2, 3), (5, 1, 0), (5, 3, 0), (6, 8, 0)}
     assert plain.edits_within(edited.lower(), items[2]) == 3
     assert decontamination.contamination(empty, frame(items, "item_id")).count() == 0
     assert decontamination.contamination(frame(found, "doc_id"), frame(items, "item_id").limit(0)).count() == 0
 
 
+def test_contamination_equals_an_edit_distance_search(spark):
+    rnd = random.Random(11)
+    letters = lambda n: "".join(rnd.choice("abcd ") for _ in range(n))
+    items = {n: " ".join(letters(n + 2).split())[:n].strip() for n in [*range(3, 70), 80, 99, 120, 200]}
+    found = {}
+    for n, item in items.items():
+        for edits in {0, n // 20, n // 20 + 1}:
+            text = list(item)
+            for at in rnd.sample(range(len(text)), min(edits, len(text))):
+                text[at] = rnd.choice(["", "e", "ee"[:1] + text[at]])
+            found[10 * n + edits] = f"{letters(40)} {''.join(text)} {letters(40)}"
+    frame = lambda rows, name: spark.createDataFrame(list(rows.items()), f"{name} long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["edits"] for r in decontamination.contamination(frame(found, "doc_id").repartition(8), frame(items, "item_id")).collect()}
+    wanted = {}
+    for doc, text in found.items():
+        text = " ".join(text.split())
+        for i, item in items.items():
+            if len(item) < 16:
+                edits = 0 if f" {item} " in f" {text} " else None
+            else:
+                edits = plain.edits_within(text, item)
+            if edits is not None and edits <= len(item) // 20:
+                wanted[doc, i] = edits
+    assert got == wanted
+
+
+#: Column names that the stages might use themselves.
+CLASHING = "doc_id long, text string, _id string, _text string, _cut int, _cut_id int, _cut_spans int, n_removed int, row int, id int, hash int, source string, copies int"
+
+
+def _clashing(spark, rows):
+    return spark.createDataFrame([(i, t, "a", "b", 1, 2, 3, 4, 5, 6, 7, "web", 8) for i, t in rows], CLASHING)
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES], ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_stages_keep_columns_and_rows_without_ids(spark, stage, tmp_path):
+    rnd = random.Random(12)
+    item, shared = _words(rnd, 30, 10**6), _words(rnd, 60, 10**6)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = [_words(rnd, 90, 10**6) for _ in range(4)]
+    rows = [(None, clean[0]), (None, clean[1]), (7, clean[2]), (7, f"{clean[3]} {item}"), (8, f"{shared} {clean[3]}"), (9, f"{clean[0][:200]} {shared}"), (10, None)]
+    docs = _clashing(spark, rows)
+    kept = stage(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    found = kept.collect()
+    assert {tuple(r)[2:] for r in found} == {("a", "b", 1, 2, 3, 4, 5, 6, 7, "web", 8)}
+    texts = {(r["doc_id"], r["text"]) for r in found}
+    assert {(None, clean[0]), (None, clean[1]), (7, clean[2])} <= texts
+    if stage is corpus_pipeline.benchmark_items:
+        assert texts == set(rows) - {rows[3]}
+    if stage is corpus_pipeline.repeated_text:
+        assert rows[4] in texts and rows[5] not in texts and len(found) == len(rows)
+    assert stage(spark, docs.limit(0), str(tmp_path)).isEmpty()
+
+
+def test_whole_pipeline(spark, tmp_path):
+    """Each made-up fault goes, all clean documents stay in the mix."""
+    rnd = random.Random(13)
+    item, shared = _words(rnd, 30, 10**6), _words(rnd, 60, 10**6)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = {i: _words(rnd, 100, 10**6) for i in range(20)}
+    rows = list(clean.items()) + [(50, clean[3]), (51, "too short"), (52, f"{_words(rnd, 50, 10**6)} {item}"), (53, f"{shared} {_words(rnd, 70, 10**6)}"), (54, f"{_words(rnd, 70, 10**6)} {shared}")]
+    _clashing(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert found.keys() == clean.keys() | {53, 54}
+    assert shared in found[53] and shared not in found[54]
+
+
 def test_mix_reaches_its_targets(spark, empty):
     rnd = random.Random(5)
     rows = [(i, rnd.choice(["a", "b", "c", "d", None]), " ".join(["x"] * rnd.choice([0, 3, 20, 20, 50, 400]))) for i in range(3000)]

@@ -1,6 +1,7 @@
 """Page texts, web archives and preference pairs."""
 
 import io
+import pathlib
 import tempfile
 
 import pytest
@@ -76,6 +77,7 @@ def test_archives_round_trip(spark, pages):
         3: ("revisit", 4, 0, None),
         4: ("response", None, 0, None),
         5: ("response", None, 6_000_000, None),
+        None: ("response", None, 1, None),
     }
     assert bytes(got[5]["payload"]).decode() == "ä" * 3_000_000 and bytes(got[7]["payload"]) == b"same"
     assert got[1]["payload_digest"] == web_archive.payload_digest(b"same") and got[1]["url"] == "http://a/%20b%0A"
@@ -83,6 +85,21 @@ def test_archives_round_trip(spark, pages):
     assert {r["record_type"] for r in larger.collect()} == {"response"}
 
 
+def test_archives_are_read_in_parallel(spark):
+    """Many small archives, with pages that have no id."""
+    folder = tempfile.mkdtemp(prefix="warc-", dir="/tmp")
+    rows = [(n, "u", f"page {n % 30}") for n in range(80)] + [(None, "u", "page 1"), (None, None, "alone"), (None, None, "alone")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(40)
+    read = web_archive.read_archives(web_archive.write_archives(pages.hint("rebalance"), folder).repartition(40))
+    files = spark.createDataFrame([(str(path),) for path in pathlib.Path(folder).iterdir()], "path string")
+    assert web_archive.read_archives(files).rdd.getNumPartitions() == files.count()
+    found = read.collect()
+    assert len(found) == len(rows) and {r["problem"] for r in found} == {None}
+    without = sorted((r["record_type"], r["refers_to"] or 0) for r in found if r["page_id"] is None)
+    assert without == [("response", 0), ("response", 0), ("revisit", 61)]
+    assert web_archive.read_archives(web_archive.write_archives(pages.limit(0), folder)).isEmpty()
+
+
 def test_faulty_records_are_named():
     good = web_archive.build_record(1, "u", b"payload", None, "2024-01-01T00:00:00Z")
     assert web_archive.parse_record(good)["problem"] is None

@@ -187,18 +187,10 @@ def _cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join([*kept, text[at:]]), int(gone.sum())
 
 
-def remove_repeated_passages(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame:
-    """Cut every word covered by a run of `span_words` words that also occurs in
-    a document with a smaller doc_id.
-
-    Returns the columns of `docs` (doc_id, text and any others) with the
-    shortened text, and n_removed, the number of words cut.  Runs are judged on
-    the input.  The earliest document keeps its text; a text that is cut whole
-    becomes blank; NULL stays NULL.
-    """
+def _shortened(docs: DataFrame, span_words: int) -> DataFrame:
+    """(row, text, n_removed): each row of `docs`, with what is left of its text."""
     spans = repeated_passages(docs, span_words).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    spans = spans.select(F.col("doc_id").alias("_cut_id"), F.col("spans").alias("_cut_spans"))
-    joined = docs.join(spans, docs["doc_id"] == spans["_cut_id"], "left").drop("_cut_id")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id")
 
     @F.pandas_udf("text string, n_removed long")
     def cut(texts, spans):
@@ -207,8 +199,25 @@ def remove_repeated_passages(docs: DataFrame, span_words: int = SPAN_WORDS) -> D
         done = [(t, 0) if s is None or t is None else _cut(t.encode(), [(x["start"], x["length"]) for x in s]) for t, s in zip(texts, spans, strict=True)]
         return pd.DataFrame({"text": [t if isinstance(t, str) or t is None else t.decode() for t, _ in done], "n_removed": [n for _, n in done]})
 
-    result = joined.withColumn("_cut", cut("text", "_cut_spans"))
-    return result.select(*[F.col("_cut.text").alias("text") if c == "text" else docs[c] for c in docs.columns], F.col("_cut.n_removed").alias("n_removed"))
+    return rows.join(spans, "doc_id", "left").select("row", cut("row.text", "spans").alias("cut")).select("row", "cut.*")
+
+
+def remove_repeated_passages(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame:
+    """Cut every word covered by a run of `span_words` words that also occurs in
+    a document with a smaller doc_id.
+
+    Returns the columns of `docs` (doc_id, text and any others) with the
+    shortened text, and n_removed, the number of words cut, in place of a column
+    of that name.  Runs are judged on the input.  The earliest document keeps its
+    text; a text that is cut whole becomes blank; NULL stays NULL.
+    """
+    kept = [name for name in docs.columns if name != "n_removed"]
+    return _shortened(docs, span_words).select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in kept], "n_removed")
+
+
+def shorten_repeated_passages(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame:
+    """Like `remove_repeated_passages`, with the columns of `docs` only."""
+    return _shortened(docs, span_words).select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])
 
 
 def _single_spaced(text: Column) -> Column:

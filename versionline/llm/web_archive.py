@@ -44,12 +44,14 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def build_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def build_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record.  With `refers_to` it is a revisit without the payload,
-    whose length stays in the HTTP header."""
+    whose length stays in the HTTP header.  Without a page_id, the record gets an
+    id of its own."""
+    record_id = uuid.uuid4().urn if page_id is None else f"urn:x-page:{page_id}"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
-    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<urn:x-page:{page_id}>"), ("WARC-Date", date)]
+    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<{record_id}>"), ("WARC-Date", date)]
     if url is not None:
         fields.append(("WARC-Target-URI", re.sub(r"[\x00-\x20]", lambda c: f"%{ord(c[0]):02X}", url)))
     if refers_to is not None:
@@ -78,7 +80,7 @@ def parse_record(record: bytes) -> dict:
     problem = None
     if not version.startswith(b"WARC/1."):
         problem = "version"
-    elif page is None or kind not in ("response", "revisit") or "warc-date" not in fields or (kind == "revisit") != (refers is not None):
+    elif "warc-record-id" not in fields or kind not in ("response", "revisit") or "warc-date" not in fields or (kind == "revisit") != (refers is not None):
         problem = "headers"
     elif not size.isdigit() or int(size) != len(rest) - 4 or not rest.endswith(b"\r\n\r\n"):
         problem = "record length"
@@ -156,13 +158,13 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = REVISIT_B
 
     Of equal payloads of at least `revisit_bytes` bytes the one with the largest
     page_id is stored, and the others refer to it.  NULL html is an empty
-    payload.  Rows without a page_id have no record id and are left out.
+    payload.  A row without a page_id refers to others, but none refers to it.
     Returns the files written, as (path, records).
     """
     html = F.coalesce(F.col("html"), F.lit(""))
-    known = pages.where("page_id IS NOT NULL").select(F.col("page_id").cast("long"), "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
+    known = pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
     stored = known.where(F.octet_length("html") >= revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("stored_id"))
-    refers = F.when(F.col("stored_id") != F.col("page_id"), F.col("stored_id"))
+    refers = F.when(~F.col("stored_id").eqNullSafe(F.col("page_id")), F.col("stored_id"))
     planned = known.join(stored, "digest", "left").select("page_id", "url", "html", refers.alias("refers_to"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +211,9 @@ def read_archives(files: DataFrame, with_payload: bool = False) -> DataFrame:
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, layout)
 
-    return files.select("path").repartition(F.col("path")).mapInArrow(run, schema)
+    # File names are too small for Spark to spread them by itself.
+    spread = files.select("path").repartition(max(1, files.count()), "path")
+    return spread.mapInArrow(run, schema)
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
