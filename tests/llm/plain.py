@@ -81,3 +81,17 @@ def edits_within(text, item):
 def digest(text):
     """SHA-256 of a text's words joined by single spaces."""
     return hashlib.sha256(b" ".join((text or "").encode().split())).hexdigest()
+
+
+def best_dice(text, template):
+    """The greatest Dice coefficient of word pairs, repeats included, between
+    any run of words of a text and a template."""
+    pairs = lambda found: list(zip(found, found[1:], strict=False))
+    own, other = pairs(text.lower().split()), Counter(pairs(template.lower().split()))
+    best, size = 0.0, other.total()
+    for start in range(len(own) if size else 0):
+        run = Counter()
+        for end in range(start, len(own)):
+            run[own[end]] += 1
+            best = max(best, 2 * (run & other).total() / (end - start + 1 + size))
+    return best

@@ -248,17 +248,44 @@ def test_scores_separate_held_out_documents(spark, empty):
 
 def test_licence_notices(spark, empty):
     mit = license_scan.TEMPLATES["MIT text"]
+    paragraphs = mit.replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
+    prose = "The river runs through the old town and under the bridge. " * 12
     rows = {
         1: "Text.\nReleased under the MIT License.\nMore text.",
-        2: mit.replace(". ", ".\n").upper() + "\n\nAnother paragraph",
+        2: f"{prose}\n\n{paragraphs}\n\n{prose}",
         3: "The licence of the river is under water.",
         4: None,
         5: "licensed under the apache license version 2.0\nLicensed under the Apache License, Version 2.0!",
+        6: f"{prose} This project is licensed under the MIT License. {prose}",
+        7: "Released under the MIT License. Released under the MIT License.",
+        8: license_scan.TEMPLATES["AGPL-3.0-or-later header"].upper(),
     }
-    got = license_scan.licenses(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()
-    assert {(r["doc_id"], r["license"]): (r["similarity"], r["passages"]) for r in got} == {
-        (1, "MIT notice"): (1.0, 1),
-        (2, "MIT text"): (pytest.approx(1.0, abs=0.05), 2),
+    docs = spark.createDataFrame([*rows.items(), (1, rows[1])], "doc_id long, text string")
+    got = {(r["doc_id"], r["license"]): (r["similarity"], r["passages"]) for r in license_scan.licenses(docs).collect()}
+    assert got == {
+        (1, "MIT notice"): (1.0, 2),
+        (2, "MIT text"): (1.0, 1),
         (5, "Apache-2.0 notice"): (1.0, 1),
+        (6, "MIT licensed"): (1.0, 1),
+        (7, "MIT notice"): (1.0, 1),
+        (8, "AGPL-3.0-or-later header"): (1.0, 1),
     }
     assert license_scan.licenses(empty).count() == 0
+
+
+def test_licences_equal_a_search_of_all_passages(spark):
+    rnd = random.Random(8)
+    templates = {f"t{n}": " ".join(rnd.choice("abcdef") for _ in range(n)) for n in (1, 2, 4, 9, 25)}
+    texts = {i: " ".join(rnd.choice("abcdefgh") for _ in range(rnd.randrange(70))) for i in range(60)}
+    for i in range(0, 60, 3):
+        changed = templates["t25"].split()
+        changed[rnd.randrange(25)] = "x"
+        texts[i] += " " + " ".join(changed) + " " + texts[i + 1]
+    for similarity in (0.8, 0.6):
+        found = license_scan.licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), templates, similarity).collect()
+        wanted = {i: {name: best for name, text in templates.items() if (best := plain.best_dice(t, text)) >= similarity} for i, t in texts.items()}
+        assert {r["doc_id"] for r in found} == {i for i, names in wanted.items() if names}
+        # A place counts for one template, so a few names can be missing, but none is too similar.
+        assert all(r["similarity"] <= wanted[r["doc_id"]][r["license"]] + 1e-9 for r in found)
+        long = {i: names["t25"] for i, names in wanted.items() if "t25" in names}
+        assert {r["doc_id"]: r["similarity"] for r in found if r["license"] == "t25"} == pytest.approx(long)

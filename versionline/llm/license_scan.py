@@ -1,21 +1,23 @@
 """Find licence notices in documents by the Dice coefficient of word bigrams.
 
-A passage (a line, a paragraph or the whole text) and a licence template are
-both normalised to lower-case words.  With a and b different pairs of consecutive
-words, c of them in common, their similarity is 2 c / (a + b).  It cannot reach
-`s` unless a lies between s / (2 - s) and (2 - s) / s times b.  The same is asked
-of their lengths in words, which rules out most passages and templates before
-any pairs are compared.
+A passage is any run of words, across sentences, lines and paragraphs.  With a
+pairs of consecutive words in it, b in a licence template and c of them shared,
+each as often as both have it, their similarity is 2 c / (a + b).  It can only
+reach `s` if c is at least s / (2 - s) times b, and a at most (2 - s) / s times
+b.  The first bound rules out most documents and templates before any passage is
+formed; the second ends each passage.  A best passage starts and ends with a
+shared pair, so only these are tried.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from versionline.llm.common import read_table
+from versionline.sources.sinks import materialize
 
 SIMILARITY = 0.8
 
@@ -44,6 +46,25 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the "
         "above copyright notice and this permission notice appear in all copies."
     ),
+    "BSD text": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are "
+        "met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution."
+    ),
+    "BSD-3-Clause notice": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+    "Unlicense text": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or "
+        "distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."
+    ),
+    "LGPL-2.1-or-later header": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."
+    ),
+    "AGPL-3.0-or-later header": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    ),
     "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
     "GPL-3.0-or-later header": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
@@ -60,65 +81,104 @@ TEMPLATES = {
 }
 
 
-def _normalised(text: Column) -> Column:
-    """Lower-case words with single spaces; line breaks stay."""
-    return F.regexp_replace(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " "), " ?\n ?", "\n")
+def _pairs(text: Column) -> Column:
+    """All pairs of consecutive lower-case words of a text, in order."""
+    found = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.array_compact(F.zip_with(found, F.slice(found, 2, F.greatest(F.size(found), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b)))
+
 
+def _known_pairs(spark: SparkSession, templates: Mapping[str, str]) -> DataFrame:
+    """(license, pair, times, n): how often each pair occurs in a template, which
+    has n pairs."""
+    rows = spark.createDataFrame(list(templates.items()), "license string, text string")
+    pairs = rows.select("license", F.explode(_pairs(F.col("text"))).alias("pair"))
+    return pairs.groupBy("license", "pair").agg(F.count("*").alias("times")).withColumn("n", F.sum("times").over(Window.partitionBy("license")))
 
-def _bigrams(passage: Column) -> Column:
-    """The different pairs of consecutive words of a normalised passage."""
-    found = F.split(passage, " ")
-    pairs = F.zip_with(found, F.slice(found, 2, F.greatest(F.size(found), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.array_compact(pairs))
 
+def _promising(docs: DataFrame, known: DataFrame, least: float) -> DataFrame:
+    """(row, doc_id, pairs) of the documents that share enough pairs with some
+    template, wherever these are."""
+    per_template = known.groupBy("license").agg(F.collect_list("pair").alias("pairs"), F.max("n").alias("n"), (F.max("n") - F.count("*")).alias("repeated"))
+    found = [(row["pairs"], least * row["n"] - row["repeated"]) for row in per_template.collect()]
+    every = sorted({pair for pairs, _ in found for pair in pairs})
+    listed = lambda pairs: F.array(*map(F.lit, sorted(pairs)))
+    paired = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.explode(F.array(_pairs(F.col("text")))).alias("pairs"))
+    shared = paired.select("*", F.explode(F.array(F.array_intersect("pairs", listed(every)))).alias("shared"))
+    enough = F.lit(False)
+    for pairs, needed in found:
+        enough |= F.size(F.array_intersect("shared", listed(pairs))) >= needed
+    return shared.where((F.size("shared") > 0) & enough).drop("shared")
 
-def _count(passage: Column) -> Column:
-    """The number of pairs of consecutive words of a normalised passage."""
-    return F.length(passage) - F.length(F.replace(passage, F.lit(" "), F.lit("")))
 
+def _passages(shared: DataFrame, similarity: float) -> DataFrame:
+    """The best passage from each shared pair on, if it is similar enough.
 
-def _known_templates(spark: SparkSession, templates: Mapping[str, str]) -> list[tuple[str, int, list[str]]]:
-    """(name, number of pairs, pairs) of each template of two words or more."""
-    rows = spark.createDataFrame(list(templates.items()), "name string, text string")
-    clean = rows.select("name", F.trim(F.replace(_normalised(F.col("text")), F.lit("\n"), F.lit(" "))).alias("text"))
-    found = clean.select("name", _count(F.col("text")).alias("n"), _bigrams(F.col("text")).alias("pairs")).collect()
-    return sorted((row["name"], row["n"], row["pairs"]) for row in found if row["n"])
+    `shared` has row, doc_id, license, n, at (the pair's place in the text) and
+    before (the place from which on the template has no use for it, as it then
+    occurs too often).
+    """
+    least, most = similarity / (2 - similarity), (2 - similarity) / similarity
+    onwards = Window.partitionBy("row", "license", "n").orderBy("at")
+    # Whether enough shared pairs follow at all, before any are gathered.
+    reach = F.floor(most * F.col("n")) - 1
+    needed = F.greatest(F.lit(1), F.ceil(least * F.col("n")))
+    rank = shared.withColumn("rank", F.row_number().over(onwards))
+    nth = rank.select("row", "license", (F.col("rank") - needed + 1).alias("rank"), F.col("at").alias("nth_at"))
+    starts = rank.join(nth, ["row", "license", "rank"]).where(F.col("nth_at") - F.col("at") <= reach)
+    starts = starts.select("row", "license", F.col("at").alias("start"))
+    inside = (F.col("at") >= F.col("start")) & (F.col("at") - F.col("start") <= reach)
+    # Starts and pairs of a text meet by stretches as long as a passage can be.
+    stretch = lambda place: F.floor(place / (reach + 1))
+    widths = shared.select("license", "n").distinct()
+    begun = starts.join(F.broadcast(widths), "license").select("row", "license", "start", F.explode(F.array(stretch(F.col("start")), stretch(F.col("start")) + 1)).alias("stretch"))
+    met = begun.join(shared.withColumn("stretch", stretch(F.col("at"))), ["row", "license", "stretch"]).where(inside)
+    counted = F.coalesce(F.col("before"), F.lit(-1)) < F.col("start")
+    grown = Window.partitionBy("row", "license", "start").orderBy("at")
+    common = F.sum(counted.cast("int")).over(grown)
+    length = F.col("at") - F.col("start") + 1
+    runs = met.select("row", "doc_id", "license", "start", F.col("at").alias("end"), common.alias("common"), (2.0 * common / (length + F.col("n"))).alias("similarity"))
+    runs = runs.where(F.col("similarity") >= similarity)
+    return runs.groupBy("row", "doc_id", "license", "start").agg(F.max(F.struct("similarity", "common", F.col("end"))).alias("best")).select("row", "doc_id", "license", "start", "best.*")
+
+
+def _one_per_place(passages: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """Of passages in a group that overlap, directly or through others, the one
+    that is greatest in `order`; of equal ones, the first by name and start."""
+    in_text = Window.partitionBy(*group).orderBy("start", "end", "license")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    apart = passages.withColumn("apart", F.coalesce(reached < F.col("start"), F.lit(True)).cast("int"))
+    numbered = apart.withColumn("place", F.sum("apart").over(in_text))
+    key = F.struct(*[-F.col(name) for name in order], "license", "start")
+    return numbered.groupBy(*group, "place").agg(F.min_by(F.struct(*passages.columns), key).alias("best")).select("best.*")
 
 
 def licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, similarity: float = SIMILARITY) -> DataFrame:
     """Licence notices that documents (doc_id, text) contain.
 
     Returns (doc_id, license, similarity, passages): per document and template
-    the best similarity, from `similarity` up, and the number of passages that
-    reach it.  A passage that fits several templates counts for the most similar
-    one, ties for the first by name.  Templates of fewer than two words, and
-    documents without text, match nothing.
+    the best similarity, from `similarity` up, and the number of places.
+    Passages that overlap, directly or through others, are one place.  It counts
+    for the template that shares most pairs with its best passage there, then the
+    most similar, then the first by name.  Templates
+    of fewer than two words, and documents without text, match nothing.  Rows
+    with one doc_id, or none, are counted together.
     """
-    known = _known_templates(docs.sparkSession, templates)
-    if not known:
-        return docs.sparkSession.createDataFrame([], "doc_id long, license string, similarity double, passages long")
-    low = similarity / (2 - similarity)
-    fewest, most = min(n for _, n, _ in known) * low, max(n for _, n, _ in known) / low
-    clean = docs.select("doc_id", _normalised(F.col("text")).alias("clean"))
-    one_line = lambda part: F.trim(F.replace(part, F.lit("\n"), F.lit(" ")))
-    paragraphs = F.transform(F.split("clean", "\n\n+"), one_line)
-    lines = F.transform(F.split("clean", "\n"), lambda line: F.trim(line))
-    passages = F.array_distinct(F.concat(lines, paragraphs, F.array(one_line(F.regexp_replace("clean", "\n+", "\n")))))
-    comparable = F.filter(passages, lambda passage: _count(passage).between(fewest, most))
-    # Each step feeds an explode, which keeps later filters from repeating it.
-    parts = clean.select("doc_id", F.explode(comparable).alias("passage"))
-    sized = parts.select("doc_id", F.inline(F.array(F.struct(_count(F.col("passage")).alias("n"), _bigrams(F.col("passage")).alias("pairs")))))
-
-    def compared(name: str, size: int, pairs: list[str]) -> Column:
-        shared = F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs))))
-        found = F.struct((2.0 * shared / (F.size("pairs") + len(pairs))).alias("similarity"), F.lit(name).alias("license"))
-        return F.when(F.col("n").between(low * size, size / low), found)
-
-    # The greatest similarity; of equal ones, the first in the order of names.
-    every = F.array_compact(F.array(*[compared(*template) for template in known]))
-    best = F.aggregate(every, F.struct(F.lit(0.0).alias("similarity"), F.lit("").alias("license")), lambda a, b: F.when(b["similarity"] > a["similarity"], b).otherwise(a))
-    matched = sized.select("doc_id", F.inline(F.filter(F.array(best), lambda found: found["similarity"] >= similarity)))
-    return matched.groupBy("doc_id", "license").agg(F.max("similarity").alias("similarity"), F.count("*").alias("passages"))
+    spark = docs.sparkSession
+    known = _known_pairs(spark, templates)
+    # One row per pair of a template, so the size is known.
+    known = spark.createDataFrame(known.collect(), known.schema)
+    promising = _promising(docs, known, similarity / (2 - similarity))
+    pairs = promising.select("row", "doc_id", F.posexplode("pairs").alias("at", "pair")).join(F.broadcast(known), "pair")
+    # Within a passage, the pair is of use as often as the template has it.
+    same = Window.partitionBy("row", "license", "pair").orderBy("at")
+    times = sorted({row["times"] for row in known.select("times").distinct().collect()})
+    before = F.coalesce(*[F.when(F.col("times") == n, F.lag("at", n).over(same)) for n in times], F.lit(None).cast("int"))
+    shared = materialize(pairs.select("row", "doc_id", "license", "n", "at", before.alias("before")))
+    found = _passages(shared, similarity)
+    # First one passage per template and place, then one template per place.
+    best = _one_per_place(found, ["row", "license"], ["similarity", "common"])
+    named = _one_per_place(best, ["row"], ["common", "similarity"])
+    return named.groupBy("doc_id", "license").agg(F.max("similarity").alias("similarity"), F.count("*").alias("passages"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
