@@ -1,6 +1,7 @@
 """Plain statements of what the operators compute, without Spark."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -95,3 +96,35 @@ def best_dice(text, template):
             run[own[end]] += 1
             best = max(best, 2 * (run & other).total() / (end - start + 1 + size))
     return best
+
+
+class TrigramModel:
+    """Counts of all parts of trigrams, the start of a text being two blanks."""
+
+    def __init__(self, texts):
+        self.counts = sum((self.parts(text) for text in texts), Counter())
+        self.letters = {c for text in texts for c in text}
+        self.total = sum(map(len, texts))
+
+    @staticmethod
+    def parts(text):
+        padded, found = ["", "", *text], Counter()
+        for a, b, c in zip(padded, padded[1:], padded[2:], strict=False):
+            found.update([("abc", a, b, c), ("ab", a, b), ("bc", b, c), ("b", b), ("c", c)])
+        return found
+
+    def chance(self, before, c, own, scale):
+        """The chance of c after two characters, leaving out the text `own`."""
+        a, b = before
+        left = self.parts(own) if isinstance(own, str) else own
+        n = lambda *part: (self.counts[part] - left[part]) * scale
+        chance = 1 / (len(self.letters) + 1)
+        chance = (n("c", c) + 5 * chance) / ((self.total - sum(v for k, v in left.items() if k[0] == "c")) * scale + 5)
+        chance = (n("bc", b, c) + 5 * chance) / (n("b", b) + 5)
+        return (n("abc", a, b, c) + 5 * chance) / (n("ab", a, b) + 5)
+
+    def loss(self, text, own, scale):
+        """Mean loss per character."""
+        left = self.parts(own)
+        seen = Counter(zip(["", "", *text], ["", *text], text, strict=False))
+        return -sum(n * math.log(self.chance((a, b), c, left, scale)) for (a, b, c), n in seen.items()) / len(text)

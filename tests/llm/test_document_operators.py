@@ -241,11 +241,28 @@ def test_scores_separate_held_out_documents(spark, empty):
     got = {r["doc_id"]: r["score"] for r in language_model.cross_entropy_difference(docs, target).collect()}
     assert got.pop(5000) is None and got.pop(5001) is None
     assert max(got[i] for i in range(1, 200, 2)) < min(got[i] for i, _ in bad)
-    none = language_model.cross_entropy_difference(docs, target.limit(0))
-    assert none.where(F.abs("score") > 1e-6).count() == 0
     assert language_model.cross_entropy_difference(empty, target).count() == 0
 
 
+def test_losses_equal_a_plain_model(spark):
+    rnd = random.Random(14)
+    rows = [(i, "".join(rnd.choice("aab é😀") for _ in range(rnd.randrange(1, 40)))) for i in range(60)]
+    rows += [(60, None), (61, ""), (None, "ab"), (62, "ab" * 700_000), rows[4]]
+    docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, n_chars int, key string").repartition(3)
+    for wanted in (set(range(0, 60, 3)), set()):
+        found = language_model.cross_entropy_difference(docs, spark.createDataFrame([(i,) for i in [*wanted, None]], "doc_id long")).collect()
+        small = {(r["doc_id"], r["n_chars"]): (r["target_loss"], r["background_loss"]) for r in found}
+        texts = [(i, t or "") for i, t in rows]
+        models = [plain.TrigramModel([t for i, t in texts if i in wanted]), plain.TrigramModel([t for _, t in texts])]
+        models[0].letters = models[1].letters
+        scale = models[0].total / models[1].total or 1
+        assert sum(models[1].chance("ab", c, "", scale) for c in [*models[1].letters, "unknown"]) == pytest.approx(1)
+        assert len(found) == len(rows)
+        for i, text in texts:
+            losses = (models[0].loss(text, text if i in wanted else "", 1), models[1].loss(text, text, scale)) if text else (None, None)
+            assert small[i, len(text)] == pytest.approx(losses, abs=1e-9)
+
+
 def test_licence_notices(spark, empty):
     mit = license_scan.TEMPLATES["MIT text"]
     paragraphs = mit.replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")

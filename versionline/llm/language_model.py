@@ -1,14 +1,22 @@
 """Score documents by cross-entropy difference.
 
-Two character n-gram models, one of a target set and one of the whole corpus,
-share a vocabulary.  A document's score is its mean loss per character under
-the target model less that under the background model (Moore and Lewis, 2010):
-the lower, the more the text resembles the target.
-
-N-grams are counted in `SLOTS` hashed slots per order.  That bounds the models'
-size whatever the size of the corpus, so they can be sent to every task, while
-every text is counted whole.  The background counts are scaled to the size of
-the target set, so both models are smoothed alike.
+Two models of character trigrams, one of a target set and one of the whole
+corpus, share a vocabulary: all characters of the corpus and one unknown.  A
+document's score is its mean loss per character under the target model less that
+under the background model (Moore and Lewis, 2010): the lower, the more the text
+resembles the target.
+
+A character's chance after the two before it is
+
+    p(c | ab) = (n(abc) + k p(c | b)) / (n(ab) + k),
+
+and so on down to an equal chance for the whole vocabulary; a text starts after
+two blanks of its own.  Both models leave out the document that is scored, so
+none is judged by its own words.  Background counts are scaled to the size of the
+target set, so that both models are smoothed alike.
+
+All trigrams are counted exactly, in a table that grows with the corpus.  The
+documents' trigrams, each once per document, are joined to it.
 """
 
 from __future__ import annotations
@@ -17,114 +25,133 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from versionline.llm.common import read_table
+from versionline.sources.sinks import new_folder, write_snapshot
 
-ORDER = 3
-SLOTS = 1 << 18
-#: Weight of the next lower order, in counts.
+#: Weight of the next shorter context, in counts.
 BACK_OFF = 5.0
+#: A trigram is one number, with so many bits per character; 0 stands for a blank
+#: before the text.
+_BITS = 21
 _CHUNK = 1 << 20
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_SHIFT = np.uint64(64 - SLOTS.bit_length() + 1)
+_ROWS_AT_ONCE = 1 << 16
+#: The parts of a trigram abc whose counts the chances need.
+_PARTS = {"abc": lambda key: key, "ab": lambda key: key >> _BITS, "bc": lambda key: key & (1 << 2 * _BITS) - 1, "b": lambda key: (key >> _BITS) & (1 << _BITS) - 1, "c": lambda key: key & (1 << _BITS) - 1}
 
 
-def _slots(text: bytes) -> Iterator[np.ndarray]:
-    """For orders 1 to ORDER, the slot of the n-gram that ends at each character
-    after the first ORDER - 1 padding characters."""
-    codes = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
-    padded = np.concatenate([np.zeros(ORDER - 1, np.uint64), codes + np.uint64(1)])
-    grams = np.zeros(len(codes), np.uint64)
-    for back in range(ORDER):
-        grams = (grams + padded[ORDER - 1 - back : len(padded) - back]) * _FACTOR
-        grams ^= grams >> np.uint64(31)
-        yield ((grams * _FACTOR) >> _SHIFT).astype(np.int64)
+def _added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found, where = np.unique(keys, return_inverse=True)
+    return found, np.bincount(where, counts, len(found)).astype(np.int64)
 
 
-def _pieces(text: bytes) -> Iterator[bytes]:
-    """A text in parts of bounded size, cut between characters."""
-    at = 0
-    while at < len(text):
-        end = min(at + _CHUNK, len(text))
-        while end < len(text) and text[end] & 0xC0 == 0x80:
-            end += 1
-        yield text[at:end]
-        at = end
+def trigrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The different trigrams of a text, and how often each occurs."""
+    found, text = [], text or ""
+    for at in range(0, len(text), _CHUNK):
+        part = text[max(0, at - 2) : at + _CHUNK]
+        codes = np.frombuffer(part.encode("utf-32-le", "replace"), "<u4").astype(np.int64) + 1
+        codes = codes if at else np.concatenate([[0, 0], codes])
+        found.append(np.unique(codes[:-2] << 2 * _BITS | codes[1:-1] << _BITS | codes[2:], return_counts=True))
+    keys, counts = (np.concatenate(parts) for parts in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2
+    return (keys, counts) if len(found) < 2 else _added_up(keys, counts)
 
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """(slot, target, background): n-grams per slot in documents
-    (text, is_target).  Slots of order k start at (k - 1) * SLOTS."""
+def count_trigrams(docs: DataFrame) -> DataFrame:
+    """(key, target, background): how often each trigram occurs in the target
+    documents of `docs` (text, is_target), and in all."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, ORDER * SLOTS), np.int64)
         for batch in batches:
-            for text, target in zip(batch.column(0).cast(pa.binary()), batch.column(1), strict=True):
-                for piece in _pieces(text.as_py() or b""):
-                    for order, slots in enumerate(_slots(piece)):
-                        for row in (0, 1) if target.as_py() else (1,):
-                            np.add.at(counts[row], slots + order * SLOTS, 1)
-        used = np.flatnonzero(counts[1])
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])], ["slot", "target", "background"])
-
-    parts = docs.select("text", "is_target").mapInArrow(run, "slot long, target long, background long")
-    return parts.groupBy("slot").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def _models(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Both models' counts as (ORDER, SLOTS, 2), and their sizes.  At most
-    ORDER * SLOTS rows are collected, whatever the corpus."""
-    table = counts.toArrow()
-    models = np.zeros((ORDER * SLOTS, 2), np.float32)
-    for column, name in enumerate(("target", "background")):
-        models[table["slot"].to_numpy(), column] = table[name].to_numpy()
-    models = models.reshape(ORDER, SLOTS, 2)
-    target, background = models[0].sum(axis=0, dtype=np.float64)
-    models[:, :, 1] *= target / max(background, 1.0)
-    return models, np.array([target, target if background else 0.0], np.float32)
-
-
-def losses(models: np.ndarray, sizes: np.ndarray, text: bytes) -> tuple[float, float, int]:
-    """Summed loss in nats under the target and the background model, and the
-    number of characters.  `sizes` holds the number of characters each model has
-    counted."""
-    total, count = np.zeros(2), 0
-    for piece in _pieces(text):
-        context, chance = sizes, np.float32(1.0 / SLOTS)
-        for order, slots in enumerate(_slots(piece)):
-            seen = models[order].take(slots, axis=0)
-            chance = (seen + BACK_OFF * chance) / (np.maximum(context, seen) + BACK_OFF)
-            # The context of the next longer n-gram ends a character earlier.
-            context = np.concatenate([np.zeros((1, 2), np.float32), seen[:-1]])
-        total -= np.log(chance).sum(axis=0, dtype=np.float64)
-        count += len(chance)
-    return float(total[0]), float(total[1]), count
+            found = [(*trigrams(text), bool(mark)) for text, mark in zip(batch["text"].to_pylist(), batch["is_target"].to_pylist(), strict=True)]
+            keys = np.concatenate([k for k, _, _ in found])
+            counts = np.concatenate([n for _, n, _ in found])
+            every, background = _added_up(keys, counts)
+            _, target = _added_up(keys, np.concatenate([n * mark for _, n, mark in found]))
+            yield pa.RecordBatch.from_arrays([pa.array(every), pa.array(target), pa.array(background)], ["key", "target", "background"])
 
+    parts = docs.select("text", "is_target").mapInArrow(run, "key long, target long, background long")
+    return parts.groupBy("key").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
 
-def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
-    """Score documents (doc_id, text) against those named in `target_ids`.
 
-    Returns (doc_id, n_chars, target_loss, background_loss, score), losses per
-    character in nats.  Empty and NULL texts have n_chars 0 and NULL losses.  If
-    no target document has text, all scores are 0.
-    """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    marks = target_ids.select(F.col("doc_id").cast("long")).distinct().withColumn("is_target", F.lit(True))
-    # The named documents can be any share of the corpus, so neither side is sent whole to the tasks.
-    counts = count_ngrams(texts.join(marks.hint("merge"), "doc_id", "left"))
-    shared = docs.sparkSession.sparkContext.broadcast(_models(counts))
+def _with_parts(counts: DataFrame) -> DataFrame:
+    """Add the counts of the parts of each trigram, as target_ab and so on."""
+    mask = F.lit((1 << _BITS) - 1)
+    parts = {"ab": F.shiftright("key", _BITS), "bc": F.col("key").bitwiseAND(F.lit((1 << 2 * _BITS) - 1)), "b": F.shiftright("key", _BITS).bitwiseAND(mask), "c": F.col("key").bitwiseAND(mask)}
+    sums = [F.sum(model).over(Window.partitionBy(part)).alias(f"{model}_{name}") for name, part in parts.items() for model in ("target", "background")]
+    return counts.select("key", F.col("target").alias("target_abc"), F.col("background").alias("background_abc"), *sums)
+
+
+def _document_trigrams(docs: DataFrame) -> DataFrame:
+    """One row per row of `docs` (row, doc_id, text, is_target) and different
+    trigram, with the document's own counts of its parts.  A row without text
+    has one row with a NULL key."""
+    names = ["row", "doc_id", "is_target", "size", "key", *[f"own_{part}" for part in _PARTS]]
+
+    def joined(batch: pa.RecordBatch, found: list[tuple[int, list[np.ndarray]]]) -> pa.RecordBatch:
+        which = pa.array(np.repeat([at for at, _ in found], [len(columns[0]) for _, columns in found]))
+        same = [batch[name].take(which) for name in ("row", "doc_id", "is_target")]
+        size, key, *own = (np.concatenate(parts) for parts in zip(*(columns for _, columns in found), strict=True))
+        return pa.RecordBatch.from_arrays([*same, pa.array(size), pa.array(key, mask=size == 0), *map(pa.array, own)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [losses(*shared.value, text.as_py() or b"") for text in batch.column(1).cast(pa.binary())]
-            sizes = [size for *_, size in rows]
-            means = [pa.array([row[k] / row[2] if row[2] else None for row in rows], pa.float64()) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), *means], ["doc_id", "n_chars", "target_loss", "background_loss"])
+            found, rows = [], 0
+            for at, text in enumerate(batch["text"].to_pylist()):
+                keys, counts = trigrams(text)
+                own = []
+                for part in _PARTS.values():
+                    _, where = np.unique(part(keys), return_inverse=True)
+                    own.append(np.bincount(where, counts)[where].astype(np.int32))
+                columns = [np.full(len(keys), counts.sum()), keys, *own]
+                found.append((at, columns if len(keys) else [np.zeros(1, c.dtype) for c in columns]))
+                rows += len(found[-1][1][0])
+                if rows >= _ROWS_AT_ONCE:
+                    yield joined(batch, found)
+                    found, rows = [], 0
+            if found:
+                yield joined(batch, found)
+
+    return docs.select("row", "doc_id", "text", "is_target").mapInArrow(
+        run, "row long, doc_id long, is_target boolean, size long, key long, " + ", ".join(f"own_{part} int" for part in _PARTS)
+    )
+
+
+def _loss(model: str, own: Column, total: int, scale: float, vocabulary: int) -> Column:
+    """The summed loss of a trigram in a document; `own` says whether the model
+    has counted the document."""
+    left = lambda part: (F.col(f"{model}_{part}") - F.when(own, F.col(f"own_{part}")).otherwise(0)) * scale
+    everything = (F.lit(total) - F.when(own, F.col("size")).otherwise(0)) * scale
+    chance = F.lit(1.0 / vocabulary)
+    for part, context in (("c", everything), ("bc", left("b")), ("abc", left("ab"))):
+        chance = (left(part) + BACK_OFF * chance) / (context + BACK_OFF)
+    return -F.log(chance) * F.col("own_abc")
+
+
+def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """Score documents (doc_id, text) against those named in `target_ids`.
 
-    scored = texts.mapInArrow(run, "doc_id long, n_chars long, target_loss double, background_loss double")
-    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    Returns (doc_id, n_chars, target_loss, background_loss, score), losses per
+    character in nats.  Empty and NULL texts have n_chars 0 and NULL losses.
+    Repeated rows are scored each by itself.  If no target document has text, the
+    target model gives all characters equal chances.
+    """
+    spark = docs.sparkSession
+    marks = target_ids.select(F.col("doc_id").cast("long")).where("doc_id IS NOT NULL").distinct().withColumn("is_target", F.lit(True))
+    marked = docs.select(F.col("doc_id").cast("long"), "text").join(marks, "doc_id", "left").withColumn("is_target", F.col("is_target").isNotNull())
+    # Written as files, the table has a known size: Spark sends a small one to
+    # every task and shuffles by trigram for a large one.
+    counts = write_snapshot(_with_parts(count_trigrams(marked)), new_folder(spark, "trigrams"))
+    last = F.col("key").bitwiseAND(F.lit((1 << _BITS) - 1))
+    target, background, characters = (value or 0 for value in counts.agg(F.sum("target_abc"), F.sum("background_abc"), F.count_distinct(last)).first())
+    scale = target / background if target else 1.0
+    losses = [_loss("target", F.col("is_target"), target, 1.0, characters + 1), _loss("background", F.lit(True), background, scale, characters + 1)]
+    found = _document_trigrams(marked.withColumn("row", F.monotonically_increasing_id())).join(counts, "key", "left")
+    sums = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("size").alias("n_chars"), *[F.sum(loss).alias(name) for loss, name in zip(losses, ("target", "background"), strict=True)])
+    means = [F.try_divide(F.col(name), F.col("n_chars")).alias(f"{name}_loss") for name in ("target", "background")]
+    return sums.select("doc_id", "n_chars", *means).withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,12 +7,14 @@ The solution tilts the odds of a document exponentially in its size,
 
     rate = m / (1 + (m - 1) exp(-tilt * size)),   m = MAX_COPIES,
 
-with one tilt per source.  With the tilt that gives documents of size s the rate
-target / source size, all other documents err to the same side if s is the
-smallest size, and to the other if it is the largest.  So the tilt sought belongs
-to a size between the two, found by halving.  Rates depend on source and size
-only, so the documents first shrink to one row per (source, size).  The rates are
-then rounded into whole copies.
+with one tilt per source, the dual variable of its target.  Newton's method finds
+all tilts at once; each step adds up the words taken, and how they change, over
+all documents.  With the tilt that gives documents of size s the rate target /
+source size, all other documents err to the same side if s is the smallest size,
+and to the other if it is the largest.  So the tilt sought belongs to a size
+between the two.  A step that would leave this bracket halves it instead.  Rates
+depend on source and size only, so the documents first shrink to one row per
+(source, size).  The rates are then rounded into whole copies.
 """
 
 from __future__ import annotations
@@ -25,8 +27,11 @@ from versionline.sources.sinks import materialize
 
 MAX_COPIES = 3
 WEIGHTS = (1.0, 2.0, 3.0)
-#: So many halvings leave an interval that doubles hardly tell apart.
-HALVINGS = 50
+#: Newton's method ends when the rates miss no target by more than this share of
+#: it, which is less than rounding to whole copies changes.
+TOLERANCE = 1e-7
+#: Halving alone narrows any bracket to what doubles can tell apart in so many steps.
+MAX_STEPS = 60
 #: Passes that fit whole copies to the target before the next look whether any
 #: copy still fits; each leaves less than half the gap.
 FITTING_STEPS = 6
@@ -62,24 +67,41 @@ def _rate(tilt: Column, size: Column) -> Column:
     return MAX_COPIES / (1 + (MAX_COPIES - 1) * F.exp(-tilt * size))
 
 
+def _newton_step(cells: DataFrame, tilts: DataFrame) -> DataFrame:
+    """One step for every source whose rates still miss the target.
+
+    `tilts` has, per place, the bracket `low` to `high` of the logarithm of the
+    size sought, and `at` within it.
+    """
+    tilt = F.col("odds") / F.exp("at")
+    rate = _rate(tilt, F.col("size"))
+    # Sums of decimals don't depend on their order, so reruns agree.
+    exact = lambda value: F.sum(value.cast("decimal(38,9)")).cast("double")
+    tokens = F.col("docs") * F.col("size")
+    change = -tilt * F.col("size") * tokens * rate * (1 - rate / MAX_COPIES)
+    sums = cells.where("size > 0").join(tilts, "place").groupBy("place", "target", "odds", "low", "high", "at").agg(exact(tokens * rate).alias("taken"), exact(change).alias("slope"))
+    gap = F.col("taken") - F.col("target")
+    rising = (gap > 0) == (F.col("odds") > 0)
+    bracket = sums.withColumns({"low": F.when(rising, F.col("at")).otherwise(F.col("low")), "high": F.when(rising, F.col("high")).otherwise(F.col("at")), "gap": gap})
+    newton = F.col("at") - F.try_divide("gap", "slope")
+    inside = (newton > F.col("low")) & (newton < F.col("high"))
+    reached = F.abs("gap") <= TOLERANCE * F.col("target")
+    following = F.when(reached, F.col("at")).when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2)
+    return bracket.select("place", "odds", "low", "high", following.alias("at"), (reached | (F.col("high") - F.col("low") < 1e-12)).alias("reached"))
+
+
 def _tilted_rates(cells: DataFrame) -> DataFrame:
     """Add `rate` to (place, size, docs, target) rows."""
-    tokens = (F.col("docs") * F.col("size")).cast("double").alias("tokens")
-    # In a fixed order, so that reruns add up to the same.
-    classes = F.array_sort(F.collect_list(F.struct(F.col("size").cast("double").alias("size"), tokens))).alias("classes")
-    sources = cells.where("size > 0").groupBy("place").agg(
-        classes, F.first("target").alias("target"), F.sum(tokens).alias("all"), F.log(F.min("size")).alias("low"), F.log(F.max("size")).alias("high")
-    )
-    share = F.greatest(F.col("target") / F.col("all"), F.lit(1e-18))
-    sources = sources.withColumn("odds", F.log((MAX_COPIES - 1) * share / F.greatest(MAX_COPIES - share, F.lit(1e-18))))
-
-    def halve(at: Column, step: Column) -> Column:
-        taken = F.aggregate("classes", F.lit(0.0), lambda total, c: total + c["tokens"] * _rate(F.col("odds") / F.exp(at), c["size"]))
-        up = (taken > F.col("target")) == (F.col("odds") > 0)
-        return at + F.when(up, 1.0).otherwise(-1.0) * (F.col("high") - F.col("low")) * F.pow(F.lit(0.5), step + 1)
-
-    size = F.exp(F.aggregate(F.sequence(F.lit(1), F.lit(HALVINGS)), (F.col("low") + F.col("high")) / 2, halve))
-    tilts = sources.select("place", (F.col("odds") / size).alias("tilt"))
+    tokens = F.sum(F.col("docs") * F.col("size"))
+    sources = cells.where("size > 0").groupBy("place").agg((F.first("target") / tokens).alias("share"), F.log(F.min("size")).alias("low"), F.log(F.max("size")).alias("high"))
+    share = F.greatest("share", F.lit(1e-18))
+    odds = F.log((MAX_COPIES - 1) * share / F.greatest(MAX_COPIES - share, F.lit(1e-18)))
+    tilts = materialize(sources.select("place", odds.alias("odds"), "low", "high", ((F.col("low") + F.col("high")) / 2).alias("at"), F.lit(False).alias("reached")))
+    for _ in range(MAX_STEPS):
+        if tilts.where("NOT reached").isEmpty():
+            break
+        tilts = materialize(_newton_step(cells, tilts.drop("reached")))
+    tilts = tilts.select("place", (F.col("odds") / F.exp("at")).alias("tilt"))
     return cells.join(tilts, "place", "left").select(*[cells[c] for c in cells.columns], _rate(F.coalesce("tilt", F.lit(0.0)), cells["size"]).alias("rate"))
 
 
@@ -125,7 +147,8 @@ def _with_copies(rows: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     targets = materialize(source_targets(buckets.select("source", (F.col("docs") * F.col("size")).alias("size")), weights))
     named = targets.select(name, "place", "source_size", "target")
     cells = buckets.groupBy("name", "size").agg(F.sum("docs").alias("docs")).join(named, "name")
-    solved = _whole_copies(_tilted_rates(cells.select("place", "size", "docs", "target"))).join(named, "place")
+    cells = materialize(cells.select("place", "size", "docs", "target"))
+    solved = _whole_copies(_tilted_rates(cells)).join(named, "place")
     earlier = Window.partitionBy("name", "size").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = buckets.select("name", "size", "bucket", F.coalesce(F.sum("docs").over(earlier), F.lit(0)).alias("offset")).join(solved, ["name", "size"])
     in_bucket = Window.partitionBy("name", "size", "bucket").orderBy("mark")
