@@ -249,8 +249,8 @@ def test_losses_equal_a_plain_model(spark):
     rows = [(i, "".join(rnd.choice("aab é😀") for _ in range(rnd.randrange(1, 40)))) for i in range(60)]
     rows += [(60, None), (61, ""), (None, "ab"), (62, "ab" * 700_000), rows[4]]
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, n_chars int, key string").repartition(3)
-    for wanted in (set(range(0, 60, 3)), set()):
-        found = language_model.cross_entropy_difference(docs, spark.createDataFrame([(i,) for i in [*wanted, None]], "doc_id long")).collect()
+    for wanted, frequent in ((set(range(0, 60, 3)), 10**6), (set(range(0, 60, 3)), 20), (set(), 10**6)):
+        found = language_model.cross_entropy_difference(docs, spark.createDataFrame([(i,) for i in [*wanted, None]], "doc_id long"), frequent).collect()
         small = {(r["doc_id"], r["n_chars"]): (r["target_loss"], r["background_loss"]) for r in found}
         texts = [(i, t or "") for i, t in rows]
         models = [plain.TrigramModel([t for i, t in texts if i in wanted]), plain.TrigramModel([t for _, t in texts])]

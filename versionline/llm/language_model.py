@@ -16,7 +16,8 @@ none is judged by its own words.  Background counts are scaled to the size of th
 target set, so that both models are smoothed alike.
 
 All trigrams are counted exactly, in a table that grows with the corpus.  The
-documents' trigrams, each once per document, are joined to it.
+documents' trigrams, each once per document, are joined to it: the most frequent
+ones, a bounded number, where the documents are, and only the rest by a shuffle.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ BACK_OFF = 5.0
 #: before the text.
 _BITS = 21
 _CHUNK = 1 << 20
+#: Trigrams whose counts are sent to every task, about 100 bytes each.
+FREQUENT = 400_000
 _ROWS_AT_ONCE = 1 << 16
 #: The parts of a trigram abc whose counts the chances need.
 _PARTS = {"abc": lambda key: key, "ab": lambda key: key >> _BITS, "bc": lambda key: key & (1 << 2 * _BITS) - 1, "b": lambda key: (key >> _BITS) & (1 << _BITS) - 1, "c": lambda key: key & (1 << _BITS) - 1}
@@ -130,7 +133,19 @@ def _loss(model: str, own: Column, total: int, scale: float, vocabulary: int) ->
     return -F.log(chance) * F.col("own_abc")
 
 
-def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
+def _joined(found: DataFrame, counts: DataFrame, rows: int, frequent: int) -> DataFrame:
+    """The documents' trigrams with their counts."""
+    if rows <= frequent:
+        return found.join(F.broadcast(counts), "key", "left")
+    # Fewer than `frequent` trigrams occur more often than this.
+    often = counts.agg(F.percentile_approx("background_abc", 1 - frequent / rows, 10_000)).first()[0]
+    near = found.join(F.broadcast(counts.where(F.col("background_abc") > often)), "key", "left")
+    settled = F.col("key").isNull() | F.col("background_abc").isNotNull()
+    rare = near.where(~settled).select(found.columns).join(counts.where(F.col("background_abc") <= often), "key")
+    return near.where(settled).unionByName(rare)
+
+
+def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """Score documents (doc_id, text) against those named in `target_ids`.
 
     Returns (doc_id, n_chars, target_loss, background_loss, score), losses per
@@ -138,17 +153,15 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
     Repeated rows are scored each by itself.  If no target document has text, the
     target model gives all characters equal chances.
     """
-    spark = docs.sparkSession
     marks = target_ids.select(F.col("doc_id").cast("long")).where("doc_id IS NOT NULL").distinct().withColumn("is_target", F.lit(True))
     marked = docs.select(F.col("doc_id").cast("long"), "text").join(marks, "doc_id", "left").withColumn("is_target", F.col("is_target").isNotNull())
-    # Written as files, the table has a known size: Spark sends a small one to
-    # every task and shuffles by trigram for a large one.
-    counts = write_snapshot(_with_parts(count_trigrams(marked)), new_folder(spark, "trigrams"))
+    counts = write_snapshot(_with_parts(count_trigrams(marked)), new_folder(docs.sparkSession, "trigrams"))
     last = F.col("key").bitwiseAND(F.lit((1 << _BITS) - 1))
-    target, background, characters = (value or 0 for value in counts.agg(F.sum("target_abc"), F.sum("background_abc"), F.count_distinct(last)).first())
+    sums = counts.agg(F.count("*"), F.sum("target_abc"), F.sum("background_abc"), F.count_distinct(last)).first()
+    rows, target, background, characters = (value or 0 for value in sums)
     scale = target / background if target else 1.0
     losses = [_loss("target", F.col("is_target"), target, 1.0, characters + 1), _loss("background", F.lit(True), background, scale, characters + 1)]
-    found = _document_trigrams(marked.withColumn("row", F.monotonically_increasing_id())).join(counts, "key", "left")
+    found = _joined(_document_trigrams(marked.withColumn("row", F.monotonically_increasing_id())), counts, rows, frequent)
     sums = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("size").alias("n_chars"), *[F.sum(loss).alias(name) for loss, name in zip(losses, ("target", "background"), strict=True)])
     means = [F.try_divide(F.col(name), F.col("n_chars")).alias(f"{name}_loss") for name in ("target", "background")]
     return sums.select("doc_id", "n_chars", *means).withColumn("score", F.col("target_loss") - F.col("background_loss"))
