@@ -2,6 +2,7 @@
 
 import io
 import pathlib
+import random
 import tempfile
 
 import pytest
@@ -40,7 +41,7 @@ def test_near_copies_on_one_host_keep_their_text(spark):
 def test_names_of_parts_and_of_layouts(html):
     # Made-up pages; their names mark asides in some places and the layout in others.
     tree = html_wrappers.parse(html)
-    assert html_wrappers.main_text(tree, html_wrappers.wrapper(tree, 1)) == "T\na"
+    assert html_wrappers.main_text(tree) == "T\na"
 
 
 @pytest.mark.parametrize(
@@ -56,7 +57,51 @@ def test_names_of_parts_and_of_layouts(html):
 )
 def test_articles_are_kept_whatever_holds_them(html):
     tree = html_wrappers.parse(html)
-    assert html_wrappers.main_text(tree, html_wrappers.wrapper(tree, 0)) == "T\na"
+    assert html_wrappers.main_text(tree) == "T\na"
+
+
+def _merged(pages):
+    whole = html_wrappers.Wrapper.of_page(html_wrappers.parse(pages[0]))
+    for page in pages[1:]:
+        whole.merge(html_wrappers.Wrapper.of_page(html_wrappers.parse(page)))
+    return whole
+
+
+def test_fixed_texts_go_by_the_wrapper():
+    """Made-up pages of plain elements: no name tells the menu, notice and footer."""
+    draw = random.Random(4)
+    pages, expected = [], []
+    for n in range(60):
+        blocks = [f"Text {n} {k} {draw.random()}" for k in range(draw.randint(1, 12))]
+        expected.append("\n".join([f"Title {n}", *blocks]))
+        shown = [f"<{tag}>{text}</{tag}>" for text in blocks for tag in [draw.choice(["p", "p", "h2", "blockquote"])]]
+        if n % 6:  # some pages go without the notice
+            shown.insert(draw.randint(0, len(shown)), "<p>We use cookies.</p>")
+        pages.append(f"<div><div>Home</div><div>News</div></div><div class='post-{n} topic{n % 7}x'><h1>Title {n}</h1>{''.join(shown)}</div><div>All rights reserved</div>")
+    pages.append("")  # an empty page spoils nothing
+    trees = [html_wrappers.parse(page) for page in pages]
+    template = _merged(pages).template()
+    assert [html_wrappers.main_text(tree, template) for tree in trees] == [*expected, ""]
+    # Without the wrapper, these texts stay.
+    assert all("All rights reserved" in html_wrappers.main_text(tree) for tree in trees[:-1])
+
+
+def test_template_text_elsewhere_is_content():
+    pages = [f"<div>Acme</div><ul><li>{n}</li><li>Acme</li></ul>" if n == 3 else f"<div>Acme</div><ul><li>{n}</li></ul>" for n in range(8)]
+    assert html_wrappers.main_text(html_wrappers.parse(pages[3]), _merged(pages).template()) == "3\nAcme"
+
+
+def test_wrappers_stay_small():
+    """However many pages and class names there are."""
+    page = "<h1>{n}</h1>" + "".join(f"<div class='c{{n}}-{k}'><p>{{n}} {k}</p></div>" for k in range(20)) + "<p>Fixed</p>"
+    few, many = (_merged([page.format(n=n) for n in range(count)]) for count in (50, 500))
+    sizes = [sum(len(slot.texts) for slot in whole.root.walk()) for whole in (few, many)]
+    assert max(sizes) <= 2 * html_wrappers.KEPT_PER_BLOCK * 22
+    assert [len(slot.texts) for slot in many.template().walk() if slot.texts] == [1]
+
+
+def test_no_pages(spark):
+    assert html_wrappers.extract_articles(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
 
 
 @pytest.fixture(scope="module")
