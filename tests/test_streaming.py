@@ -114,18 +114,18 @@ def test_late_rows_are_dropped_after_window_closes(spark):
 
 
 def test_uncommitted_and_replayed_attempts(spark):
-    from versionline.streaming.feed import _Epoch, _read_committed
+    from versionline.streaming.feed import Epoch, read_committed
 
     out = tempfile.mkdtemp(prefix="epochs-", dir="/tmp")
     rows = spark.createDataFrame([(1,), (2,)], "x bigint")
-    first = _Epoch(spark, out, 0)
+    first = Epoch(spark, out, 0)
     first.part("p", rows)
     first.commit()
     # An attempt at epoch 1 that stopped before committing is never read.
-    _Epoch(spark, out, 1).part("p", rows)
+    Epoch(spark, out, 1).part("p", rows)
     # Epoch 0 replayed after a restart and committed again: read once.
-    again = _Epoch(spark, out, 0)
+    again = Epoch(spark, out, 0)
     again.part("p", rows)
     again.commit()
-    got = _read_committed(spark, out, "p", "x bigint")
+    got = read_committed(spark, out, "p", "x bigint")
     assert sorted(r["x"] for r in got.collect()) == [1, 2]

@@ -21,6 +21,8 @@ _MODULES = [
     "versionline.plans.retraction",
     "versionline.plans.star",
     "versionline.plans.sequential",
+    "versionline.plans.upkeep",
+    "versionline.streaming.events",
     "versionline.streaming.feed",
 ]
 

@@ -23,6 +23,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from versionline.operators import merge as M
 from versionline.plans.feed import CONTENT, read_if_present
@@ -35,9 +36,11 @@ _INDEX = "epoch bigint, attempt string, buckets array<int>, committed_at timesta
 _TAGS = ["_epoch", "_attempt"]
 
 
-def read_feed_stream(spark: SparkSession, source: str, file_glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+def read_feed_stream(
+    spark: SparkSession, source: str, file_glob: str | None = None, files_per_trigger: int | None = None, schema: StructType = UPDATES_SCHEMA
+) -> DataFrame:
     """The feed as a stream of Parquet files under `source` (a folder)."""
-    reader = spark.readStream.schema(UPDATES_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
@@ -45,22 +48,22 @@ def read_feed_stream(spark: SparkSession, source: str, file_glob: str | None = N
     return reader.parquet(source)
 
 
-def table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The `address_updates` table of a folder of tables, read as a stream.
+def table_stream(spark: SparkSession, tables_dir: str, name: str = "address_updates", schema: StructType = UPDATES_SCHEMA) -> DataFrame:
+    """A table of a folder of tables (default: the feed), read as a stream.
 
     The table is a folder of files or a single file, on any file system that
     Spark reads.  A table that is missing or has no files raises an error."""
-    path = table_path(tables_dir, "address_updates")
+    path = table_path(tables_dir, name)
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = place.getFileSystem(spark._jsc.hadoopConfiguration())
     if not files.exists(place) or files.getContentSummary(place).getFileCount() == 0:
         raise FileNotFoundError(f"no feed files at {path}")
     if files.getFileStatus(place).isDirectory():
-        return read_feed_stream(spark, path)
-    return read_feed_stream(spark, tables_dir, file_glob=os.path.basename(path))
+        return read_feed_stream(spark, path, schema=schema)
+    return read_feed_stream(spark, tables_dir, file_glob=os.path.basename(path), schema=schema)
 
 
-def _run(stream_writer, checkpoint: str) -> None:
+def run_to_end(stream_writer, checkpoint: str) -> None:
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -71,7 +74,7 @@ def _tag(epoch: int, attempt: str) -> str:
     return f"{epoch:012d}-{attempt}"
 
 
-class _Epoch:
+class Epoch:
     """One attempt at publishing one epoch."""
 
     def __init__(self, spark: SparkSession, out_dir: str, epoch: int):
@@ -106,7 +109,7 @@ def _committed(spark: SparkSession, out_dir: str) -> DataFrame | None:
     )
 
 
-def _read_committed(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame | None:
+def read_committed(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame | None:
     """Rows of part `name` from committed attempts only."""
     committed = _committed(spark, out_dir)
     parts = read_if_present(spark, os.path.join(out_dir, name), f"{schema}, _epoch bigint, _attempt string, step string")
@@ -115,7 +118,7 @@ def _read_committed(spark: SparkSession, out_dir: str, name: str, schema: str) -
     return parts.join(committed.select(*_TAGS), _TAGS, "left_semi").drop(*_TAGS, "step")
 
 
-def _published(spark: SparkSession, out_dir: str, buckets: Buckets, below: int | None = None) -> dict[int, str]:
+def published_folders(spark: SparkSession, out_dir: str, buckets: Buckets, below: int | None = None) -> dict[int, str]:
     """Where each bucket of the published table lies, as of the newest committed
     epoch (older than `below`)."""
     committed = _committed(spark, out_dir)
@@ -132,14 +135,14 @@ def _published(spark: SparkSession, out_dir: str, buckets: Buckets, below: int |
 
 # ------------------------------------------------------------ history merge
 
-_UPDATES_DDL = (
+UPDATES_DDL = (
     "Id bigint, firstName string, lastName string, address string, movedIn string, "
     "batch_id bigint, captured_at timestamp"
 )
 _HISTORY_COLUMNS = ["Id", "firstName", "lastName", "address", "movedIn", "movedOut", "status"]
 
 
-def _stored_buckets(spark: SparkSession, history: DataFrame, out_dir: str, buckets: Buckets) -> dict[int, str]:
+def stored_buckets(spark: SparkSession, history: DataFrame, out_dir: str, buckets: Buckets) -> dict[int, str]:
     """The stored history in buckets, written when first asked for."""
     index = os.path.join(out_dir, "stored", "index")
     known = read_if_present(spark, os.path.join(index, "*"), "path string, buckets array<int>")
@@ -167,31 +170,31 @@ def merge_stream(
     stored_history = history.select(*_HISTORY_COLUMNS)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        e = _Epoch(spark, out_dir, epoch)
+        e = Epoch(spark, out_dir, epoch)
         accepted = M.accepted_updates(batch).select(*UPDATES_SCHEMA.fieldNames())
         e.part("quarantine", M.rejected_updates(batch))
         e.part("log", buckets.add(accepted), (buckets.column,))
-        log = _read_committed(spark, out_dir, "log", f"{_UPDATES_DDL}, {buckets.column} int")
+        log = read_committed(spark, out_dir, "log", f"{UPDATES_DDL}, {buckets.column} int")
         before, stored = stored_history, stored_history
-        folders = _published(spark, out_dir, buckets, below=epoch)
+        folders = published_folders(spark, out_dir, buckets, below=epoch)
         if folders:
             changed = buckets.of(accepted)
             before = read_buckets(spark, folders, stored_history.schema, changed)
-            stored = read_buckets(spark, _stored_buckets(spark, stored_history, out_dir, buckets), stored_history.schema, changed)
+            stored = read_buckets(spark, stored_buckets(spark, stored_history, out_dir, buckets), stored_history.schema, changed)
             log = log.where(F.col(buckets.column).isin(changed))
         log = accepted if log is None else log.drop(buckets.column).unionByName(accepted)
         touched = M.touched_keys(accepted)
         rebuilt = M.scd2_merge_timeline(stored.join(touched, "Id", "left_semi"), log.join(touched, "Id", "left_semi"))
         e.publish(before.join(touched, "Id", "left_anti").unionByName(rebuilt.select(*_HISTORY_COLUMNS)), buckets)
 
-    _run(feed.writeStream.foreachBatch(apply), checkpoint)
-    folders = _published(spark, out_dir, buckets)
+    run_to_end(feed.writeStream.foreachBatch(apply), checkpoint)
+    folders = published_folders(spark, out_dir, buckets)
     return read_buckets(spark, folders, stored_history.schema) if folders else stored_history
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """Rejected feed rows of a merge stream's committed micro-batches."""
-    return _read_committed(spark, out_dir, "quarantine", f"{_UPDATES_DDL}, reason string")
+    return read_committed(spark, out_dir, "quarantine", f"{UPDATES_DDL}, reason string")
 
 
 def streaming_history_merge(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -210,12 +213,12 @@ def current_stream(
     base = current_rows(history).withColumn("origin", F.lit(0)).select(*CURRENT_COLUMNS, "origin")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        folders = _published(spark, out_dir, buckets, below=epoch)
+        folders = published_folders(spark, out_dir, buckets, below=epoch)
         before = read_buckets(spark, folders, base.schema, buckets.of(M.accepted_updates(batch))) if folders else base
-        _Epoch(spark, out_dir, epoch).publish(upsert_current(before, batch), buckets)
+        Epoch(spark, out_dir, epoch).publish(upsert_current(before, batch), buckets)
 
-    _run(feed.writeStream.foreachBatch(apply), checkpoint)
-    folders = _published(spark, out_dir, buckets)
+    run_to_end(feed.writeStream.foreachBatch(apply), checkpoint)
+    folders = published_folders(spark, out_dir, buckets)
     return (read_buckets(spark, folders, base.schema) if folders else base).select(*CURRENT_COLUMNS)
 
 
@@ -235,11 +238,11 @@ _FIRST_DDL = (
 
 def _changes(agg: DataFrame, spark: SparkSession, out_dir: str, checkpoint: str, mode: str) -> None:
     def apply(batch: DataFrame, epoch: int) -> None:
-        e = _Epoch(spark, out_dir, epoch)
+        e = Epoch(spark, out_dir, epoch)
         e.part("changes", batch)
         e.commit()
 
-    _run(agg.writeStream.outputMode(mode).foreachBatch(apply), checkpoint)
+    run_to_end(agg.writeStream.outputMode(mode).foreachBatch(apply), checkpoint)
 
 
 def dedupe_stream(spark: SparkSession, feed: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
@@ -252,13 +255,13 @@ def dedupe_stream(spark: SparkSession, feed: DataFrame, out_dir: str, checkpoint
     """
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        e = _Epoch(spark, out_dir, epoch)
+        e = Epoch(spark, out_dir, epoch)
         firsts = batch.groupBy(*CONTENT).agg(F.min("batch_id").alias("first_batch_id"), F.min("captured_at").alias("first_captured_at"))
         e.part("changes", firsts)
         e.commit()
 
-    _run(feed.writeStream.foreachBatch(apply), checkpoint)
-    changes = _read_committed(spark, out_dir, "changes", _FIRST_DDL)
+    run_to_end(feed.writeStream.foreachBatch(apply), checkpoint)
+    changes = read_committed(spark, out_dir, "changes", _FIRST_DDL)
     if changes is None:
         return spark.createDataFrame([], _FIRST_DDL)
     return changes.groupBy(*CONTENT).agg(
@@ -285,7 +288,7 @@ def hourly_stream(spark: SparkSession, feed: DataFrame, batches: DataFrame, out_
         F.count(F.lit(1)).alias("rows")
     )
     _changes(counts, spark, out_dir, checkpoint, "update")
-    changes = _read_committed(spark, out_dir, "changes", _HOURLY_DDL)
+    changes = read_committed(spark, out_dir, "changes", _HOURLY_DDL)
     if changes is None:
         return spark.createDataFrame([], _HOURLY_DDL)
     # Totals only grow, so the newest total of a window is its largest.
@@ -312,7 +315,7 @@ def late_drop_stream(spark: SparkSession, feed: DataFrame, out_dir: str, checkpo
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "rows")
     )
     _changes(counts, spark, out_dir, checkpoint, "append")
-    closed = _read_committed(spark, out_dir, "changes", _CLOSED_DDL)
+    closed = read_committed(spark, out_dir, "changes", _CLOSED_DDL)
     if closed is None:
         return spark.createDataFrame([], _CLOSED_DDL)
     return closed
