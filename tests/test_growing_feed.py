@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql.types import StructType
 
 from versionline.operators.merge import scd2_merge_timeline
 from versionline.plans import facts
@@ -13,7 +14,7 @@ from versionline.plans.feed import ingest_update_feed
 from versionline.plans.profiles import collapse_repeated_addresses
 from versionline.plans.sequential import apply_batches
 from versionline.sources import BATCHES_SCHEMA, HISTORY_SCHEMA, UPDATES_SCHEMA
-from versionline.sources.buckets import Buckets
+from versionline.sources.buckets import Buckets, LayeredTable
 from versionline.streaming import feed as streams
 
 from helpers import bag
@@ -117,3 +118,20 @@ def test_steps_write_only_the_buckets_they_change(spark):
     for folder in (out, current):
         first, *later = _written(f"{folder}/published")
         assert first == Buckets().count and later == [1, 0]
+
+
+def test_a_table_changed_step_by_step(spark):
+    # Made-up clients in one bucket; each step gives some of them new rows.
+    folder = tempfile.mkdtemp(prefix="layers-", dir="/tmp")
+    table, want, unnamed, sizes = LayeredTable(StructType.fromDDL("Id bigint, value bigint"), Buckets(1)), {}, [], []
+    for step in range(9):
+        clients = range(200) if step == 0 else range(7 * step, 7 * step + 10)
+        now = {client: [1000 * step + copy for copy in range(1 + client % 2)] for client in clients}
+        want |= now
+        unnamed.append((None, step))
+        rows = [(client, value) for client, values in now.items() for value in values] + [(None, step)]
+        touched = spark.createDataFrame([(client,) for client in [*clients, None]], "Id bigint")
+        table = table.replace(spark.createDataFrame(rows, table.schema), touched, f"{folder}/{step}")
+        assert bag(table.read(spark).collect()) == bag([(client, value) for client, values in want.items() for value in values] + unnamed)
+        sizes.append(spark.read.parquet(f"{folder}/{step}").count())
+    assert sizes[0] == 301 and max(sizes[1:]) < 301 // 2 and len(table.layers) <= 4

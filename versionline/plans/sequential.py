@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from versionline.operators import merge as M
 from versionline.plans.feed import read_if_present
 from versionline.sources import new_folder, read_batches, read_history, read_updates
-from versionline.sources.buckets import Buckets, read_buckets
+from versionline.sources.buckets import LAYERS_DDL, Buckets, LayeredTable
 
-_RECORD = "batch_id bigint, path string, built_on string, buckets array<int>"
+_RECORD = f"batch_id bigint, path string, built_on string, layers {LAYERS_DDL}"
 _STAGED = "batch_id bigint, path string"
 
 
@@ -58,11 +58,11 @@ def apply_batches(
     buckets: Buckets = Buckets(),
 ) -> DataFrame:
     """Apply each batch's rows with the timeline merge to the history produced
-    so far.  The history is kept in buckets of clients; each batch writes those
-    that it changes to its own folder.
+    so far.  The first batch writes the whole history; each later one writes only
+    the clients that it reports, to its own folder.
 
-    `state_dir/applied` records each batch with the buckets it wrote and the step
-    it was built on.  A later call with the same `state_dir` follows these
+    `state_dir/applied` records each batch with the layers of the history after it
+    and the step it was built on.  A later call with the same `state_dir` follows these
     records along the current order of batches and goes on from where they end.
     New batches are applied after the others; if one turns out to have arrived
     before some that are applied already, the work resumes from the history
@@ -72,28 +72,27 @@ def apply_batches(
     order = batch_order(updates, batches)
     staged = _stage_new_batches(spark, updates, state_dir)
     record = read_if_present(spark, os.path.join(state_dir, "applied", "*"), _RECORD)
-    steps = {} if record is None else {(r["built_on"], r["batch_id"]): (r["path"], r["buckets"]) for r in record.collect()}
-    path, folders, done = "", {}, 0
+    steps = {} if record is None else {(r["built_on"], r["batch_id"]): (r["path"], r["layers"]) for r in record.collect()}
+    path, table, done = "", LayeredTable(history.schema, buckets), 0
     for batch_id in order:
         if (path, batch_id) in steps:
-            path, written = steps[path, batch_id]
-            folders |= buckets.folders(path, written)
+            path, layers = steps[path, batch_id]
+            table = table.with_layers(layers)
             continue
         if max_batches is not None and done >= max_batches:
             break
         feed = spark.read.schema(updates.schema).parquet(staged[batch_id]).select(*updates.columns)
         feed = feed.where(F.col("batch_id") == F.lit(batch_id))
-        # The first step puts the whole history into buckets.
-        current = read_buckets(spark, folders, history.schema, buckets.of(M.accepted_updates(feed))) if folders else history
+        touched = M.touched_keys(M.accepted_updates(feed))
+        current = table.read(spark, buckets.of(touched)).join(touched, "Id", "left_semi") if table.layers else history
         # Each attempt writes a new folder; a run stopped before recording it
         # redoes the batch into another one, and only recorded folders are read.
         tag = f"{batch_id}-{uuid.uuid4().hex}"
         before, path = path, os.path.join(state_dir, "history", tag)
-        written = buckets.write(M.scd2_merge_timeline(current, feed).select(*history.columns), path)
-        spark.createDataFrame([(batch_id, path, before, written)], _RECORD).write.parquet(os.path.join(state_dir, "applied", tag))
-        folders |= buckets.folders(path, written)
+        table = table.replace(M.scd2_merge_timeline(current, feed), touched, path)
+        spark.createDataFrame([(batch_id, path, before, table.layers)], _RECORD).write.parquet(os.path.join(state_dir, "applied", tag))
         done += 1
-    return read_buckets(spark, folders, history.schema) if folders else history
+    return table.read(spark) if table.layers else history
 
 
 def apply_batches_in_order(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:

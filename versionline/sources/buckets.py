@@ -1,17 +1,26 @@
-"""Tables kept in buckets of clients, so that a step rewrites only those it changes.
+"""Tables of clients that grow step by step, where a step writes only what it changes.
 
-A version of such a table is a map from bucket to folder.  A step writes the
-buckets that it changes to a new folder; the others stay where they are.
+A step writes all rows of the clients that it touches, as a layer over the earlier
+ones; readers take each client's rows from the newest layer that has any.  Layers lie
+in buckets of clients, so that a step reads only buckets with clients that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+_STEP = "written_by_step"
+
+#: How a job records the layers of a table.
+LAYERS_DDL = "array<struct<bucket:int,folder:string,step:bigint,rows:bigint>>"
 
 
 @dataclass(frozen=True)
@@ -36,20 +45,80 @@ class Buckets:
         """The buckets that have rows of `df`, at most `count`."""
         return sorted(row[0] for row in self.add(df.select("Id")).select(self.column).distinct().collect())
 
-    def write(self, df: DataFrame, folder: str) -> list[int]:
-        """Write `df` to a new folder by bucket; returns the buckets written."""
-        self.add(df).hint("rebalance", self.column).write.partitionBy(self.column).parquet(folder)
-        written = df.sparkSession.read.schema(f"{self.column} int").parquet(folder).distinct().collect()
-        return sorted(row[0] for row in written)
 
-    def folders(self, folder: str, buckets: Iterable[int]) -> dict[int, str]:
-        """Where `write` has put some buckets."""
-        return {bucket: f"{folder}/{self.column}={bucket}" for bucket in buckets}
+class Layer(NamedTuple):
+    """The rows that one step wrote to one bucket."""
+
+    bucket: int
+    folder: str
+    step: int
+    rows: int
+
+
+def _outgrown(layers: list[Layer]) -> list[Layer]:
+    """The last layers of a bucket that the next step writes anew with its own rows.
+
+    A layer is taken in once those after it hold half as many rows or more.  So
+    a bucket keeps few layers, and a row is written again only as often as the
+    bucket's changes double.
+    """
+    taken, rows = 0, 0
+    for place in range(len(layers) - 1, 0, -1):
+        rows += layers[place].rows
+        if layers[place - 1].rows > 2 * rows:
+            break
+        taken = len(layers) - place + 1
+    return layers[len(layers) - taken :]
+
+
+@dataclass(frozen=True)
+class LayeredTable:
+    """A table with an `Id` column as of one step; later steps make new values."""
+
+    schema: StructType
+    buckets: Buckets = Buckets()
+    layers: tuple[Layer, ...] = ()
+
+    def with_layers(self, recorded: Iterable[tuple]) -> LayeredTable:
+        """The table with the layers that a job has recorded."""
+        return LayeredTable(self.schema, self.buckets, tuple(Layer(*layer) for layer in recorded))
+
+    def read(self, spark: SparkSession, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows of all buckets, or of some."""
+        return self._newest(spark, [layer for layer in self.layers if buckets is None or layer.bucket in buckets])
+
+    def replace(self, rows: DataFrame, touched: DataFrame, folder: str) -> LayeredTable:
+        """Write `rows`, all that the clients of `touched` now have, to a new folder.
 
+        A client that had rows must keep some.  Rows without a client are added to
+        those that the table has.  The first step writes the whole table.
+        """
+        spark, by_bucket = rows.sparkSession, defaultdict(list)
+        for layer in sorted(self.layers, key=lambda layer: (layer.bucket, layer.step)):
+            by_bucket[layer.bucket].append(layer)
+        changed = self.buckets.of(touched) if self.layers else []
+        taken = [layer for bucket in changed for layer in _outgrown(by_bucket[bucket])]
+        rows = rows.select(*self.schema.fieldNames())
+        if taken:
+            rows = rows.unionByName(self._newest(spark, taken).join(touched.select("Id").distinct(), "Id", "left_anti"))
+        step, column = 1 + max((layer.step for layer in self.layers), default=0), self.buckets.column
+        stepped = self.buckets.add(rows).withColumn(_STEP, F.lit(step).cast("bigint"))
+        stepped.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+        counts = spark.read.schema(f"{column} int").parquet(folder).groupBy(column).count().collect()
+        written = [Layer(bucket, f"{folder}/{column}={bucket}", step, count) for bucket, count in counts]
+        kept = set(self.layers) - set(taken)
+        return self.with_layers(sorted([*kept, *written]))
 
-def read_buckets(spark: SparkSession, folders: Mapping[int, str], schema: StructType, buckets: Iterable[int] | None = None) -> DataFrame:
-    """The rows of all buckets, or of some."""
-    wanted = folders if buckets is None else [bucket for bucket in buckets if bucket in folders]
-    if not wanted:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[folders[bucket] for bucket in wanted])
+    def _newest(self, spark: SparkSession, layers: list[Layer]) -> DataFrame:
+        """Each client's rows in the newest of some layers that has any."""
+        if not layers:
+            return spark.createDataFrame([], self.schema)
+        reader = spark.read.schema(StructType([*self.schema.fields, StructField(_STEP, LongType())]))
+        rows = reader.parquet(*[layer.folder for layer in layers])
+        ordered = groupby(sorted(layers, key=lambda layer: (layer.bucket, layer.step)), key=lambda layer: layer.bucket)
+        later = [layer.folder for _, of_bucket in ordered for layer in list(of_bucket)[1:]]
+        if later:
+            # Only clients of later layers are looked up; they are few beside the first.
+            newest = reader.parquet(*later).groupBy("Id").agg(F.max(_STEP).alias("newest"))
+            rows = rows.join(newest, "Id", "left").where(F.col("newest").isNull() | (F.col(_STEP) == F.col("newest")))
+        return rows.select(*self.schema.fieldNames())

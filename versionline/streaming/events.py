@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from versionline.operators import merge as M
 from versionline.plans.facts import VERSION_FIELDS, point_in_time_join
 from versionline.sources import HISTORY_SCHEMA, UPDATES_SCHEMA, new_folder, read_history
-from versionline.sources.buckets import Buckets, read_buckets
+from versionline.sources.buckets import Buckets
 from versionline.sources.tables import EVENTS_SCHEMA
 from versionline.streaming import feed as S
 
@@ -29,7 +29,7 @@ def events_stream(
     event is published in the micro-batch that brings it, however early or late it
     is.  Each micro-batch joins the events of the clients it touches again, those
     published before included, to their history merged from all moves so far; so a
-    move that arrives late corrects them.  Only buckets of such clients are written.
+    move that arrives late corrects them.  Only such clients are written.
     """
     published = _renamed(_PUBLISHED)
     stored_history = history.select(*HISTORY_SCHEMA.fieldNames())
@@ -46,15 +46,15 @@ def events_stream(
         log = S.read_committed(spark, out_dir, "log", f"{S.UPDATES_DDL}, {buckets.column} int")
         if log is not None:
             accepted = accepted.unionByName(log.where(F.col(buckets.column).isin(changed)).drop(buckets.column))
-        stored = read_buckets(spark, S.stored_buckets(spark, stored_history, out_dir, buckets), stored_history.schema, changed)
+        stored = S.stored_table(spark, stored_history, out_dir, buckets).read(spark, changed)
         histories = M.scd2_merge_timeline(stored.join(touched, "Id", "left_semi"), accepted.join(touched, "Id", "left_semi"))
-        before = read_buckets(spark, S.published_folders(spark, out_dir, buckets, below=epoch), published, changed)
-        again = before.join(touched, "Id", "left_semi").select(*_EVENT_COLUMNS).unionByName(new)
+        table = S.published_table(spark, out_dir, published, buckets, below=epoch)
+        again = table.read(spark, changed).join(touched, "Id", "left_semi").select(*_EVENT_COLUMNS).unionByName(new)
         joined = point_in_time_join(again, histories, "Id", "occurred_at")
-        e.publish(before.join(touched, "Id", "left_anti").unionByName(joined), buckets)
+        e.publish(table, joined, touched)
 
     S.run_to_end(arrivals.writeStream.foreachBatch(apply), checkpoint)
-    rows = read_buckets(spark, S.published_folders(spark, out_dir, buckets), published)
+    rows = S.published_table(spark, out_dir, published, buckets).read(spark)
     return rows.select(*[F.col("Id" if name == "client_id" else name).alias(name) for name in _PUBLISHED.fieldNames()])
 
 

@@ -9,9 +9,8 @@ epoch writes its parts to new folders tagged with the epoch and an attempt id,
 then appends an index entry that commits them.  Readers take, per epoch, one
 committed attempt; parts of an attempt that stopped before its commit are
 never read.  An epoch replayed after a restart therefore neither loses nor
-doubles rows.  Tables are published in buckets of clients, and an epoch writes
-only the buckets that it changes.  The published results do not depend on how the feed is split
-into micro-batches.  A job given the `state_dir` of an earlier run goes on from
+doubles rows.  An epoch writes only the clients that it touches.  The published
+results do not depend on how the feed is split into micro-batches.  A job given the `state_dir` of an earlier run goes on from
 there and reads only files that have arrived since.
 """
 
@@ -29,10 +28,10 @@ from versionline.operators import merge as M
 from versionline.plans.feed import CONTENT, read_if_present
 from versionline.plans.snapshots import CURRENT_COLUMNS, current_rows, upsert_current
 from versionline.sources import UPDATES_SCHEMA, new_folder, read_batches, read_history
-from versionline.sources.buckets import Buckets, read_buckets
+from versionline.sources.buckets import LAYERS_DDL, Buckets, LayeredTable
 from versionline.sources.tables import table_path
 
-_INDEX = "epoch bigint, attempt string, buckets array<int>, committed_at timestamp"
+_INDEX = f"epoch bigint, attempt string, layers {LAYERS_DDL}, committed_at timestamp"
 _TAGS = ["_epoch", "_attempt"]
 
 
@@ -86,14 +85,14 @@ class Epoch:
         tagged = df.withColumn("_epoch", F.lit(self.epoch).cast("bigint")).withColumn("_attempt", F.lit(self.attempt))
         tagged.write.partitionBy(*partition_by).parquet(os.path.join(self.out_dir, name, f"step={self.tag}"))
 
-    def publish(self, table: DataFrame, buckets: Buckets) -> None:
-        """Write the changed buckets of the published table, and commit."""
-        self.commit(buckets.write(table, os.path.join(self.out_dir, "published", self.tag)))
+    def publish(self, table: LayeredTable, rows: DataFrame, touched: DataFrame) -> None:
+        """Write all rows of the touched clients over the published table, and commit."""
+        self.commit(table.replace(rows, touched, os.path.join(self.out_dir, "published", self.tag)))
 
-    def commit(self, written: list[int] | None = None) -> None:
-        """Make the epoch's parts count, and the buckets it has written."""
+    def commit(self, table: LayeredTable | None = None) -> None:
+        """Make the epoch's parts count, and the table that it publishes."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(self.epoch, self.attempt, written or [], now)], _INDEX).write.parquet(
+        self.spark.createDataFrame([(self.epoch, self.attempt, table.layers if table else (), now)], _INDEX).write.parquet(
             os.path.join(self.out_dir, "index", self.tag)
         )
 
@@ -103,9 +102,9 @@ def _committed(spark: SparkSession, out_dir: str) -> DataFrame | None:
     index = read_if_present(spark, os.path.join(out_dir, "index", "*"), _INDEX)
     if index is None:
         return None
-    best = index.groupBy("epoch").agg(F.max(F.struct("committed_at", "attempt", "buckets")).alias("c"))
+    best = index.groupBy("epoch").agg(F.max(F.struct("committed_at", "attempt", "layers")).alias("c"))
     return best.select(
-        F.col("epoch").alias("_epoch"), F.col("c.attempt").alias("_attempt"), F.col("c.buckets").alias("buckets")
+        F.col("epoch").alias("_epoch"), F.col("c.attempt").alias("_attempt"), F.col("c.layers").alias("layers")
     )
 
 
@@ -118,19 +117,15 @@ def read_committed(spark: SparkSession, out_dir: str, name: str, schema: str) ->
     return parts.join(committed.select(*_TAGS), _TAGS, "left_semi").drop(*_TAGS, "step")
 
 
-def published_folders(spark: SparkSession, out_dir: str, buckets: Buckets, below: int | None = None) -> dict[int, str]:
-    """Where each bucket of the published table lies, as of the newest committed
-    epoch (older than `below`)."""
-    committed = _committed(spark, out_dir)
+def published_table(spark: SparkSession, out_dir: str, schema: StructType, buckets: Buckets, below: int | None = None) -> LayeredTable:
+    """The published table as of the newest committed epoch (older than `below`)."""
+    table, committed = LayeredTable(schema, buckets), _committed(spark, out_dir)
     if committed is None:
-        return {}
+        return table
     if below is not None:
         committed = committed.where(F.col("_epoch") < below)
-    each = committed.select(F.explode("buckets").alias("bucket"), F.struct(*_TAGS).alias("written"))
-    folders = {}
-    for row in each.groupBy("bucket").agg(F.max("written").alias("written")).collect():
-        folders |= buckets.folders(os.path.join(out_dir, "published", _tag(*row["written"])), [row["bucket"]])
-    return folders
+    newest = committed.orderBy(F.desc("_epoch")).first()
+    return table.with_layers(newest["layers"]) if newest else table
 
 
 # ------------------------------------------------------------ history merge
@@ -142,17 +137,16 @@ UPDATES_DDL = (
 _HISTORY_COLUMNS = ["Id", "firstName", "lastName", "address", "movedIn", "movedOut", "status"]
 
 
-def stored_buckets(spark: SparkSession, history: DataFrame, out_dir: str, buckets: Buckets) -> dict[int, str]:
+def stored_table(spark: SparkSession, history: DataFrame, out_dir: str, buckets: Buckets) -> LayeredTable:
     """The stored history in buckets, written when first asked for."""
-    index = os.path.join(out_dir, "stored", "index")
-    known = read_if_present(spark, os.path.join(index, "*"), "path string, buckets array<int>")
+    index, table = os.path.join(out_dir, "stored", "index"), LayeredTable(history.schema, buckets)
+    known = read_if_present(spark, os.path.join(index, "*"), f"layers {LAYERS_DDL}")
     if known is None:
         tag = uuid.uuid4().hex
-        path = os.path.join(out_dir, "stored", "rows", tag)
-        spark.createDataFrame([(path, buckets.write(history, path))], "path string, buckets array<int>").write.parquet(os.path.join(index, tag))
-        known = spark.read.parquet(os.path.join(index, tag))
-    first = known.orderBy("path").first()
-    return buckets.folders(first["path"], first["buckets"])
+        table = table.replace(history, history, os.path.join(out_dir, "stored", "rows", tag))
+        spark.createDataFrame([(table.layers,)], f"layers {LAYERS_DDL}").write.parquet(os.path.join(index, tag))
+        return table
+    return table.with_layers(known.first()["layers"])
 
 
 def merge_stream(
@@ -162,10 +156,9 @@ def merge_stream(
 
     Per micro-batch: rejected rows go to quarantine; accepted rows join the
     raw update log; the clients the batch touches are rebuilt by the timeline
-    merge from the stored history and their whole log, and published with the
-    other clients of their buckets.  The first micro-batch publishes all
-    buckets; later ones read and write only those they touch.  Rebuilding from
-    the log makes the result independent of micro-batch boundaries.
+    merge from the stored history and their whole log.  The first micro-batch
+    publishes all clients; later ones write only those they touch.  Rebuilding
+    from the log makes the result independent of micro-batch boundaries.
     """
     stored_history = history.select(*_HISTORY_COLUMNS)
 
@@ -175,21 +168,22 @@ def merge_stream(
         e.part("quarantine", M.rejected_updates(batch))
         e.part("log", buckets.add(accepted), (buckets.column,))
         log = read_committed(spark, out_dir, "log", f"{UPDATES_DDL}, {buckets.column} int")
-        before, stored = stored_history, stored_history
-        folders = published_folders(spark, out_dir, buckets, below=epoch)
-        if folders:
+        table, stored = published_table(spark, out_dir, stored_history.schema, buckets, below=epoch), stored_history
+        if table.layers:
             changed = buckets.of(accepted)
-            before = read_buckets(spark, folders, stored_history.schema, changed)
-            stored = read_buckets(spark, stored_buckets(spark, stored_history, out_dir, buckets), stored_history.schema, changed)
+            stored = stored_table(spark, stored_history, out_dir, buckets).read(spark, changed)
             log = log.where(F.col(buckets.column).isin(changed))
         log = accepted if log is None else log.drop(buckets.column).unionByName(accepted)
         touched = M.touched_keys(accepted)
         rebuilt = M.scd2_merge_timeline(stored.join(touched, "Id", "left_semi"), log.join(touched, "Id", "left_semi"))
-        e.publish(before.join(touched, "Id", "left_anti").unionByName(rebuilt.select(*_HISTORY_COLUMNS)), buckets)
+        rebuilt = rebuilt.select(*_HISTORY_COLUMNS)
+        if not table.layers:
+            rebuilt = rebuilt.unionByName(stored_history.join(touched, "Id", "left_anti"))
+        e.publish(table, rebuilt, touched)
 
     run_to_end(feed.writeStream.foreachBatch(apply), checkpoint)
-    folders = published_folders(spark, out_dir, buckets)
-    return read_buckets(spark, folders, stored_history.schema) if folders else stored_history
+    table = published_table(spark, out_dir, stored_history.schema, buckets)
+    return table.read(spark) if table.layers else stored_history
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -213,13 +207,14 @@ def current_stream(
     base = current_rows(history).withColumn("origin", F.lit(0)).select(*CURRENT_COLUMNS, "origin")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        folders = published_folders(spark, out_dir, buckets, below=epoch)
-        before = read_buckets(spark, folders, base.schema, buckets.of(M.accepted_updates(batch))) if folders else base
-        Epoch(spark, out_dir, epoch).publish(upsert_current(before, batch), buckets)
+        table = published_table(spark, out_dir, base.schema, buckets, below=epoch)
+        touched = M.touched_keys(M.accepted_updates(batch))
+        before = table.read(spark, buckets.of(touched)).join(touched, "Id", "left_semi") if table.layers else base
+        Epoch(spark, out_dir, epoch).publish(table, upsert_current(before, batch), touched)
 
     run_to_end(feed.writeStream.foreachBatch(apply), checkpoint)
-    folders = published_folders(spark, out_dir, buckets)
-    return (read_buckets(spark, folders, base.schema) if folders else base).select(*CURRENT_COLUMNS)
+    table = published_table(spark, out_dir, base.schema, buckets)
+    return (table.read(spark) if table.layers else base).select(*CURRENT_COLUMNS)
 
 
 def streaming_current_addresses(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
