@@ -18,6 +18,7 @@ _MODULES = [
     "versionline.plans.estimates",
     "versionline.plans.households",
     "versionline.plans.lineage",
+    "versionline.plans.places",
     "versionline.plans.retraction",
     "versionline.plans.star",
     "versionline.plans.sequential",
