@@ -1,26 +1,25 @@
 """Tables of clients that grow step by step, where a step writes only what it changes.
 
 A step writes all rows of the clients that it touches, as a layer over the earlier
-ones; readers take each client's rows from the newest layer that has any.  Layers lie
+ones; readers take each client's rows from the newest layer that has any.  Rows lie
 in buckets of clients, so that a step reads only buckets with clients that it touches.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from itertools import groupby
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-_STEP = "written_by_step"
+_STEP = "_written_by_step"
 
 #: How a job records the layers of a table.
-LAYERS_DDL = "array<struct<bucket:int,folder:string,step:bigint,rows:bigint>>"
+LAYERS_DDL = "array<struct<step:bigint,folder:string,rows:bigint>>"
 
 
 @dataclass(frozen=True)
@@ -47,28 +46,27 @@ class Buckets:
 
 
 class Layer(NamedTuple):
-    """The rows that one step wrote to one bucket."""
+    """The rows that one step wrote."""
 
-    bucket: int
-    folder: str
     step: int
+    folder: str
     rows: int
 
 
-def _outgrown(layers: list[Layer]) -> list[Layer]:
-    """The last layers of a bucket that the next step writes anew with its own rows.
+def _outgrown(layers: tuple[Layer, ...]) -> tuple[Layer, ...]:
+    """The last layers, which the next step writes anew with its own rows.
 
     A layer is taken in once those after it hold half as many rows or more.  So
-    a bucket keeps few layers, and a row is written again only as often as the
-    bucket's changes double.
+    a table keeps few layers, and a row is written again only as often as the
+    changes after it double.
     """
-    taken, rows = 0, 0
+    first, rows = len(layers), 0
     for place in range(len(layers) - 1, 0, -1):
         rows += layers[place].rows
         if layers[place - 1].rows > 2 * rows:
             break
-        taken = len(layers) - place + 1
-    return layers[len(layers) - taken :]
+        first = place - 1
+    return layers[first:]
 
 
 @dataclass(frozen=True)
@@ -85,7 +83,7 @@ class LayeredTable:
 
     def read(self, spark: SparkSession, buckets: Collection[int] | None = None) -> DataFrame:
         """The current rows of all buckets, or of some."""
-        return self._newest(spark, [layer for layer in self.layers if buckets is None or layer.bucket in buckets])
+        return self._newest(spark, self.layers, buckets)
 
     def replace(self, rows: DataFrame, touched: DataFrame, folder: str) -> LayeredTable:
         """Write `rows`, all that the clients of `touched` now have, to a new folder.
@@ -93,32 +91,29 @@ class LayeredTable:
         A client that had rows must keep some.  Rows without a client are added to
         those that the table has.  The first step writes the whole table.
         """
-        spark, by_bucket = rows.sparkSession, defaultdict(list)
-        for layer in sorted(self.layers, key=lambda layer: (layer.bucket, layer.step)):
-            by_bucket[layer.bucket].append(layer)
-        changed = self.buckets.of(touched) if self.layers else []
-        taken = [layer for bucket in changed for layer in _outgrown(by_bucket[bucket])]
+        spark, taken = rows.sparkSession, _outgrown(self.layers)
         rows = rows.select(*self.schema.fieldNames())
         if taken:
             rows = rows.unionByName(self._newest(spark, taken).join(touched.select("Id").distinct(), "Id", "left_anti"))
         step, column = 1 + max((layer.step for layer in self.layers), default=0), self.buckets.column
-        stepped = self.buckets.add(rows).withColumn(_STEP, F.lit(step).cast("bigint"))
-        stepped.hint("rebalance", column).write.partitionBy(column).parquet(folder)
-        counts = spark.read.schema(f"{column} int").parquet(folder).groupBy(column).count().collect()
-        written = [Layer(bucket, f"{folder}/{column}={bucket}", step, count) for bucket, count in counts]
-        kept = set(self.layers) - set(taken)
-        return self.with_layers(sorted([*kept, *written]))
-
-    def _newest(self, spark: SparkSession, layers: list[Layer]) -> DataFrame:
+        self.buckets.add(rows).hint("rebalance", column).write.partitionBy(column).parquet(folder)
+        written = Layer(step, folder, spark.read.schema(f"{column} int").parquet(folder).count())
+        kept = self.layers[: len(self.layers) - len(taken)]
+        return self.with_layers([*kept, written] if written.rows else kept)
+
+    def _newest(self, spark: SparkSession, layers: tuple[Layer, ...], buckets: Collection[int] | None = None) -> DataFrame:
         """Each client's rows in the newest of some layers that has any."""
         if not layers:
             return spark.createDataFrame([], self.schema)
-        reader = spark.read.schema(StructType([*self.schema.fields, StructField(_STEP, LongType())]))
-        rows = reader.parquet(*[layer.folder for layer in layers])
-        ordered = groupby(sorted(layers, key=lambda layer: (layer.bucket, layer.step)), key=lambda layer: layer.bucket)
-        later = [layer.folder for _, of_bucket in ordered for layer in list(of_bucket)[1:]]
-        if later:
+        schema = StructType([*self.schema.fields, StructField(self.buckets.column, IntegerType())])
+        stored = []
+        for layer in layers:
+            rows = spark.read.schema(schema).parquet(layer.folder)
+            rows = rows if buckets is None else rows.where(F.col(self.buckets.column).isin(list(buckets)))
+            stored.append(rows.withColumn(_STEP, F.lit(layer.step)))
+        rows = reduce(DataFrame.unionByName, stored)
+        if len(layers) > 1:
             # Only clients of later layers are looked up; they are few beside the first.
-            newest = reader.parquet(*later).groupBy("Id").agg(F.max(_STEP).alias("newest"))
+            newest = reduce(DataFrame.unionByName, stored[1:]).groupBy("Id").agg(F.max(_STEP).alias("newest"))
             rows = rows.join(newest, "Id", "left").where(F.col("newest").isNull() | (F.col(_STEP) == F.col("newest")))
         return rows.select(*self.schema.fieldNames())
