@@ -2,11 +2,12 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from versionline.operators.ordering import neighbour_values
-from versionline.operators.skew import product_join
+from versionline.operators.skew import lookup_join, product_join
 
 from helpers import bag
 
@@ -47,6 +48,28 @@ def test_product_join_equals_plain_join(spark):
     assert bag(got.select("k", "a", "b").collect()) == bag(want.select("k", "a", "b").collect())
 
 
+def _tasks_of_frequent_key(spark, join):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        return join().where("k = 1").select(F.spark_partition_id()).distinct().count()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_join_equals_plain_join(spark, how):
+    rows = spark.createDataFrame(_rows(), "k bigint, d int, t string, v int")
+    found = spark.createDataFrame([(4 if how == "left_anti" else 1, "x"), (2, "y"), (None, "z")], "k bigint, name string")
+    got = lookup_join(rows, found, ["k"], how, rows_per_part=10)
+    want = rows.join(found, "k", how)
+    assert got.columns == want.columns and bag(got.collect()) == bag(want.collect())
+    assert _tasks_of_frequent_key(spark, lambda: lookup_join(rows, found, ["k"], how, rows_per_part=10)) > 1
+
+
 def test_versions_in_force_with_long_overlaps_match_brute_force(spark):
     import datetime as dt
 
