@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from versionline.operators import merge as M
+from versionline.operators.skew import lookup_join
 from versionline.plans.feed import CONTENT, read_if_present
 from versionline.plans.snapshots import CURRENT_COLUMNS, current_rows, upsert_current
 from versionline.sources import UPDATES_SCHEMA, new_folder, read_batches, read_history
@@ -175,10 +176,10 @@ def merge_stream(
             log = log.where(F.col(buckets.column).isin(changed))
         log = accepted if log is None else log.drop(buckets.column).unionByName(accepted)
         touched = M.touched_keys(accepted)
-        rebuilt = M.scd2_merge_timeline(stored.join(touched, "Id", "left_semi"), log.join(touched, "Id", "left_semi"))
-        rebuilt = rebuilt.select(*_HISTORY_COLUMNS)
-        if not table.layers:
-            rebuilt = rebuilt.unionByName(stored_history.join(touched, "Id", "left_anti"))
+        if table.layers:
+            stored, log = (lookup_join(rows, touched, ["Id"], "left_semi") for rows in (stored, log))
+        # Without a published table, the merge passes on the clients it does not touch.
+        rebuilt = M.scd2_merge_timeline(stored, log).select(*_HISTORY_COLUMNS)
         e.publish(table, rebuilt, touched)
 
     run_to_end(feed.writeStream.foreachBatch(apply), checkpoint)
