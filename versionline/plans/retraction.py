@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versionline.operators import merge as M
+from versionline.operators.skew import lookup_join
 from versionline.plans.feed import read_if_present
 from versionline.sources import materialize, new_folder, read_batches, read_history, read_updates, write_snapshot
 
@@ -49,9 +50,9 @@ def retract_batches(
     gone = with_resends(batch_ids, batches)
     gone.write.parquet(os.path.join(state_dir, "retracted", uuid.uuid4().hex))
     clients = materialize(M.accepted_updates(updates).join(gone, "batch_id", "left_semi").select("Id").distinct())
-    reports = without_retracted(spark, updates, state_dir).join(clients, "Id", "left_semi")
-    again = M.scd2_merge_timeline(history.join(clients, "Id", "left_semi"), reports)
-    kept = merged.join(clients, "Id", "left_anti")
+    reports = lookup_join(without_retracted(spark, updates, state_dir), clients, ["Id"], "left_semi")
+    again = M.scd2_merge_timeline(lookup_join(history, clients, ["Id"], "left_semi"), reports)
+    kept = lookup_join(merged, clients, ["Id"], "left_anti")
     return write_snapshot(kept.unionByName(again), new_folder(spark, "history/retracted"))
 
 
