@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from versionline.operators.ordering import neighbour_values
-from versionline.operators.skew import lookup_join, product_join
+from versionline.operators.skew import _dealt, lookup_join, product_join
 
 from helpers import bag
 
@@ -70,6 +70,14 @@ def test_lookup_join_equals_plain_join(spark, how):
     assert _tasks_of_frequent_key(spark, lambda: lookup_join(rows, found, ["k"], how, rows_per_part=10)) > 1
 
 
+def test_pairs_of_a_frequent_key_need_few_copies(spark):
+    left, right = (spark.range(1000).select(F.lit(1).alias("k"), F.col("id").alias(name)) for name in "ab")
+    parts = spark.createDataFrame([(1, 10, 10)], "k int, __vl_left int, __vl_right int")
+    assert _dealt(left, parts, ["k"], "__vl_left", "__vl_right").count() == 10_000
+    assert product_join(left, right, ["k"], pairs_per_part=10_000).distinct().count() == 1_000_000
+    assert _tasks_of_frequent_key(spark, lambda: product_join(left, right, ["k"], pairs_per_part=10_000)) > 1
+
+
 def test_versions_in_force_with_long_overlaps_match_brute_force(spark):
     import datetime as dt
 
