@@ -48,10 +48,15 @@ def addresses_at_year_ends(history: DataFrame, first_year: int, last_year: int)
     hi = F.when(F.col("end_d").isNull(), F.lit(last_year)).otherwise(
         F.least(F.year("end_d") - 1, F.lit(last_year))
     )
-    years = F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
-    per_year = rows.withColumn("year", F.explode(years))
-    best = per_year.groupBy("Id", "year").agg(F.max(F.struct("start_d", "address", "firstName", "lastName")).alias("w"))
-    return best.select("Id", "year", F.col("w.address").alias("address"))
+    spans = rows.select("Id", lo.alias("lo"), hi.alias("hi"), F.struct("start_d", "address").alias("w")).where("hi >= lo")
+    # A client keeps one version per pair of years, so its list is short, and
+    # rows are repeated by year only after the last shuffle.
+    best = spans.groupBy("Id", "lo", "hi").agg(F.max("w").alias("w"))
+    clients = best.groupBy("Id").agg(F.collect_list(F.struct("lo", "hi", "w")).alias("spans"))
+    in_force = "transform(filter(spans, s -> s.lo <= year AND s.hi >= year), s -> s.w)"
+    years = clients.select("Id", "spans", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year"))
+    found = years.select("Id", "year", F.expr(f"array_max({in_force})").alias("w"))
+    return found.where(F.col("w").isNotNull()).select("Id", "year", F.col("w.address").alias("address"))
 
 
 def yearly_place_population(
