@@ -113,3 +113,15 @@ def test_versions_in_force_with_long_overlaps_match_brute_force(spark):
         ]
         best = max(live, key=lambda r: (parse(r[4]), nl(r[3]), nl(r[1]), nl(r[2])), default=None)
         assert got[(key, d)] == ((best[3], best[4]) if best else (None, None)), (key, d)
+
+
+def test_day_lookups_carry_only_what_is_asked(spark):
+    from versionline.operators.asof import dated_versions, winners_on_days
+    from versionline.sources import HISTORY_SCHEMA
+
+    # Made-up versions that differ only in names and ends.
+    rows = [(1, "a", "b", "A", "01-01-2010", "01-01-2012", False), (1, "z", "b", "A", "01-01-2010", "01-01-2011", False)]
+    history = spark.createDataFrame(rows, HISTORY_SCHEMA)
+    assert dated_versions(history, ("address",)).schema["w"].dataType.names == ["start_d", "address"]
+    days = spark.sql("SELECT 1L AS Id, explode(array(DATE'2009-01-01', DATE'2010-06-01', DATE'2011-06-01', DATE'2012-06-01')) AS day")
+    assert [r["address"] for r in winners_on_days(history, days, ("address",)).orderBy("day").collect()] == [None, "A", "A", None]
