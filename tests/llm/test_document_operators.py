@@ -244,6 +244,14 @@ def test_scores_separate_held_out_documents(spark, empty):
     assert language_model.cross_entropy_difference(empty, target).count() == 0
 
 
+def test_texts_are_not_sorted_to_mark_the_target(spark, capsys):
+    """The marks join in the same way whatever the size of their table."""
+    docs = spark.range(50).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    language_model.marked_documents(docs, docs.where("doc_id < 9")).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan
+
+
 def test_losses_equal_a_plain_model(spark):
     rnd = random.Random(14)
     rows = [(i, "".join(rnd.choice("aab é😀") for _ in range(rnd.randrange(1, 40)))) for i in range(60)]

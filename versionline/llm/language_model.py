@@ -145,6 +145,14 @@ def _joined(found: DataFrame, counts: DataFrame, rows: int, frequent: int) -> Da
     return near.where(settled).unionByName(rare)
 
 
+def marked_documents(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """`docs` (doc_id, text) with `is_target`: whether `target_ids` names the document."""
+    marks = target_ids.select(F.col("doc_id").cast("long")).where("doc_id IS NOT NULL").distinct().withColumn("is_target", F.lit(True))
+    # The few marks of each part are held in memory, so that texts are not sorted.
+    marked = docs.select(F.col("doc_id").cast("long"), "text").join(marks.hint("shuffle_hash"), "doc_id", "left")
+    return marked.withColumn("is_target", F.col("is_target").isNotNull())
+
+
 def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """Score documents (doc_id, text) against those named in `target_ids`.
 
@@ -153,8 +161,7 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, frequent: i
     Repeated rows are scored each by itself.  If no target document has text, the
     target model gives all characters equal chances.
     """
-    marks = target_ids.select(F.col("doc_id").cast("long")).where("doc_id IS NOT NULL").distinct().withColumn("is_target", F.lit(True))
-    marked = docs.select(F.col("doc_id").cast("long"), "text").join(marks, "doc_id", "left").withColumn("is_target", F.col("is_target").isNotNull())
+    marked = marked_documents(docs, target_ids)
     counts = write_snapshot(_with_parts(count_trigrams(marked)), new_folder(docs.sparkSession, "trigrams"))
     last = F.col("key").bitwiseAND(F.lit((1 << _BITS) - 1))
     sums = counts.agg(F.count("*"), F.sum("target_abc"), F.sum("background_abc"), F.count_distinct(last)).first()
