@@ -42,6 +42,19 @@ def test_held_out_texts(spark, texts, labelled):
     assert scores[1000] == scores[1001] < 0.7 and scores[1002] < 0.7
 
 
+def test_labels_teach_words_that_no_voter_knows(spark):
+    """Made-up toxic texts hold forms of one made-up stem, each form once or twice."""
+    rnd = random.Random(8)
+    letters = lambda count: "".join(rnd.choice("abcdefghij") for _ in range(count))
+    rows = [(i, " ".join([letters(2) for _ in range(30)] + ["zumpor" + letters(2) for _ in range(3 if i % 6 == 0 else 0)])) for i in range(900)]
+    known = [(i, int(i % 6 == 0)) for i, _ in rows if i % 3 or i % 4 == 0]
+    scores = dict(map(tuple, toxicity_scores(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(known, "doc_id long, toxic int")).collect()))
+    unseen = set(scores) - {i for i, _ in known}
+    toxic = {i for i in unseen if i % 6 == 0}
+    higher = sum(scores[i] > scores[j] for i in toxic for j in unseen - toxic)
+    assert len(toxic) > 50 and higher > 0.98 * len(toxic) * len(unseen - toxic)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], DOCS)
     assert toxicity_scores(empty, spark.createDataFrame([], "doc_id long, toxic int")).isEmpty()

@@ -4,8 +4,10 @@ Many simple voters look at a text: lexicons of insults, and patterns such as an
 insult aimed at "you" or one written with digits.  A generative model explains
 how often each combination of votes occurs by a hidden toxic or clean state: it
 estimates how readily each voter fires in either state, and which voters fire
-together beyond that.  Its probabilities then label a sample of texts, on which
-a linear classifier over words is trained.  Only the classifier scores.
+together beyond that.  Its probabilities then label a sample of texts, except
+those whose label is known.  On these texts a linear classifier over words and
+their beginnings is trained, so it also learns what no voter looks for.  Only the
+classifier scores.
 """
 
 from __future__ import annotations
@@ -45,6 +47,11 @@ VOTERS = [*LEXICONS, "aimed", "repeated", "disguised"]
 #: Texts that the classifier is fitted on, about; a sample of all.
 TRAINING_ROWS = 60_000
 VOCABULARY = 1 << 15
+#: What a text with an estimated label counts in training; one with a known label
+#: counts 1.
+ESTIMATED_WEIGHT = 0.1
+#: Lengths of the beginnings of words, which the forms of a word share.
+BEGINNINGS = (4, 6)
 _WORD = re.compile(r"[^\W\d_]+")
 _MIXED = re.compile(r"(?<![a-z])[a-z]*+[013457@$!]+[a-z][a-z013457@$!]*")
 _INSULTS = {word: 1 << nth for nth, words in enumerate(LEXICONS.values()) for word in words.split()}
@@ -67,16 +74,16 @@ def votes(text: str | None) -> int:
     return found
 
 
-def with_votes(docs: DataFrame, column: str) -> DataFrame:
-    """`column` and the votes of every row of `docs` (text, and `column`)."""
+def with_votes(docs: DataFrame, *columns: str) -> DataFrame:
+    """`columns` and the votes of every row of `docs` (text, and `columns`)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([votes(text.as_py()) for text in batch["text"]], pa.int32())
-            yield pa.RecordBatch.from_arrays([batch[column], found], [column, "votes"])
+            yield pa.RecordBatch.from_arrays([*[batch[name] for name in columns], found], [*columns, "votes"])
 
-    kept = docs.select(*dict.fromkeys([column, "text"]))
-    return kept.mapInArrow(run, f"{column} {kept.schema[column].dataType.simpleString()}, votes int")
+    kept = docs.select(*dict.fromkeys([*columns, "text"]))
+    return kept.mapInArrow(run, "".join(f"{name} {kept.schema[name].dataType.simpleString()}, " for name in columns) + "votes int")
 
 
 class LabelModel:
@@ -144,11 +151,16 @@ class LabelModel:
         return toxic / (toxic + clean)
 
 
-def fit_label_model(voted: DataFrame, labels: DataFrame) -> LabelModel:
-    """Fit to the votes of all documents, and to `labels` (doc_id, toxic) where
-    there are any.  Labels other than 0 and 1 count as none; of several for one
-    document, the greatest counts."""
-    known = labels.where("toxic IN (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+def known_labels(labels: DataFrame) -> DataFrame:
+    """(doc_id, toxic) of the documents that `labels` calls clean or toxic.  Labels
+    other than 0 and 1 count as none; of several for one document, the greatest
+    counts."""
+    return labels.where("toxic IN (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+
+
+def fit_label_model(voted: DataFrame, known: DataFrame) -> LabelModel:
+    """Fit to the votes of all documents, and to the `known` labels (doc_id,
+    toxic) where there are any."""
     counts = np.zeros((3, 1 << len(VOTERS)))
     # At most three rows for each combination of votes.
     for row in voted.join(known, "doc_id", "left").groupBy("votes", F.coalesce("toxic", F.lit(2)).alias("state")).count().collect():
@@ -157,16 +169,21 @@ def fit_label_model(voted: DataFrame, labels: DataFrame) -> LabelModel:
 
 
 def _words(text: Column) -> Column:
-    return F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
+    """The different words of a text, and the beginnings of longer ones, marked by a hyphen."""
+    words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
+    longer = lambda n: F.transform(F.filter(words, lambda word: F.length(word) > n), lambda word: F.concat(F.substring(word, 1, n), F.lit("-")))
+    return F.array_distinct(F.concat(words, *[longer(n) for n in BEGINNINGS]))
 
 
 def fit_classifier(docs: DataFrame, label_model: LabelModel, vocabulary: int = VOCABULARY) -> PipelineModel:
-    """A logistic regression over the words of `docs` (doc_id, text, votes).  Each
-    text counts as toxic and as clean, by the label model's chance of either."""
+    """A logistic regression over the words of `docs` (text, votes, toxic).  Where
+    the label `toxic` is NULL, a text counts as toxic and as clean, by the label
+    model's chance of either."""
     chances = F.array(*[F.lit(float(p)) for p in label_model.posterior()])
-    toxic = F.element_at(chances, F.col("votes") + 1)
-    states = F.array(F.struct(F.lit(1.0).alias("label"), F.col("toxic").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("toxic")).alias("weight")))
-    texts = materialize(docs.select(_words(F.col("text")).alias("words"), toxic.alias("toxic")))
+    weight = F.when(F.col("toxic").isNull(), ESTIMATED_WEIGHT).otherwise(1.0)
+    toxic = F.coalesce(F.col("toxic").cast("double"), F.element_at(chances, F.col("votes") + 1))
+    states = F.array(*[F.struct(F.lit(label).alias("label"), (F.col("sure") * share).alias("weight")) for label, share in ((1.0, F.col("toxic")), (0.0, 1 - F.col("toxic")))])
+    texts = materialize(docs.select(_words(F.col("text")).alias("words"), toxic.alias("toxic"), weight.alias("sure")))
     counted = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, minDF=3, binary=True).fit(texts)
     both = counted.transform(texts).select("features", F.explode(states).alias("state")).select("features", "state.*")
     linear = LogisticRegression(weightCol="weight", regParam=1e-4, elasticNetParam=1.0, standardization=False, maxIter=40, tol=1e-4)
@@ -177,20 +194,22 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column | Non
     """(doc_id, score) of every row of `docs` (doc_id, text): the chance, from 0
     to 1, that its text is toxic.
 
-    The label model counts the votes on all documents and uses `labels` (doc_id,
-    toxic) where there are any; without labels it works from the votes alone.
+    The label model counts the votes on all documents.  It and the classifier use
+    `labels` (doc_id, toxic) where there are any; without labels they work from the
+    votes alone.
     The classifier is fitted on a sample of about `training_rows` documents,
     drawn from those that meet `learn_from`.  A NULL or empty text gets the
     score of a text without known words.  Repeated rows are kept.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     voted = materialize(with_votes(texts, "doc_id"))
-    label_model = fit_label_model(voted, labels)
+    known = known_labels(labels)
+    label_model = fit_label_model(voted, known)
     million = 1_000_000
     share = min(million, training_rows * million // max(1, voted.count()) + 1)
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(million)) < share
     sample = texts.where(drawn if learn_from is None else drawn & learn_from)
-    sample = materialize(with_votes(sample, "text"))
+    sample = materialize(with_votes(sample.join(known, "doc_id", "left"), "text", "toxic"))
     if sample.isEmpty():
         return texts.select("doc_id", F.lit(float(label_model.posterior()[0])).alias("score"))
     scored = fit_classifier(sample, label_model).transform(texts.select("doc_id", _words(F.col("text")).alias("words")))
