@@ -23,17 +23,19 @@ def _rows(n=400, seed=7):
     return out
 
 
-def test_neighbours_match_plain_window(spark):
+@pytest.mark.parametrize("most_rows", [0, 100, 100_000])
+def test_neighbours_match_plain_window(spark, most_rows):
     df = spark.createDataFrame(_rows(), "k bigint, d int, t string, v int")
-    got = neighbour_values(df, ["k"], "d", ["t", "v"], ["v", "t"], ["nv", "nt"], "next", previous_names=["pv", "pt"])
+    got = neighbour_values(df, ["k"], "d", ["t", "v"], ["v", "t"], ["nv", "nt"], "next", previous_names=["pv", "pt"], most_rows=most_rows)
     w = Window.partitionBy("k").orderBy(F.col("d").asc_nulls_first(), F.col("t").asc_nulls_first(), "v")
     want = df.select("*", F.lead("v").over(w), F.lead("t").over(w), F.lag("v").over(w), F.lag("t").over(w))
     assert bag(got.collect()) == bag(want.collect())
 
 
-def test_previous_only(spark):
+@pytest.mark.parametrize("most_rows", [0, 100_000])
+def test_previous_only(spark, most_rows):
     df = spark.createDataFrame(_rows(seed=3), "k bigint, d int, t string, v int")
-    got = neighbour_values(df, ["k"], "d", ["t", "v"], ["v"], ["pv"], "previous")
+    got = neighbour_values(df, ["k"], "d", ["t", "v"], ["v"], ["pv"], "previous", most_rows=most_rows)
     w = Window.partitionBy("k").orderBy(F.col("d").asc_nulls_first(), F.col("t").asc_nulls_first(), "v")
     want = df.select("*", F.lag("v").over(w))
     assert bag(got.collect()) == bag(want.collect())

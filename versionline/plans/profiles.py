@@ -201,9 +201,7 @@ def collapse_repeated_addresses(spark: SparkSession, base_dir: str) -> DataFrame
 
     history = with_dates(read_history(spark, base_dir))
     bad = history.where(F.col("start_d").isNull())
-    # Exact copies would tie, and a run's first and last row could be taken from
-    # either; one of them is enough, as a run becomes one row anyway.
-    good = history.where(F.col("start_d").isNotNull()).dropDuplicates().withColumn("one", F.lit(1))
+    good = history.where(F.col("start_d").isNotNull()).withColumn("one", F.lit(1))
     ties = ["address", "firstName", "lastName", "movedOut", "status"]
     marked = neighbour_values(
         good,
@@ -220,12 +218,13 @@ def collapse_repeated_addresses(spark: SparkSession, base_dir: str) -> DataFrame
     edges = marked.withColumn("is_start", starts).withColumn("is_end", ends).where(F.col("is_start") | F.col("is_end"))
     # The second pass reads the run edges twice; materialise them once.
     edges = materialize(edges)
-    # Among run edges, a run's last row is the start row itself or the edge right after it.
+    # Among run edges, a run's last row is the start row itself or the edge right after it,
+    # also where the two are exact copies.
     edges = neighbour_values(
         edges.drop("next_address", "has_next", "prev_address", "has_prev"),
         ["Id"],
         "start_d",
-        ties,
+        [*ties, "is_end"],
         ["movedOut", "status"],
         ["run_out", "run_status"],
         "next",
