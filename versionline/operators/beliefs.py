@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from versionline.functions.dates import day_first_date
 from versionline.operators.merge import accepted_updates
+from versionline.operators.skew import lookup_join
 from versionline.sources.sinks import materialize
 from versionline.spec import CLIENT_ADDRESS as SPEC
 
@@ -130,17 +131,19 @@ def believed_history(history: DataFrame, reports: DataFrame) -> DataFrame:
     rejects, or without `known_at`, are ignored.
     """
     day = F.unix_date(day_first_date(F.col(SPEC.start), SPEC.date_format)).alias("day")
-    stored = history.select(*SPEC.history_columns).distinct()
+    stored = history.select(*SPEC.history_columns)
     known = accepted_updates(reports).where(F.col("known_at").isNotNull())
     known = known.select(*SPEC.update_columns, day, F.unix_micros("known_at").alias("known_at"), F.lit(1).alias("reported"))
     touched = known.groupBy("Id").agg(F.min("known_at").alias("touched_at"))
-    stored = materialize(stored.select("*", day).join(touched, "Id", "left"))
+    stored = materialize(lookup_join(stored.select("*", day), touched, ["Id"], "left"))
 
     # A client's stored versions enter its timeline with its first report.
     placed = F.col("touched_at").isNotNull() & F.col("day").isNotNull()
     first = stored.where(placed).select(*SPEC.update_columns, "day", F.col("touched_at").alias("known_at"), F.lit(0).alias("reported"))
     values = F.struct("reported", *SPEC.tie_columns, SPEC.start)
-    best = known.unionByName(first).groupBy("Id", "day", "known_at").agg(F.max(values).alias("best"))
+    # Dealt by client and day once, for the winners and for those known before.
+    reported = known.unionByName(first).repartition("Id", "day")
+    best = reported.groupBy("Id", "day", "known_at").agg(F.max(values).alias("best"))
     before = Window.partitionBy("Id", "day").orderBy("known_at").rowsBetween(Window.unboundedPreceding, -1)
     beaten = best.withColumn("before", F.max("best").over(before))
     changes = beaten.where(F.col("before").isNull() | (F.col("best") > F.col("before"))).select("Id", "known_at", "day", "best.*")
