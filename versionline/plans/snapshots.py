@@ -12,6 +12,7 @@ from versionline.functions.dates import day_first_date
 from versionline.functions.text import place_of
 from versionline.operators import merge as M
 from versionline.operators.asof import in_force_on
+from versionline.operators.skew import together
 from versionline.operators.versions import with_dates
 from versionline.sources import new_folder, read_history, read_updates, write_snapshot
 
@@ -121,6 +122,7 @@ def history_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     merged = M.scd2_merge_timeline(history, updates)
     cols = list(history.columns)
     tagged = history.withColumn("side", F.lit(-1)).unionByName(merged.select(*cols).withColumn("side", F.lit(1)))
+    tagged = together(tagged, cols, 2 * history.count())
     sides = tagged.groupBy(*cols).agg(F.min("side").alias("lo"), F.max("side").alias("hi"))
     once = sides.where(F.col("lo") == F.col("hi"))
     return once.select(*cols, F.when(F.col("hi") == 1, "added").otherwise("removed").alias("change"))
