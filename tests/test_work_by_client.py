@@ -43,6 +43,13 @@ def test_more_rows_get_more_tasks(spark):
     assert together(rows, ["id"], 1000, rows_per_task=10).rdd.getNumPartitions() == 100
 
 
+def test_tasks_stay_small_with_many_shuffle_partitions(spark):
+    """Adaptive execution would put these few bytes into fewer tasks."""
+    rows = spark.range(1000)
+    found = together(rows, ["id"], 1000, rows_per_task=1000 // 7).select(F.spark_partition_id()).distinct().count()
+    assert found == 8 == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_frequent_clients_merge_like_others(spark):
     history, updates = history_df(spark, STORED), updates_df(spark, REPORTS)
     common, frequent = (M.scd2_merge_timeline(history, updates, most_rows=n) for n in (1000, 1))
