@@ -10,6 +10,7 @@ from versionline.operators import merge as M
 from versionline.operators.asof import winners_on_days
 from versionline.operators.beliefs import believed_history
 from versionline.operators.skew import key_sizes, together
+from versionline.plans.lineage import traced_merge
 from versionline.plans.star import delivery_facts, keyed_versions
 
 STORED = [
@@ -34,6 +35,20 @@ def test_timeline_merge_shuffles_once(spark):
     assert shuffles(M.scd2_merge_timeline(history_df(spark, STORED), updates_df(spark, REPORTS))) == 1
 
 
+def test_versions_are_traced_in_the_same_shuffle(spark):
+    reports = updates_df(spark, REPORTS)
+    batches = spark.createDataFrame([(1, dt.datetime(2025, 1, 1), "post")], "batch_id long, received_at timestamp, source string")
+    assert shuffles(traced_merge(history_df(spark, STORED), reports, F.broadcast(batches))) == 1
+
+
+def test_versions_of_frequent_clients_are_traced_like_others(spark):
+    history, updates = history_df(spark, STORED), updates_df(spark, REPORTS * 2).withColumn("came", F.col("captured_at"))
+    common, frequent = (M.scd2_merge_timeline(history, updates, most_rows=n, arrival="came") for n in (1000, 1))
+    assert bag(common.collect()) == bag(frequent.collect())
+    told = {(row["Id"], row["address"], row["movedIn"]): (row["stored"], row["reports"]) for row in frequent.collect()}
+    assert told[1, "b", "01-01-2010"] == (True, 2) and told[4, "f", "01-01-2004"] == (False, 2) and told[2, "a", "01-01-2001"] == (True, 0)
+
+
 def test_candidates_are_shuffled_once(spark):
     assert shuffles(M.candidate_versions(history_df(spark, STORED), updates_df(spark, REPORTS))) == 1
 

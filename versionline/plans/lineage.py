@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from versionline.operators import merge as M
 from versionline.operators.beliefs import believed_history
-from versionline.operators.matching import join_nulls_equal
 from versionline.sources import new_folder, read_batches, read_history, read_updates, write_snapshot
 from versionline.spec import CLIENT_ADDRESS as SPEC
 
@@ -16,24 +15,19 @@ from versionline.spec import CLIENT_ADDRESS as SPEC
 def merged_version_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of the merged history with its origin: whether it was
     stored, how many feed rows report it, and the batch that did so first."""
-    history, updates = read_history(spark, base_dir), read_updates(spark, base_dir)
-    return trace_versions(M.scd2_merge_timeline(history, updates), history, updates, read_batches(spark, base_dir))
+    return traced_merge(read_history(spark, base_dir), read_updates(spark, base_dir), read_batches(spark, base_dir))
 
 
-def trace_versions(merged: DataFrame, history: DataFrame, updates: DataFrame, batches: DataFrame) -> DataFrame:
-    """Add `stored`, `feed_rows`, `first_batch_id` and `source` to the rows of
-    `merged`.  A version's sources share its key, names, address and start
-    (NULLs equal).  Batches without a manifest row count as the last to arrive."""
-    columns = SPEC.update_columns
+def traced_merge(history: DataFrame, updates: DataFrame, batches: DataFrame) -> DataFrame:
+    """The timeline merge with `stored`, `feed_rows`, `first_batch_id` and `source` for
+    each version.  A version's sources share its key, names, address and start (NULLs
+    equal).  Batches without a manifest row count as the last to arrive."""
     manifest = batches.select("batch_id", "received_at", "source")
-    reported = M.accepted_updates(updates).join(manifest, "batch_id", "left")
     arrival = F.struct(F.col("received_at").isNull().alias("unlisted"), "received_at", "batch_id", "source")
-    sources = history.select(*columns, F.lit(True).alias("stored"), F.lit(None).cast("struct<unlisted:boolean,received_at:timestamp,batch_id:bigint,source:string>").alias("arrival"))
-    sources = sources.unionByName(reported.select(*columns, F.lit(False).alias("stored"), arrival.alias("arrival")))
-    # One row per version, so copies on either side do not multiply.
-    known = sources.groupBy(*columns).agg(F.max("stored").alias("stored"), F.count("arrival").alias("feed_rows"), F.min("arrival").alias("first"))
-    return join_nulls_equal(merged, known, columns, "left").select(
-        *SPEC.history_columns, "stored", "feed_rows", F.col("first.batch_id").alias("first_batch_id"), F.col("first.source").alias("source")
+    reported = updates.join(manifest, "batch_id", "left").withColumn("arrival", arrival)
+    # The merge traces versions itself, while all rows of a client are together.
+    return M.scd2_merge_timeline(history, reported, arrival="arrival").select(
+        *SPEC.history_columns, "stored", F.col("reports").alias("feed_rows"), F.col("first.batch_id").alias("first_batch_id"), F.col("first.source").alias("source")
     )
 
 
