@@ -9,12 +9,19 @@ from versionline.operators import merge as M
 from versionline.plans.facts import point_in_time_join
 from versionline.sources import read_history, read_updates
 from versionline.sources.tables import EVENTS_SCHEMA, read_events
-from versionline.streaming.events import events_stream
+from versionline.streaming.events import events_stream, streaming_events_with_address
 from versionline.streaming.feed import read_feed_stream
 
 from helpers import bag
 
 
+def test_first_events_need_no_copy_of_the_history(spark, data_dir, tmp_path):
+    odd = os.path.join(data_dir, "odd")
+    published = streaming_events_with_address(spark, odd, str(tmp_path / "out"))
+    assert published.count() == read_events(spark, odd).count()
+    assert not (tmp_path / "out" / "stored").exists()
+
+
 @pytest.mark.parametrize("leads", ["events", "moves"])
 def test_published_events_whichever_stream_leads(spark, data_dir, leads):
     """Three micro-batches and more, with a stop in between."""

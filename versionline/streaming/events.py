@@ -29,7 +29,8 @@ def events_stream(
     event is published in the micro-batch that brings it, however early or late it
     is.  Each micro-batch joins the events of the clients it touches again, those
     published before included, to their history merged from all moves so far; so a
-    move that arrives late corrects them.  Only such clients are written.
+    move that arrives late corrects them.  Only such clients are written.  The stored
+    history is dealt to buckets once there are published events to correct.
     """
     published = _renamed(_PUBLISHED)
     stored_history = history.select(*HISTORY_SCHEMA.fieldNames())
@@ -42,16 +43,20 @@ def events_stream(
         new = batch.where("event IS NOT NULL").select("event.*").withColumnRenamed("client_id", "Id")
         e.part("log", buckets.add(accepted), (buckets.column,))
         touched = accepted.select("Id").union(new.select("Id")).distinct()
-        changed = buckets.of(touched)
         log = S.read_committed(spark, out_dir, "log", f"{S.UPDATES_DDL}, {buckets.column} int")
-        if log is not None:
-            accepted = accepted.unionByName(log.where(F.col(buckets.column).isin(changed)).drop(buckets.column))
-        stored = S.stored_table(spark, stored_history, out_dir, buckets).read(spark, changed)
-        histories = M.scd2_merge_timeline(stored.join(touched, "Id", "left_semi"), accepted.join(touched, "Id", "left_semi"))
-        table = S.published_table(spark, out_dir, published, buckets, below=epoch)
-        again = table.read(spark, changed).join(touched, "Id", "left_semi").select(*_EVENT_COLUMNS).unionByName(new)
-        joined = point_in_time_join(again, histories, "Id", "occurred_at")
-        e.publish(table, joined, touched)
+        table, stored, again = S.published_table(spark, out_dir, published, buckets, below=epoch), stored_history, new
+        if table.layers:
+            changed = buckets.of(touched)
+            log = log.where(F.col(buckets.column).isin(changed))
+            stored = S.stored_table(spark, stored_history, out_dir, buckets).read(spark, changed)
+            again = table.read(spark, changed).join(touched, "Id", "left_semi").select(*_EVENT_COLUMNS).unionByName(new)
+        moves = accepted if log is None else accepted.unionByName(log.drop(buckets.column))
+        if table.layers:
+            stored, moves = (rows.join(touched, "Id", "left_semi") for rows in (stored, moves))
+        # Without published events, there are none to correct, and looking up the
+        # touched clients first would cost more than merging all.
+        histories = M.scd2_merge_timeline(stored, moves)
+        e.publish(table, point_in_time_join(again, histories, "Id", "occurred_at"), touched)
 
     S.run_to_end(arrivals.writeStream.foreachBatch(apply), checkpoint)
     rows = S.published_table(spark, out_dir, published, buckets).read(spark)
