@@ -1,5 +1,6 @@
 """Events and moves that stream in together."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -12,13 +13,19 @@ from versionline.sources.tables import EVENTS_SCHEMA, read_events
 from versionline.streaming.events import events_stream, streaming_events_with_address
 from versionline.streaming.feed import read_feed_stream
 
-from helpers import bag
+from helpers import bag, history_df, updates_df
 
 
-def test_first_events_need_no_copy_of_the_history(spark, data_dir, tmp_path):
-    odd = os.path.join(data_dir, "odd")
-    published = streaming_events_with_address(spark, odd, str(tmp_path / "out"))
-    assert published.count() == read_events(spark, odd).count()
+def test_first_events_need_no_copy_of_the_history(spark, tmp_path):
+    tables = {
+        "address_history": history_df(spark, [(1, "a", "01-01-2000", None, True), (2, "b", "01-01-2000", None, True)]),
+        "address_updates": updates_df(spark, [(1, "c", "01-01-2010")]),
+        "client_events": spark.createDataFrame([(n, n, dt.datetime(2015, 1, 1), "call", 1.0) for n in (1, 2, 3)], EVENTS_SCHEMA),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    published = streaming_events_with_address(spark, str(tmp_path), str(tmp_path / "out"))
+    assert {(row["client_id"], row["address"]) for row in published.collect()} == {(1, "c"), (2, "b"), (3, None)}
     assert not (tmp_path / "out" / "stored").exists()
 
 
